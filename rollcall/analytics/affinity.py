@@ -71,12 +71,15 @@ def migrations(daily: DataFrame, max_gap_days: int = 14, min_stay_days: int = 28
         "spans",
     )
     band_days = 2 * max_gap_days + 1
-    reach = (F.floor((F.col("from_last") + gap) / band_days) for gap in (-max_gap_days, max_gap_days))
+    earliest, latest = F.col("from_last") - max_gap_days, F.col("from_last") + max_gap_days
+    bands_in_reach = F.sequence(F.floor(earliest / band_days), F.floor(latest / band_days))
     endings = spans.toDF("gid", "from_d", "from_first", "from_last")
-    beginnings = spans.toDF("gid", "to_d", "to_first", "to_last")
+    beginnings = spans.toDF("gid", "to_d", "to_first", "to_last").withColumn(
+        "band", F.floor(F.col("to_first") / band_days)
+    )
     flows = (
-        endings.withColumn("band", F.explode(F.sequence(*reach)))
-        .join(beginnings.withColumn("band", F.floor(F.col("to_first") / band_days)), ["gid", "band"])
+        endings.withColumn("band", F.explode(bands_in_reach))
+        .join(beginnings, ["gid", "band"])
         .withColumn("gap", F.col("to_first") - F.col("from_last"))
         .where("to_first > from_first")
         .where(F.abs("gap") <= max_gap_days)
@@ -92,7 +95,7 @@ def migrations(daily: DataFrame, max_gap_days: int = 14, min_stay_days: int = 28
 def frequent_sets(
     daily: DataFrame, min_days: int = 5, min_groups: int = 3, min_support: float = 0.005
 ) -> DataFrame:
-    """The sets of drivers, of any size, that enough groups each use on ``min_days`` days or more."""
+    """The sets of drivers, of any size, that enough groups use on at least ``min_days`` days."""
     baskets = materialize(
         daily.where("gid IS NOT NULL")
         .groupBy("gid", "d")

@@ -40,7 +40,9 @@ def frameworks(reports: DataFrame, catalog: DriverCatalog) -> DataFrame:
     return group_shares(usage, ["family"], ["framework", "framework_version"])
 
 
-def support_cut_impact(daily: DataFrame, catalog: DriverCatalog, recent_days: int = 28) -> DataFrame:
+def support_cut_impact(
+    daily: DataFrame, catalog: DriverCatalog, recent_days: int = 28
+) -> DataFrame:
     """Who would be cut off if each runtime line became the oldest that its family supports.
 
     A group is affected if its lowest line is older, and stranded if its highest is. So marking

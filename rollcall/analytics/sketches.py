@@ -113,5 +113,5 @@ def heavy_platforms(reports: DataFrame, min_share: float = 0.005) -> DataFrame:
     return (
         counts.withColumn("total_entries", F.sum("approx_entries").over(Window.partitionBy()))
         .where("d IS NOT NULL")
-        .where(F.col("approx_entries") >= min_share * F.col("total_entries"))
+        .where(F.col("approx_entries") > min_share * F.col("total_entries"))
     )

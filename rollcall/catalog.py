@@ -66,12 +66,26 @@ class DriverCatalog:
             wanted = self.table.where(F.col("family").isin(*families)) if families else self.table
             return rows.join(wanted, "d", "left_semi").select(*rows.columns)
         names = [name for family in families or self._names for name in self._names.get(family, ())]
-        return rows.where(F.col("d").isin(names))
+        return rows.where(_is_one_of(names))
 
     def with_family(self, rows: DataFrame) -> DataFrame:
         """Add ``family``, which is null for a driver outside the catalog."""
         if not self._inline:
             return rows.join(self.table, "d", "left").select(*rows.columns, "family")
-        name = F.col("d")
-        matches = [F.when(name.isin(names), family) for family, names in self._names.items()]
-        return rows.withColumn("family", F.coalesce(*matches, F.lit(None).cast("string")))
+        branches = " ".join(
+            f"WHEN {_is_one_of(names)} THEN {_text(family)}"
+            for family, names in self._names.items()
+        )
+        family = f"CASE WHEN d IS NULL THEN string(NULL) {branches} END"
+        # As a plain column, the lookup would be copied into every branch of a later filter on a
+        # parsed value. The optimizer leaves the output of a generator alone.
+        return rows.withColumn("family", F.expr(f"explode(array({family}))"))
+
+
+def _text(value: str) -> str:
+    """A SQL constant for any text. Names can come from the feed, so none is parsed as SQL."""
+    return f"string(X'{value.encode().hex()}')"
+
+
+def _is_one_of(names: list[str]) -> str:
+    return f"d IN ({', '.join(map(_text, names))})" if names else "false"

@@ -8,23 +8,29 @@ The functions take and return SQL expressions, because they nest to the depth of
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql.types import ArrayType, DataType, StructType, TimestampType
 
 _LOCAL_TIME = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?"
 _OFFSET = r"(Z|[+-][0-9]{2}:[0-9]{2})"
 
+# Where :func:`with_object` puts the parsed object in its variant.
+ROOT = "$[0]"
+
+
+def with_object(text: str, name: str, body: str) -> str:
+    """``body`` if the text is exactly one JSON object, else null.
 
-def parse_object(text: str) -> str:
-    """The text as a variant if it is exactly one JSON object, else null.
+    Within ``body``, the variant ``name`` holds the object at ``ROOT``.
 
     The parser stops after the first value and ignores what follows. So the text is parsed as the
     head of an array that ends with the text's own hash, which comes second only if nothing trails.
+    An object that repeats a key has no certain content, and the parser refuses it.
     """
-    wrapped = f"try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']'))"
-    is_whole = f"size(parts) = 2 AND try_cast(get(parts, 1) AS BIGINT) = xxhash64({text})"
-    return f"""transform(
-        array(try_cast({wrapped} AS ARRAY<VARIANT>)),
-        parts -> if({is_whole} AND {is_object("get(parts, 0)")}, parts[0], NULL))[0]"""
+    wrapped = f"""try_parse_json(concat('[', {text}, ',{{"end":', xxhash64({text}), '}}]'))"""
+    is_whole = f"{_get(name, '$[1].end', 'BIGINT')} = xxhash64({text}) AND {is_object(name, ROOT)}"
+    return f"transform(array({wrapped}), {name} -> if({is_whole}, {body}, NULL))[0]"
 
 
 def _get(value: str, path: str, as_type: str) -> str:
@@ -75,9 +81,39 @@ def conforms(value: str, declared: DataType, path: str = "$") -> str:
         fields = (conforms(value, field.dataType, f"{path}.{field.name}") for field in declared)
         return f"if({is_object(value, path)}, {' AND '.join(fields)}, {is_absent})"
     if isinstance(declared, ArrayType):
-        items, item_conforms = (
-            _get(value, path, "ARRAY<VARIANT>"),
-            conforms("item", declared.elementType),
-        )
+        items = _get(value, path, "ARRAY<VARIANT>")
+        item_conforms = conforms("item", declared.elementType)
         return f"coalesce(forall({items}, item -> {item_conforms}), {is_absent})"
     return f"({decode(value, declared, path)} IS NOT NULL OR {is_absent})"
+
+
+def plainly_conforms(value: str, declared: StructType) -> str:
+    """A quick test that implies :func:`conforms`, after which :func:`cast` equals :func:`decode`.
+
+    It holds if no key with a declared name has another type anywhere in the variant, which must be
+    an object or an array of objects.
+    """
+    misfits = "|".join(dict.fromkeys(_misfit_patterns(declared)))
+    return rf"(NOT schema_of_variant({value}) RLIKE r'[< ](?:{misfits})')"
+
+
+def _misfit_patterns(declared: DataType) -> Iterator[str]:
+    if isinstance(declared, ArrayType):
+        yield from _misfit_patterns(declared.elementType)
+    elif isinstance(declared, StructType):
+        for field in declared:
+            yield f"{field.name}: (?!{_type_pattern(field.dataType)})"
+            yield from _misfit_patterns(field.dataType)
+
+
+def _type_pattern(declared: DataType) -> str:
+    if isinstance(declared, ArrayType):
+        return f"VOID|ARRAY<(?:{_type_pattern(declared.elementType)})"
+    if isinstance(declared, StructType):
+        return "VOID|OBJECT"
+    return f"VOID|{declared.simpleString().upper()}"
+
+
+def cast(value: str, declared: DataType, path: str = "$") -> str:
+    """What the variant holds at ``path``, coerced to the declared type in one step."""
+    return _get(value, path, declared.simpleString())

@@ -27,6 +27,19 @@ class PlatformRule:
     fr_version: str | None = None
 
 
+def _piece(number: int, separator: str, text: str = "p") -> str:
+    # Unlike ``split`` and ``split_part``, this compiles no regular expression for each row.
+    return f"substring_index(substring_index({text}, '{separator}', {number}), '{separator}', -1)"
+
+
+def _lacks_piece(number: int, separator: str, text: str = "p") -> str:
+    return f"substring_index({text}, '{separator}', {number - 1}) = {text}"
+
+
+_RELEASE_LEVEL = r"\.(final|candidate)\.\p{Nd}"
+_BARS_AS_SLASHES = "replace(p, '|', '/')"
+_HAS_MAPPER = "contains(p, 'mongoid')"
+
 # One optional character, then words of ASCII letters that each end in a space. No run can start
 # inside a word, and the leading guard says so; with the possessive quantifiers this keeps the
 # search linear in time and flat in stack use on runaway texts.
@@ -35,41 +48,34 @@ _WORD_RUN = r"(?!(?<=[a-zA-Z])[a-zA-Z])[^\n]?(?:[a-zA-Z]++ )++"
 PLATFORM_RULES = {
     # CPython 3.11.4.final.0|asyncio
     "python": PlatformRule(
-        lver=r"""replace(
-            regexp_replace(substring_index(p, '|', 1), r'\.(final|candidate)\.\p{Nd}', ''), ' ')""",
-        fr="replace(get(split(p, '[|]', 3), 1), ' ')",
+        lver=f"replace(regexp_replace({_piece(1, '|')}, r'{_RELEASE_LEVEL}', ''), ' ')",
+        fr=f"if({_lacks_piece(2, '|')}, NULL, replace({_piece(2, '|')}, ' '))",
     ),
     # Node.js v20.5.1, LE
-    "node": PlatformRule(lver="substring_index(replace(p, 'Node.js v'), ',', 1)"),
+    "node": PlatformRule(lver=_piece(1, ",", "replace(p, 'Node.js v')")),
     # go1.21.3
     "go": PlatformRule(lver="replace(p, 'go')"),
     # Java/Private Build/17.0.8+7
-    "java": PlatformRule(
-        fails_when="size(split(p, '/', 3)) < 3",
-        lver="split_part(p, '/', 3)",
-    ),
+    "java": PlatformRule(fails_when=_lacks_piece(3, "/"), lver=_piece(3, "/")),
     # Java/Private Build/17.0.8+7|Scala/2.13.11
     "scala": PlatformRule(
-        fails_when="size(split(p, '[/|]', 5)) < 5",
-        lver_java="get(split(p, '[/|]', 6), 2)",
-        lver_scala="get(split(p, '[/|]', 6), 4)",
+        fails_when=_lacks_piece(5, "/", _BARS_AS_SLASHES),
+        lver_java=_piece(3, "/", _BARS_AS_SLASHES),
+        lver_scala=_piece(5, "/", _BARS_AS_SLASHES),
     ),
     # mongoid-8.0.2, 3.2.2, x86_64-linux; without the mapper the version comes first
     "ruby": PlatformRule(
-        fails_when="contains(p, 'mongoid') AND NOT contains(p, ',')",
-        lver="split_part(p, ',', if(contains(p, 'mongoid'), 2, 1))",
-        fr="if(contains(p, 'mongoid'), substring_index(p, ',', 1), NULL)",
+        fails_when=f"{_HAS_MAPPER} AND {_lacks_piece(2, ',')}",
+        lver=f"if({_HAS_MAPPER}, {_piece(2, ',')}, {_piece(1, ',')})",
+        fr=f"if({_HAS_MAPPER}, {_piece(1, ',')}, NULL)",
     ),
     # Perl v5.36.0 aarch64-linux
-    "perl": PlatformRule(
-        fails_when="NOT contains(p, ' ')",
-        lver="replace(split_part(p, ' ', 2), 'v')",
-    ),
+    "perl": PlatformRule(fails_when=_lacks_piece(2, " "), lver=f"replace({_piece(2, ' ')}, 'v')"),
     # .NET Framework 4.8.1
     "dotnet": PlatformRule(
         fails_when="NOT p RLIKE '[a-zA-Z] '",
         fr_name=f"rtrim(regexp_extract(p, r'{_WORD_RUN}', 0))",
-        fr_version=f"substring_index(regexp_replace(p, r'{_WORD_RUN}', ''), ' ', 1)",
+        fr_version=_piece(1, " ", f"regexp_replace(p, r'{_WORD_RUN}', '')"),
     ),
 }
 

@@ -6,14 +6,23 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollcall.functions.dates import HOUR_SECONDS, time_slot, utc_day
+from rollcall.functions.measures import total
 from rollcall.functions.platform_rules import platform_template
 from rollcall.operators.handshakes import explode_entries
 from rollcall.operators.timeline import last_day
 from rollcall.session import materialize
 
-FACETS = ("driver", "platform", "hours")
-
 _BLOCK_HOURS = 4
+
+# What a row says about each facet, if anything. Stored rows have no hours and hold only the drivers
+# that the loads list, so hours and unlisted clients are learned from the reports alone.
+_FACETS = {
+    "driver": "if(continues_history, d, NULL)",
+    "platform": "if(continues_history, template, NULL)",
+    "unlisted": "CASE WHEN hour IS NULL THEN NULL WHEN is_listed THEN '(none)' ELSE d END",
+    "hours": f"concat(hour, '-', hour + {_BLOCK_HOURS}, ' UTC')",
+}
+
 # How many days of the whole population's behaviour a group's own habits start out from.
 _PRIOR_DAYS = 1.0
 
@@ -22,72 +31,77 @@ def score_days(reports: DataFrame, daily: DataFrame, min_known_days: int = 7) ->
     """Score each reported day after the stored ones against the same group's earlier days.
 
     A facet's surprise is the Kullback-Leibler divergence of the day's mix from the group's usual
-    mix. ``score`` is by how much the day's total exceeds the group's median day, so that erratic
-    groups do not crowd the list. ``reason`` is the facet and value that surprised most.
+    mix. ``score`` is the day's excess over the group's median surprise, in units of the group's
+    usual spread plus the noise of a small sample, so that erratic groups and stray handshakes do
+    not crowd the list. ``reason`` is the facet and value that surprised most.
     """
-    per_facet = (
-        F.expr(f"round(coalesce(sum(surprise) FILTER (WHERE facet = '{name}'), 0), 6)").alias(
-            f"{name}_surprise"
-        )
-        for name in FACETS
-    )
     of_group = Window.partitionBy("gid")
+    spread = F.median(F.abs("excess")).over(of_group) + 1 / F.sqrt("n_entries")
+    facets = {f"{name}_surprise": total("surprise", f"facet = '{name}'") for name in _FACETS}
     return (
         _surprises(materialize(_daily_mixes(reports, daily), "mixes"))
-        .where("is_reported")
+        .where("is_new")
         .groupBy("gid", "dt")
         .agg(
+            total("count", "facet = 'hours'").alias("n_entries"),
             F.max("known_days").alias("known_days"),
-            *per_facet,
+            *(F.round(surprise, 6).alias(name) for name, surprise in facets.items()),
             F.round(F.sum("surprise"), 6).alias("surprise"),
             F.max(F.struct(F.round("surprise", 6), "facet", "value")).alias("top"),
         )
         .where(F.col("known_days") >= min_known_days)
-        .withColumn("score", F.col("surprise") - F.median("surprise").over(of_group))
+        .withColumn("excess", F.col("surprise") - F.median("surprise").over(of_group))
+        .withColumn("score", F.round(F.col("excess") / spread, 4))
         .withColumn("group_rank", F.row_number().over(of_group.orderBy(F.desc("score"), "dt")))
         .withColumn("reason", F.concat_ws(": ", "top.facet", "top.value"))
-        .drop("top", "surprise")
+        .select("gid", "dt", "score", "group_rank", "reason", "n_entries", "known_days", *facets)
     )
 
 
 def _daily_mixes(reports: DataFrame, daily: DataFrame) -> DataFrame:
-    """The ``share`` of each value in each facet of each group's day. Stored days have no hours."""
+    """The ``count`` of each value in each facet of each group's day."""
     first_hour = F.pmod(time_slot("rt", _BLOCK_HOURS * HOUR_SECONDS) * _BLOCK_HOURS, 24)
+    listed_drivers = daily.agg(F.collect_set("d")).scalar()
     reported = (
         explode_entries(reports.where("rt IS NOT NULL"), "d", "p")
         .select("gid", utc_day("rt").alias("dt"), "d", "p", first_hour.alias("hour"))
-        .where(F.coalesce(F.col("dt") > last_day(daily), F.lit(True)))
+        .withColumn("is_new", F.coalesce(F.col("dt") > last_day(daily), F.lit(True)))
+        .withColumn("is_listed", F.array_contains(listed_drivers, F.col("d")))
+        .withColumn("continues_history", F.col("is_new") & F.col("is_listed"))
     )
-    stored = daily.select("gid", utc_day("ts").alias("dt"), "d", "p")
-    hours = f"concat(hour, '-', hour + {_BLOCK_HOURS}, ' UTC')"
-    facets = f"stack(3, 'driver', d, 'platform', template, 'hours', {hours}) AS (facet, value)"
+    stored = daily.withColumn("dt", utc_day("ts")).selectExpr(
+        "gid", "dt", "d", "p", "false AS is_new", "true AS continues_history"
+    )
+    values = ", ".join(f"'{name}', {value}" for name, value in _FACETS.items())
     return (
         reported.unionByName(stored, allowMissingColumns=True)
         .where("gid IS NOT NULL")
         .withColumn("template", platform_template("p"))
-        .selectExpr("gid", "dt", "hour IS NOT NULL AS is_reported", facets)
+        .selectExpr("gid", "dt", "is_new", f"stack({len(_FACETS)}, {values}) AS (facet, value)")
         .where("value IS NOT NULL")
-        .groupBy("gid", "dt", "is_reported", "facet", "value")
+        .groupBy("gid", "dt", "is_new", "facet", "value")
         .count()
-        .withColumn(
-            "share", F.col("count") / F.sum("count").over(Window.partitionBy("gid", "dt", "facet"))
-        )
     )
 
 
 def _surprises(mixes: DataFrame) -> DataFrame:
-    """Each value's term in the divergence of its day from the group's earlier days."""
+    """Each value's term in the divergence of its day from the group's earlier days.
+
+    A group has one row per day and value by now, so one shuffle by group serves all that follows.
+    """
     population = (
         mixes.groupBy("facet", "value")
-        .agg(F.sum("share").alias("weight"))
-        .join(mixes.groupBy("facet").agg(F.sum("share").alias("facet_weight")), "facet")
-        .selectExpr("facet", "value", "weight / facet_weight AS prior")
+        .agg(F.count("*").alias("group_days"))
+        .join(mixes.groupBy("facet").agg(F.count("*").alias("all_days")), "facet")
+        .selectExpr("facet", "value", "group_days / all_days AS prior")
     )
     facet_days = Window.partitionBy("gid", "facet").orderBy("dt")
     value_days = Window.partitionBy("gid", "facet", "value").orderBy("dt")
     usual = (F.col("earlier") + _PRIOR_DAYS * F.col("prior")) / (F.col("known_days") + _PRIOR_DAYS)
     return (
         mixes.join(population, ["facet", "value"])
+        .repartition("gid")
+        .withColumn("share", F.col("count") / F.sum("count").over(facet_days.rangeBetween(0, 0)))
         .withColumn("known_days", F.dense_rank().over(facet_days) - 1)
         .withColumn("earlier", F.sum("share").over(value_days) - F.col("share"))
         .withColumn("surprise", F.col("share") * F.log(F.col("share") / usual))

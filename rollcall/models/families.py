@@ -39,10 +39,11 @@ def classify_platforms(reports: DataFrame, catalog: DriverCatalog, test_from: da
     is_training = F.col("data_role") == "train"
     families = pairs.where(is_training).agg(F.sort_array(F.collect_set("family"))).first()[0]
     if len(families) < 2:
-        return pairs.withColumn("predicted_family", F.lit(min(families, default=None)).cast("string"))
+        only_family = families[0] if families else None
+        return pairs.withColumn("predicted_family", F.lit(only_family).cast("string"))
 
-    featured = HashingTF(inputCol="terms", outputCol="features", numFeatures=1 << 14, binary=True)
-    rows = featured.transform(_with_terms(pairs))
+    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=1 << 14, binary=True)
+    rows = hashing.transform(_with_terms(pairs))
     label = F.array_position(F.lit(families), F.col("family")) - 1
     model = NaiveBayes(smoothing=0.001).fit(rows.where(is_training).withColumn("label", label))
     predicted = F.lit(families)[F.col("prediction").cast("int")]
@@ -52,5 +53,5 @@ def classify_platforms(reports: DataFrame, catalog: DriverCatalog, test_from: da
 def _with_terms(pairs: DataFrame) -> DataFrame:
     """Add the words and signs of each text's template, alone and with the one before."""
     tokens = F.regexp_extract_all(F.lower(platform_template("p")), F.lit(r"\p{L}+|\S"), 0)
-    bigrams = "transform(tokens, (token, i) -> concat(coalesce(get(tokens, i - 1), ''), ' ', token))"
-    return pairs.withColumn("tokens", tokens).withColumn("terms", F.concat("tokens", F.expr(bigrams)))
+    bigrams = F.expr("transform(tokens, (t, i) -> concat(nvl(get(tokens, i - 1), ''), ' ', t))")
+    return pairs.withColumn("tokens", tokens).withColumn("terms", F.concat("tokens", bigrams))

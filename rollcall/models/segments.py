@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -36,8 +38,8 @@ def usage_profiles(daily: DataFrame) -> DataFrame:
     )
 
 
-def segment_groups(daily: DataFrame, n_segments: int = 5, starts: int = 3) -> DataFrame:
-    """Usage profiles with a ``segment``, from the best of a few k-means runs on standard scores.
+def segment_groups(daily: DataFrame, n_segments: int = 5, starts: int = 4) -> DataFrame:
+    """Usage profiles with a ``segment``, from k-means on their standard scores.
 
     Segments are numbered from the fewest connections to the most.
     """
@@ -63,6 +65,13 @@ def segment_groups(daily: DataFrame, n_segments: int = 5, starts: int = 3) -> Da
 
 
 def _best_fit(points: DataFrame, k: int, starts: int) -> KMeansModel:
-    with cached(points):
-        fits = [KMeans(k=k, initSteps=k, maxIter=100, seed=s).fit(points) for s in range(starts)]
-    return min(fits, key=lambda fit: round(fit.summary.trainingCost, 6))
+    """The tightest of several runs, since a single one can settle far from the best."""
+    # The default solver fails where there are fewer than k distinct points.
+    runs = [KMeans(k=k, initSteps=k, maxIter=100, solver="row", seed=n) for n in range(starts)]
+    fit = inheritable_thread_target(points.sparkSession)(lambda run: run.fit(points))
+
+    def shortcomings(model: KMeansModel) -> tuple[int, float]:
+        return model.summary.clusterSizes.count(0), round(model.summary.trainingCost, 6)
+
+    with cached(points), ThreadPoolExecutor(starts) as threads:
+        return min(threads.map(fit, runs), key=shortcomings)

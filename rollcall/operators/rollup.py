@@ -15,6 +15,8 @@ from rollcall.operators.handshakes import flatten_handshakes, reports_in, with_c
 
 ROLLUP_KEYS = ("dt", "d", "dv", "gid", "os", "osa", "osv", "p", "sv")
 
+_MAX_FILES_PER_TASK = 3
+
 
 def daily_totals(handshakes: DataFrame, count: str = "count") -> DataFrame:
     """One row per ``ROLLUP_KEYS``, with the latest time ``ts`` and the summed count ``c``.
@@ -41,11 +43,25 @@ def with_row_id(totals: DataFrame, *salt: int | str) -> DataFrame:
     return totals.withColumn("_id", F.expr(f"left(sha2(concat({parts}), 256), 24)"))
 
 
-def published_rows(totals: DataFrame, catalog: DriverCatalog, *salt: int | str) -> DataFrame:
-    """Totals as rows of the daily table: identified, enriched and without the OS version.
+def published_rows(enriched_totals: DataFrame, *salt: int | str) -> DataFrame:
+    """Enriched totals as rows of the daily table: identified, dated and without the OS version.
+
+    Rows that differ only in the OS version stay apart.
+    """
+    rows = with_calendar_parts(with_row_id(enriched_totals, *salt))
+    return rows.selectExpr(*StructType.fromDDL(schemas.DAILY).names)
+
+
+def roll_up(
+    reports: DataFrame, catalog: DriverCatalog, window: DayRange, *salt: int | str
+) -> DataFrame:
+    """The rows of the daily table for a window of raw reports, laid out for writing by day.
 
-    Rows that differ only in the OS version stay apart. Enriching totals rather than handshakes
-    parses a platform once per output row.
+    A window of a few days takes one shuffle. The totals of a longer one are shuffled once more, or
+    each task would write a small file for every day. Platforms are parsed last, once per output
+    row rather than once per handshake.
     """
-    enriched = enrich(with_calendar_parts(with_row_id(totals, *salt)), catalog)
-    return enriched.select(*StructType.fromDDL(schemas.DAILY).names)
+    totals = window_totals(reports, catalog, window)
+    if window.start is None or (window.end - window.start).days > _MAX_FILES_PER_TASK:
+        totals = totals.hint("rebalance", "dt")
+    return published_rows(enrich(totals, catalog), *salt)

@@ -24,7 +24,7 @@ def group_shares(usage: DataFrame, scope: Sequence[str], breakdown: Sequence[str
     """Sum :func:`usage_by_group` rows to one row per ``scope`` and ``breakdown``.
 
     ``group_share`` is the row's distinct groups over those of its whole scope. Both come from one
-    pass, as two grouping sets. A group counts under each value it has, so shares can exceed 1 in sum.
+    pass, as two grouping sets. A group counts under each value it has.
     """
     keys = [*scope, *breakdown]
     counted = usage.groupingSets([keys, scope], *keys).agg(

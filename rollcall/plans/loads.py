@@ -14,7 +14,7 @@ from rollcall.day_range import SLICE_DAYS, DayRange, utc_today
 from rollcall.functions.dates import utc_day
 from rollcall.operators.enrichment import enrich
 from rollcall.operators.handshakes import flatten_handshakes
-from rollcall.operators.rollup import daily_totals, published_rows, window_totals
+from rollcall.operators.rollup import daily_totals, roll_up
 from rollcall.session import cached
 from rollcall.sources.exports import decode_lines
 from rollcall.sources.table import Batch, Table
@@ -34,7 +34,8 @@ def keyed_daily_table(spark: SparkSession, path: str) -> Table:
 
 def adopt_history(history: DataFrame, catalog: DriverCatalog, table: Table) -> list[str]:
     """Bring the rows of an earlier loader into the daily table, once. They keep their ids."""
-    return table.append(enrich(history, catalog).withColumn("dt", utc_day("ts")), Batch("history"))
+    by_day = history.withColumn("dt", utc_day("ts")).hint("rebalance", "dt")
+    return table.append(enrich(by_day, catalog), Batch("history"), clustered=True)
 
 
 def append_window(
@@ -46,8 +47,8 @@ def append_window(
     """
     if window.is_empty:
         return []
-    rows = published_rows(window_totals(reports, catalog, window), catalog, table.version())
-    return _logged(window, table.append(rows))
+    rows = roll_up(reports, catalog, window, table.version())
+    return _logged(window, table.append(rows, clustered=True))
 
 
 def replace_window(
@@ -59,9 +60,9 @@ def replace_window(
     """
     if window.is_empty:
         return []
-    rows = published_rows(window_totals(reports, catalog, window), catalog)
-    stored_days = [day for day in table.partitions() if date.fromisoformat(day) in window]
-    return _logged(window, table.replace(rows, stored_days))
+    rows = roll_up(reports, catalog, window)
+    stored_days = [day for day in table.days() if day in window]
+    return _logged(window, table.replace(rows, stored_days, clustered=True))
 
 
 def _logged(window: DayRange, days: list[str]) -> list[str]:
@@ -74,8 +75,8 @@ def _logged(window: DayRange, days: list[str]) -> list[str]:
 
 def first_unloaded_day(table: Table) -> date | None:
     """The day after the table's high-water mark, told by its newest partition without a scan."""
-    days = table.partitions()
-    return date.fromisoformat(days[-1]) + timedelta(1) if days else None
+    days = table.days()
+    return days[-1] + timedelta(1) if days else None
 
 
 def load_new_days(

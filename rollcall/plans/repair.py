@@ -51,7 +51,7 @@ def keep_latest_runs(table: Table, removed: Table) -> list[str]:
     )
     if not contested:
         return []
-    days = [day.isoformat() for day, _ in contested]
+    days = [day for day, _ in contested]
     latest_runs = literal_frame(table.spark, contested, "dt DATE, latest_run STRING")
     rows = table.read(days).join(latest_runs, "dt")
     removed.append(rows.where("run_id != latest_run"), Batch("repair", table.version()))

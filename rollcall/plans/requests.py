@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from rollcall.catalog import DriverCatalog
 from rollcall.day_range import DayRange
 from rollcall.functions.dates import utc_day
+from rollcall.operators.enrichment import enrich
 from rollcall.operators.rollup import published_rows, window_totals
 from rollcall.plans.loads import first_unloaded_day
 from rollcall.session import cached, literal_frame
@@ -68,10 +69,12 @@ def outcome_log(spark: SparkSession, path: str) -> Table:
 def run_queue(
     queue: DataFrame, reports: DataFrame, catalog: DriverCatalog, table: Table, outcomes: Table
 ) -> None:
-    """Run a table of requests in ``request_id`` order, a bounded number in each pass."""
-    ordered = queue.select(
-        "request_id", utc_day("requested_at"), "default_dates", "start_date", "end_date"
-    ).orderBy("request_id")
+    """Run the requests that have no outcome yet, in ``request_id`` order, some in each pass."""
+    ordered = (
+        queue.join(outcomes.read(), "request_id", "left_anti")
+        .select("request_id", utc_day("requested_at"), "default_dates", "start_date", "end_date")
+        .orderBy("request_id")
+    )
     for rows in batched(ordered.toLocalIterator(), REQUESTS_PER_PASS):
         results = run_requests([LoadRequest(*row) for row in rows], reports, catalog, table)
         outcomes.append(literal_frame(table.spark, results, OUTCOMES))
@@ -101,7 +104,8 @@ def run_requests(
             [(day.dt, outcome.request_id) for outcome, loaded in settled for day in loaded],
             "dt DATE, request_id BIGINT",
         )
-        table.append(published_rows(totals.join(loads, "dt"), catalog, table.version(), "request_id"))
+        copies = enrich(totals, catalog).join(loads, "dt")
+        table.append(published_rows(copies, table.version(), "request_id"))
     return [outcome for outcome, _ in settled]
 
 

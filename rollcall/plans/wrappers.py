@@ -9,7 +9,7 @@ from rollcall import schemas
 from rollcall.catalog import DriverCatalog
 from rollcall.day_range import DayRange
 from rollcall.operators.handshakes import explode_entries
-from rollcall.operators.rollup import published_rows, window_totals
+from rollcall.operators.rollup import roll_up
 from rollcall.session import materialize
 from rollcall.sources.table import Batch, Table
 
@@ -55,7 +55,6 @@ def load_wrappers(reports: DataFrame, stored: Table, table: Table, window: DayRa
     job that stops half way can be run again without doubling rows.
     """
     wrappers = materialize(find_wrappers(reports, stored.read()), "wrappers")
-    added = DriverCatalog(wrappers)
-    rows = published_rows(window_totals(reports, added, window), added, table.version())
+    rows = roll_up(reports, DriverCatalog(wrappers), window, table.version())
     table.append(rows, Batch("wrappers", stored.version()))
     stored.append(wrappers)

@@ -2,54 +2,74 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.functions.json_values import json_type, parse_object
+from rollcall.functions.json_values import json_type, with_object
+from rollcall.functions.measures import sums
+from rollcall.session import on_all_cores
 
+_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+_KEY_OR_STRING = rf'("{_STRING_BODY}"\s*+:)|("){_STRING_BODY}(")'
+_UP_TO_A_NUMBER = rf'\G(?<before>(?:"{_STRING_BODY}"|[^"0-9-]++)*+)[0-9.eE+-]++'
+
+
+def field_census(lines: DataFrame) -> DataFrame:
+    """Per field path and JSON type, its values, the lines that hold it and its first and last file.
+
+    Lines are counted by their outline, and each distinct outline is walked once.
+    """
+    files = F.min("first_file").alias("first_file"), F.max("last_file").alias("last_file")
+    is_object = F.expr(with_object("json_text", "line", "true"))
+    outlines = (
+        on_all_cores(lines)
+        .groupBy(F.when(is_object, _outline("json_text")).alias("outline"), "file_name")
+        .count()
+        .selectExpr("outline", "count", "file_name AS first_file", "file_name AS last_file")
+        # Outlines are small but slow to walk, so their size must not decide the number of tasks.
+        .repartition(lines.sparkSession.sparkContext.defaultParallelism, "outline")
+        .groupBy("outline")
+        .agg(*sums("count"), *files)
+    )
+    tallies = "stack(2, seen, count, 0L, array_distinct(seen), 0L, count)"
+    type_and_path = F.split("field", " ", 2)
+    return (
+        outlines.withColumn("seen", _typed_paths("outline"))
+        .selectExpr("first_file", "last_file", f"{tallies} AS (fields, n_values, n_lines)")
+        .withColumn("field", F.explode("fields"))
+        .groupBy(type_and_path[1].alias("path"), type_and_path[0].alias("json_type"))
+        .agg(*sums("n_values", "n_lines"), *files)
+    )
 
-def _children(path: str, value: str) -> str:
-    """SQL for the path and value of each member of an object, or element of an array."""
-    return f"""coalesce(
-        transform(map_entries(try_cast({value} AS MAP<STRING, VARIANT>)),
-            member -> struct(concat_ws('.', {path}, member.key) AS path, member.value AS value)),
-        transform(try_cast({value} AS ARRAY<VARIANT>),
-            element -> struct(concat({path}, '[]') AS path, element AS value)),
-        array())"""
+
+def _outline(text: str) -> Column:
+    """Valid JSON text with its keys as they are, every string empty and every number 0."""
+    return F.regexp_replace(
+        F.regexp_replace(text, _KEY_OR_STRING, "$1$2$3"), _UP_TO_A_NUMBER, "${before}0"
+    )
 
 
-def _typed_paths(text: str) -> str:
-    """SQL for a ``<type> <path>`` text per value below the root; null unless it is an object.
+def _typed_paths(text: str) -> Column:
+    """A ``<type> <path>`` text for each value below the root of a JSON object.
 
-    The line is walked level by level. It has no more levels than opening brackets.
+    The object is walked level by level. It has no more levels than opening brackets.
     """
-    top_level = _children("NULL", "root")
+    top_level = _children("NULL", f"parse_json({text})")
     level_seen = f"transform(walk.level, node -> concat({json_type('node.value')}, ' ', node.path))"
     next_level = f"flatten(transform(walk.level, node -> {_children('node.path', 'node.value')}))"
-    return rf"""transform(array({parse_object(text)}), root -> aggregate(
+    return F.expr(rf"""aggregate(
         array_repeat(0, regexp_count({text}, r'[\[{{]')),
         struct({top_level} AS level, CAST(array() AS ARRAY<STRING>) AS seen),
         (walk, _) -> if(size(walk.level) = 0, walk,
             struct({next_level} AS level, concat(walk.seen, {level_seen}) AS seen)),
-        walk -> walk.seen))[0]"""
-
+        walk -> walk.seen)""")
 
-def field_census(lines: DataFrame) -> DataFrame:
-    """Per field path and JSON type, its values, the lines that hold it and its first and last file.
 
-    A line lists its distinct fields itself, so that counting lines needs no shuffle of line ids.
-    """
-    by_file = (
-        lines.selectExpr("file_name", f"{_typed_paths('json_text')} AS seen")
-        .selectExpr("file_name", "stack(2, false, seen, true, array_distinct(seen)) (once, fields)")
-        .selectExpr("file_name", "once", "explode(fields) AS field")
-        .groupBy("field", "file_name")
-        .agg(F.count_if(~F.col("once")).alias("n_values"), F.count_if("once").alias("n_lines"))
-    )
-    type_and_path = F.split("field", " ", 2)
-    return by_file.groupBy(type_and_path[1].alias("path"), type_and_path[0].alias("json_type")).agg(
-        F.sum("n_values").alias("n_values"),
-        F.sum("n_lines").alias("n_lines"),
-        F.min("file_name").alias("first_file"),
-        F.max("file_name").alias("last_file"),
-    )
+def _children(path: str, value: str) -> str:
+    """SQL for the path and value of each member of an object, or element of an array."""
+    return f"""coalesce(
+        transform(map_entries(try_cast({value} AS MAP<STRING, VARIANT>)),
+            member -> struct(concat_ws('.', {path}, member.key) AS path, member.value AS value)),
+        transform(try_cast({value} AS ARRAY<VARIANT>),
+            element -> struct(concat({path}, '[]') AS path, element AS value)),
+        array())"""

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from rollcall import schemas
 from rollcall.catalog import DriverCatalog
 from rollcall.day_range import DayRange
+from rollcall.session import literal_frame
+
+log = logging.getLogger(__name__)
 
 # The day on which the ready-made queries look at a dataset, and the finished days they load.
 TODAY = date(2024, 1, 29)
@@ -51,8 +56,14 @@ class Dataset:
         return self.spark.read.schema(schemas.REPORT_LINES).parquet(self.path("report_lines"))
 
     def history(self) -> DataFrame:
-        """The daily rows of earlier loads."""
-        return read_history(self.spark, self.path("stored_rollup"))
+        """The daily rows of earlier loads. A dataset that lacks them has an empty history."""
+        try:
+            return read_history(self.spark, self.path("stored_rollup"))
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            log.warning("%s holds no stored history", self.folder)
+            return literal_frame(self.spark, [], schemas.HISTORY)
 
     def catalog(self) -> DriverCatalog:
         """The drivers that the loads accept."""

@@ -10,14 +10,22 @@ from pyspark.sql.types import StructType
 
 from rollcall import schemas
 from rollcall.functions.dates import utc_day
-from rollcall.functions.json_values import conforms, decode, parse_object
-from rollcall.session import cached
+from rollcall.functions.json_values import (
+    ROOT,
+    cast,
+    conforms,
+    decode,
+    plainly_conforms,
+    with_object,
+)
+from rollcall.session import cached, on_all_cores
 from rollcall.sources.table import Batch, Table
 
 INGESTED = f"line_id BIGINT, file_name STRING, {schemas.EXPORTED_REPORTS}, dt DATE"
 QUARANTINED = f"{schemas.REPORT_LINES}, status STRING"
 
-OWN_FILE_NAME = "_metadata.file_name"
+# Spark gives the name as it stands in a URI, where a plus sign is not a space.
+OWN_FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
 
 
 def read_export_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,15 +46,23 @@ def decode_lines(lines: DataFrame) -> DataFrame:
     type) and ``ok``.
     """
     declared = StructType.fromDDL(schemas.EXPORTED_REPORTS)
-    status = f"""CASE
-        WHEN report IS NULL THEN 'not_json'
-        WHEN {conforms("report", declared)} THEN 'ok'
-        WHEN {conforms("report", declared["rt"].dataType, "$.rt")} THEN 'bad_type'
-        ELSE 'bad_time' END"""
-    decoded = f"named_struct('status', {status}, 'fields', {decode('report', declared)})"
+    time = ("report", declared["rt"].dataType, f"{ROOT}.rt")
+    content = StructType([field for field in declared if field.name != "rt"])
+    rest = ("report", content, ROOT)
+    # Nearly all lines pass the quick test. Only the others are checked field by field.
+    checked = f"""if({plainly_conforms("report", content)},
+        struct(true AS fits, {cast(*rest)} AS fields),
+        struct({conforms(*rest)} AS fits, {decode(*rest)} AS fields))"""
+    decoded = f"struct({decode(*time)} AS rt, {conforms(*time)} AS time_fits, {checked} AS content)"
+    status = """CASE
+        WHEN content IS NULL THEN 'not_json'
+        WHEN NOT time_fits THEN 'bad_time'
+        WHEN NOT content.fits THEN 'bad_type'
+        ELSE 'ok' END AS status"""
     # Filters are not pushed through a generator, so a line is parsed once whatever follows.
-    once = f"inline(transform(array({parse_object('json_text')}), report -> {decoded}))"
-    return lines.selectExpr("*", once).select(*lines.columns, "status", "fields.*")
+    once = f"inline(array({with_object('json_text', 'report', decoded)}))"
+    parsed = on_all_cores(lines).selectExpr("*", once)
+    return parsed.selectExpr(*lines.columns, status, "rt", "content.fields.*")
 
 
 def with_entry_totals(reports: DataFrame) -> DataFrame:

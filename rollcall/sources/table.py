@@ -16,17 +16,27 @@ import json
 import uuid
 from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass, field
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from rollcall.session import cached, literal_frame
+from rollcall.session import cached, literal_frame, overriding
 from rollcall.sources.folder import Folder
 
+Partitions = Iterable[date | str]
+
 _WHOLE_TABLE = ""
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Adaptive execution spreads a large day over many tasks. It should not fold many small days into
+# one task, though, because each of their files takes time to open.
+_BY_DAY_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+}
+
 
 class Batch(NamedTuple):
     """Names a change, so that it is applied once. The numbers of one source must ascend."""
@@ -48,8 +58,9 @@ class _Manifest:
 class Table:
     """A Parquet table with a declared schema, optionally partitioned by one date column.
 
-    Partitions are named by their date in ISO form. A write that names a ``batch`` which the table
-    holds already does nothing. Each write returns the partitions to which it added rows.
+    Each write returns the partitions to which it added rows, as ISO dates. It does nothing if it
+    names a ``batch`` that the table holds already. Rows are shuffled by day so that a day gets few
+    files, unless the caller says that they are ``clustered`` well enough.
     """
 
     def __init__(
@@ -64,39 +75,51 @@ class Table:
         """The number of changes published so far."""
         return self._manifest().version
 
-    def partitions(self) -> list[str]:
-        """The partitions that hold rows, oldest first."""
-        return sorted(self._manifest().folders)
+    def holds(self, batch: Batch) -> bool:
+        """Whether the batch has been applied."""
+        return self._manifest().holds(batch)
+
+    def days(self) -> list[date]:
+        """The dates of the partitions that hold rows, oldest first."""
+        return sorted(map(date.fromisoformat, self._manifest().folders.keys() - {_NULL_PARTITION}))
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` belong to: at most one for each day of the calendar."""
         days = rows.select(self.partition_by).distinct().selectExpr(f"string({self.partition_by})")
         return [day or _NULL_PARTITION for (day,) in days.collect()]
 
-    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
+    def read(self, partitions: Partitions | None = None) -> DataFrame:
         """The table, or some partitions, as of now. A table that does not exist reads as empty."""
         folders = self._manifest().folders
-        wanted = folders if partitions is None else sorted(folders.keys() & set(partitions))
+        wanted = folders if partitions is None else sorted(folders.keys() & map(str, partitions))
         data = f"{self._folder.path}/data"
         paths = [f"{data}/{folder}" for partition in wanted for folder in folders[partition]]
         if not paths:
             return literal_frame(self.spark, [], self.schema.toDDL())
         reader = self.spark.read.schema(self.schema).option("basePath", data)
-        return reader.parquet(*paths).drop("write").to(self.schema)
+        return reader.parquet(*paths).to(self.schema)
 
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> list[str]:
+    def append(
+        self, rows: DataFrame, batch: Batch | None = None, *, clustered: bool = False
+    ) -> list[str]:
         """Add ``rows`` and leave the stored ones as they are."""
-        return self._commit(self._manifest(), rows, (), batch)
+        return self._commit(self._manifest(), rows, (), batch, clustered)
 
     def replace(
-        self, rows: DataFrame, partitions: Iterable[str] | None = None, batch: Batch | None = None
+        self,
+        rows: DataFrame,
+        partitions: Partitions | None = None,
+        batch: Batch | None = None,
+        *,
+        clustered: bool = False,
     ) -> list[str]:
         """Put ``rows`` in place of the whole table, or of some partitions.
 
         A named partition for which there is no new row ends up empty.
         """
         base = self._manifest()
-        return self._commit(base, rows, base.folders if partitions is None else partitions, batch)
+        replaced = base.folders if partitions is None else partitions
+        return self._commit(base, rows, replaced, batch, clustered)
 
     def upsert(
         self,
@@ -114,7 +137,7 @@ class Table:
             return []
 
         def rewrite(partitions: list[str]) -> list[str]:
-            stored = self.read(partitions).select(*changes.columns)
+            stored = self.read(partitions).selectExpr(*changes.columns)
             return self._commit(base, combine(stored.unionByName(changes)), partitions, batch)
 
         if self.partition_by is None:
@@ -122,6 +145,12 @@ class Table:
         with cached(changes):
             return rewrite(self.partitions_of(changes))
 
+    def compact(self, max_appends: int = 32) -> list[str]:
+        """Rewrite the partitions that more than ``max_appends`` writes have left in small files."""
+        base = self._manifest()
+        crowded = [day for day, folders in base.folders.items() if len(folders) > max_appends]
+        return self._commit(base, self.read(crowded), crowded) if crowded else []
+
     def unused_folders(self) -> list[str]:
         """Folders of replaced or unpublished rows, for a retention job to clear between runs."""
         live = {folder for folders in self._manifest().folders.values() for folder in folders}
@@ -146,23 +175,30 @@ class Table:
         names = self._folder.names(f"data/{write}/{self.partition_by}=*")
         return {name.partition("=")[2]: f"{write}/{name}" for name in names}
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
+    def _write(self, rows: DataFrame, clustered: bool) -> dict[str, str]:
         write = f"write={uuid.uuid4()}"
+        path = f"{self._folder.path}/data/{write}"
         rows = rows.selectExpr(*self.schema.names).to(self.schema)
-        writer = rows.write
-        if self.partition_by is not None:
-            # Rebalancing gives a small day one file and spreads a large day over many tasks.
-            writer = rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
-        writer.parquet(f"{self._folder.path}/data/{write}")
+        if self.partition_by is None:
+            rows.write.parquet(path)
+        else:
+            with overriding(rows.sparkSession, _BY_DAY_SETTINGS):
+                by_day = rows if clustered else rows.hint("rebalance", self.partition_by)
+                by_day.write.partitionBy(self.partition_by).parquet(path)
         return self._folders_of(write)
 
     def _commit(
-        self, base: _Manifest, rows: DataFrame, replaced: Iterable[str], batch: Batch | None
+        self,
+        base: _Manifest,
+        rows: DataFrame,
+        replaced: Partitions,
+        batch: Batch | None = None,
+        clustered: bool = False,
     ) -> list[str]:
         if base.holds(batch):
             return []
-        written = self._write(rows)
-        folders = {kept: base.folders[kept] for kept in base.folders.keys() - set(replaced)}
+        written = self._write(rows, clustered)
+        folders = {kept: base.folders[kept] for kept in base.folders.keys() - map(str, replaced)}
         for partition, folder in written.items():
             folders[partition] = [*folders.get(partition, []), folder]
         if batch is not None or folders != base.folders:

@@ -25,6 +25,8 @@ class GroupSessions(StreamJob):
     first. What is then sorted for a group is a few rows a day, however often it reports.
     """
 
+    reads = "rt TIMESTAMP, gid STRING, entries ARRAY<STRUCT<count: BIGINT>>"
+
     def __init__(self, spark: SparkSession, folder: str, gap_hours: int = 6):
         super().__init__(spark, folder)
         self.gap_hours = gap_hours
@@ -54,13 +56,11 @@ class GroupSessions(StreamJob):
 
     def _days_in_reach(self, slots: DataFrame) -> list[str]:
         """The partitions of the new slots, and of stored sessions within a gap of their days."""
-        stored = self.sessions.read()
-        reach = utc_day(f"session_start - {self._gap}"), utc_day(f"session_end + {self._gap}")
-        reached = stored.select("end_day", F.explode(F.sequence(*reach)).alias("dt")).distinct()
         span = F.sequence(utc_day("session_start"), "end_day")
-        reported = slots.select(F.explode(span).alias("dt")).distinct()
-        touched = reached.join(reported, "dt", "left_semi").select("end_day")
-        return self.sessions.partitions_of(touched.union(reported))
+        reported = self.sessions.partitions_of(slots.select(F.explode(span).alias("end_day")))
+        reach = utc_day(f"session_start - {self._gap}"), utc_day(f"session_end + {self._gap}")
+        in_reach = F.arrays_overlap(F.sequence(*reach), F.lit(reported).cast("array<date>"))
+        return [*{*reported, *self.sessions.partitions_of(self.sessions.read().where(in_reach))}]
 
     def _merge(self, periods: DataFrame) -> DataFrame:
         """Join the periods of a group that overlap or lie within a gap of each other."""
@@ -85,12 +85,14 @@ class GroupSessions(StreamJob):
 class ServerVersions(StreamJob):
     """Keeps each group's server versions ranked by when they were last seen; place 1 is current."""
 
+    reads = "rt TIMESTAMP, gid STRING, mv STRING"
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.versions = self.table("versions", "gid STRING, mv STRING, rt TIMESTAMP, place INT")
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        self.versions.upsert(rows.select("gid", "mv", "rt").dropna(), _rank_versions, batch)
+        self.versions.upsert(rows.dropna(), _rank_versions, batch)
 
     def result(self) -> DataFrame:
         return (

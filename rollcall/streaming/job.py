@@ -20,6 +20,9 @@ from rollcall.sources.table import Batch, Table
 class StreamJob(ABC):
     """A job that keeps its progress and its tables in ``folder``, and resumes from there."""
 
+    # What happens to a batch cannot narrow the scan that made it, so a job declares what it reads.
+    reads = schemas.REPORTS
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
@@ -30,7 +33,7 @@ class StreamJob(ABC):
 
     def stream(self, reader: DataStreamReader, inbox: str) -> DataFrame:
         """The rows that :meth:`apply` gets in batches; by default the inbox's Parquet reports."""
-        return reader.schema(schemas.REPORTS).parquet(inbox)
+        return reader.schema(self.reads).parquet(inbox)
 
     @abstractmethod
     def apply(self, rows: DataFrame, batch: Batch) -> None:

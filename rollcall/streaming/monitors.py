@@ -34,7 +34,14 @@ _ERROR_COUNTS = """
 class NewVersions(StreamJob):
     """Keeps a register of the driver versions that the history lacks, and where each appeared."""
 
-    def __init__(self, spark: SparkSession, folder: str, catalog: DriverCatalog, history: DataFrame):
+    reads = """
+        rt TIMESTAMP, gid STRING,
+        entries ARRAY<STRUCT<raw: STRUCT<driver: STRUCT<name: STRING, version: STRING>>>>
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, catalog: DriverCatalog, history: DataFrame
+    ):
         super().__init__(spark, folder)
         self.catalog = catalog
         self.history = history
@@ -42,7 +49,8 @@ class NewVersions(StreamJob):
         self.register = self.table("register", _REGISTER)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        self.known.append(self.history.select("d", "dv").distinct(), _FROM_HISTORY)
+        if not self.known.holds(_FROM_HISTORY):
+            self.known.append(self.history.select("d", "dv").distinct(), _FROM_HISTORY)
         sightings = (
             flatten_handshakes(rows, self.catalog, "dv")
             .where("dv IS NOT NULL")
@@ -77,6 +85,11 @@ class ConnectionAlerts(StreamJob):
     batch that passes the limit, and withdrawn if negative counts undo it.
     """
 
+    reads = """
+        rt TIMESTAMP, gid STRING,
+        entries ARRAY<STRUCT<count: BIGINT, raw: STRUCT<driver: STRUCT<name: STRING>>>>
+    """
+
     def __init__(
         self,
         spark: SparkSession,
@@ -107,7 +120,8 @@ class ConnectionAlerts(StreamJob):
         )
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        self.peaks.append(self._stored_peaks(), _FROM_HISTORY)
+        if not self.peaks.holds(_FROM_HISTORY):
+            self.peaks.append(self._stored_peaks(), _FROM_HISTORY)
         changes = (
             flatten_handshakes(rows, self.catalog, "count")
             .groupBy("gid", "dt")
@@ -120,8 +134,12 @@ class ConnectionAlerts(StreamJob):
             days = self.totals.partitions_of(changes)
             merged = self.totals.read(days).unionByName(changes).groupBy("gid", "dt", "stored_peak")
             self.totals.replace(merged.agg(*sums("connections")), days, batch)
-        standing = self.totals.read(days).where(f"connections > {self.factor} * stored_peak")
-        self.alerts.replace(standing.selectExpr("*", "connections / stored_peak ratio"), days, batch)
+        standing = (
+            self.totals.read(days)
+            .where(F.col("connections") > self.factor * F.col("stored_peak"))
+            .withColumn("ratio", F.col("connections") / F.col("stored_peak"))
+        )
+        self.alerts.replace(standing, days, batch)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
@@ -133,6 +151,11 @@ class ParseErrorRate(StreamJob):
     The state is a few rows for each day, so it stays in Spark's state store with no watermark.
     """
 
+    reads = """
+        rt TIMESTAMP,
+        entries ARRAY<STRUCT<raw: STRUCT<driver: STRUCT<name: STRING>, platform: STRING>>>
+    """
+
     def __init__(self, spark: SparkSession, folder: str, catalog: DriverCatalog):
         super().__init__(spark, folder)
         self.catalog = catalog

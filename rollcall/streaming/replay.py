@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rollcall.session import work_folder
 from rollcall.sources.folder import Folder
@@ -21,18 +22,27 @@ def replay(
     the next, so all it knows of the earlier ones is what it saved.
     """
     spark = reports.sparkSession
-    folder = Folder(spark, work_folder(spark, "replay"))
-    landed = F.unix_seconds(F.coalesce("landed_at", "rt"))
+    work = Folder(spark, work_folder(spark, "replay"))
+    job_folder = f"{work.path}/job"
+    job = make_job(job_folder)
+    staged = reports.withColumn("delivery", _delivery(reports, deliveries))
+    narrowed = staged.to(StructType.fromDDL(f"{job.reads}, delivery STRING"))
+    narrowed.write.partitionBy("delivery").parquet(f"{work.path}/staged")
+
+    for name in work.names("staged/delivery=*"):
+        work.publish(f"staged/{name}", f"inbox/{name.partition('=')[2]}")
+        job.catch_up(f"{work.path}/inbox")
+        job = make_job(job_folder)
+    return job.result()
+
+
+def _delivery(reports: DataFrame, deliveries: int) -> Column:
+    """The number of a report's delivery, as text that sorts. No landing time counts as ``rt``."""
     first, last = reports.selectExpr(
-        "unix_seconds(coalesce(min(landed_at), min(rt), now()))",
-        "unix_seconds(coalesce(max(landed_at), max(rt), now()))",
+        "coalesce(unix_seconds(coalesce(min(landed_at), min(rt))), 0)",
+        "coalesce(unix_seconds(coalesce(max(landed_at), max(rt))), 0)",
     ).first()
-    span = F.floor((landed - first) * deliveries / (last - first + 1))
-    delivery = F.least(F.greatest(span, F.lit(0)), F.lit(deliveries - 1))
-    staged = reports.withColumn("delivery", F.lpad(delivery.cast("string"), 6, "0"))
-    staged.write.partitionBy("delivery").parquet(f"{folder.path}/staged")
-
-    for name in folder.names("staged/delivery=*"):
-        folder.publish(f"staged/{name}", f"inbox/{name.partition('=')[2]}")
-        make_job(f"{folder.path}/job").catch_up(f"{folder.path}/inbox")
-    return make_job(f"{folder.path}/job").result()
+    elapsed = F.unix_seconds(F.coalesce("landed_at", "rt")) - first
+    span = F.floor(elapsed * deliveries / (last - first + 1))
+    number = F.least(F.greatest(span, F.lit(0)), F.lit(deliveries - 1))
+    return F.lpad(number.cast("string"), len(str(deliveries)), "0")

@@ -18,11 +18,16 @@ from rollcall.sources.table import Batch
 from rollcall.streaming.job import StreamJob
 
 _DRIVER_TOTALS = "d STRING, connections BIGINT, n_entries BIGINT"
+_OPEN_DAYS = f"dt DATE, gid STRING, {_DRIVER_TOTALS}"
+_CLOSED_DAYS = f"dt DATE, {_DRIVER_TOTALS}, n_groups BIGINT"
+_HOURS = f"hour_start TIMESTAMP, {_DRIVER_TOTALS}, n_reports BIGINT"
 
 
 class DailyRollup(StreamJob):
     """Keeps an enriched daily table current, late reports and the unfinished day included."""
 
+    reads = schemas.EXPORTED_REPORTS
+
     def __init__(self, spark: SparkSession, folder: str, catalog: DriverCatalog):
         super().__init__(spark, folder)
         self.catalog = catalog
@@ -48,8 +53,8 @@ class ClosedDays(StreamJob):
         super().__init__(spark, folder)
         self.catalog = catalog
         self.grace_days = grace_days
-        self.published = self.table("published", f"dt DATE, {_DRIVER_TOTALS}, n_groups BIGINT", "dt")
-        self.open_days = self.table("open_days", f"dt DATE, gid STRING, {_DRIVER_TOTALS}")
+        self.published = self.table("published", _CLOSED_DAYS, "dt")
+        self.open_days = self.table("open_days", _OPEN_DAYS)
         self.late = self.table("late", schemas.REPORTS)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
@@ -64,8 +69,8 @@ class ClosedDays(StreamJob):
             "dt", "gid", "d", "count AS connections", "1 AS n_entries"
         )
         measures = sums("connections", "n_entries")
-        merged = self.open_days.read().unionByName(accepted).groupBy("dt", "gid", "d").agg(*measures)
-        with cached(merged) as groups:
+        merged = self.open_days.read().unionByName(accepted).groupBy("dt", "gid", "d")
+        with cached(merged.agg(*measures)) as groups:
             closing = groups.where(~is_open).groupBy("dt", "d")
             self.published.append(closing.agg(*measures, F.count("gid").alias("n_groups")), batch)
             self.open_days.replace(groups.where(is_open), batch=batch)
@@ -81,10 +86,15 @@ class HourlyConnections(StreamJob):
     is checked against its own days only, however far apart the copies arrive.
     """
 
+    reads = """
+        report_id BIGINT, rt TIMESTAMP,
+        entries ARRAY<STRUCT<count: BIGINT, raw: STRUCT<driver: STRUCT<name: STRING>>>>
+    """
+
     def __init__(self, spark: SparkSession, folder: str, catalog: DriverCatalog):
         super().__init__(spark, folder)
         self.catalog = catalog
-        self.hours = self.table("hours", f"hour_start TIMESTAMP, {_DRIVER_TOTALS}, n_reports BIGINT")
+        self.hours = self.table("hours", _HOURS)
         self.counted = self.table("counted", "report_id BIGINT, dt DATE", "dt")
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
@@ -94,13 +104,15 @@ class HourlyConnections(StreamJob):
             .distinct()
             .groupBy("report_id", "dt", utc_hour("ts").alias("hour_start"), "d")
             .agg(total("count").alias("connections"), F.count("*").alias("n_entries"))
+            .withColumn("n_reports", F.lit(1))
         )
         with cached(per_report):
             counted = self.counted.read(self.counted.partitions_of(per_report))
             fresh = per_report.join(counted, "report_id", "left_anti")
             # Ids are noted last: were they first, a failure in between would lose the counts.
-            self.hours.upsert(_sum_hours(fresh.withColumn("n_reports", F.lit(1))), _sum_hours, batch)
+            self.hours.upsert(_sum_hours(fresh), _sum_hours, batch)
             self.counted.append(fresh.select("report_id", "dt").distinct(), batch)
+        self.counted.compact()
 
     def result(self) -> DataFrame:
         return self.hours.read()
