@@ -37,7 +37,8 @@ def run_sql(folder: str, sql: str) -> list[dict]:
             files = path / "*.parquet" if path.is_dir() else path
             connection.read_parquet(str(files)).create_view(name)
         result = connection.sql(sql)
-        return [dict(zip(result.columns, map(_plain, row), strict=True)) for row in result.fetchall()]
+        names, rows = result.columns, result.fetchall()
+    return [dict(zip(names, map(_plain, row), strict=True)) for row in rows]
 
 
 def _order(row: dict) -> tuple:
