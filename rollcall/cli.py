@@ -12,28 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from rollcall.catalog import DriverCatalog
 from rollcall.day_range import DayRange, parse_day
 from rollcall.plans import loads, slices
-from rollcall.registry import all_queries
+from rollcall.registry import STREAM_JOBS, TABLE_REPORTS, all_queries
 from rollcall.session import build_session
 from rollcall.sources.dataset import read_catalog, read_history, read_reports
 from rollcall.sources.documents import write_documents
-from rollcall.sources.exports import decode_lines, read_export_lines
-from rollcall.streaming.groups import GroupSessions, ServerVersions
-from rollcall.streaming.ingest import ExportIngest
-from rollcall.streaming.monitors import ConnectionAlerts, NewVersions, ParseErrorRate
-from rollcall.streaming.rollups import ClosedDays, DailyRollup, HourlyConnections
-
-# Each streaming job, and the inputs it takes beside its feed.
-_STREAMS = {
-    "daily-rollup": (DailyRollup, ("catalog",)),
-    "closed-days": (ClosedDays, ("catalog",)),
-    "hourly-connections": (HourlyConnections, ("catalog",)),
-    "parse-error-rate": (ParseErrorRate, ("catalog",)),
-    "new-versions": (NewVersions, ("catalog", "history")),
-    "connection-alerts": (ConnectionAlerts, ("catalog", "history")),
-    "group-sessions": (GroupSessions, ()),
-    "server-versions": (ServerVersions, ()),
-    "ingest": (ExportIngest, ()),
-}
+from rollcall.sources.exports import IngestTables, decode_lines, read_export_lines
+from rollcall.sources.table import Table
 
 
 def _catalog(spark: SparkSession, options: Namespace) -> DriverCatalog:
@@ -43,9 +27,38 @@ def _catalog(spark: SparkSession, options: Namespace) -> DriverCatalog:
 def _reports(spark: SparkSession, options: Namespace) -> DataFrame:
     if options.format == "json":
         return decode_lines(read_export_lines(spark, options.reports))
+    if options.format == "ingested":
+        return _existing(IngestTables.at(spark, options.reports).reports, options.reports)
     return read_reports(spark, options.reports)
 
 
+def _daily(spark: SparkSession, options: Namespace) -> DataFrame:
+    if not options.table:
+        raise SystemExit("this job compares the feed with the daily table: give --table")
+    return _existing(loads.daily_table(spark, options.table), options.table)
+
+
+def _existing(table: Table, path: str) -> DataFrame:
+    """A mistyped input must not pass for an empty one, least of all in a replacing backfill."""
+    if table.version() == 0:
+        raise SystemExit(f"there is no table at {path}")
+    return table.read()
+
+
+def _inputs(job: Callable, spark: SparkSession, options: Namespace) -> dict[str, object]:
+    """The inputs that a report or a streaming job asks for, by the names of its parameters."""
+    readers = {"catalog": _catalog, "daily": _daily, "history": _daily}
+    wanted = inspect.signature(job).parameters
+    return {name: read(spark, options) for name, read in readers.items() if name in wanted}
+
+
+def _deliver(result: DataFrame, options: Namespace) -> None:
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show(truncate=40)
+
+
 def _adopt(spark: SparkSession, options: Namespace) -> None:
     """Start the daily table from the Parquet rows of an earlier loader."""
     table = loads.daily_table(spark, options.table)
@@ -78,30 +91,25 @@ def _status(spark: SparkSession, options: Namespace) -> None:
 
 def _export(spark: SparkSession, options: Namespace) -> None:
     """Write the daily table to a new folder of JSON documents."""
-    write_documents(loads.daily_table(spark, options.table).read(), options.output)
+    write_documents(_daily(spark, options), options.output)
 
 
 def _stream(spark: SparkSession, options: Namespace) -> None:
     """Run a streaming job on the files that land in a folder."""
-    job, needs = _STREAMS[options.job]
-    inputs = {}
-    if "catalog" in needs:
-        inputs["catalog"] = _catalog(spark, options)
-    if "history" in needs:
-        if not options.table:
-            raise SystemExit(f"{options.job} compares the feed with the daily table: give --table")
-        inputs["history"] = loads.daily_table(spark, options.table).read()
-    running = job(spark, options.folder, **inputs)
-    running.start(options.inbox, options.every, options.max_files).awaitTermination()
+    make_job = STREAM_JOBS[options.job]
+    job = make_job(spark, options.folder, **_inputs(make_job, spark, options))
+    job.start(options.inbox, options.every, options.max_files).awaitTermination()
+
+
+def _report(spark: SparkSession, options: Namespace) -> None:
+    """Run an audit or a usage report on the daily table."""
+    report = TABLE_REPORTS[options.name]
+    _deliver(report(**_inputs(report, spark, options)), options)
 
 
 def _query(spark: SparkSession, options: Namespace) -> None:
     """Run a ready-made query on a dataset folder."""
-    result = all_queries()[options.name](spark, options.data)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(truncate=40)
+    _deliver(all_queries()[options.name](spark, options.data), options)
 
 
 def _list_queries() -> None:
@@ -119,12 +127,18 @@ def _parser() -> ArgumentParser:
         return added
 
     day = {"type": parse_day, "metavar": "YYYYMMDD"}
-    table, catalog, reports, today = (ArgumentParser(add_help=False) for _ in range(4))
+    table, catalog, reports, today, output = (ArgumentParser(add_help=False) for _ in range(5))
     table.add_argument("--table", required=True, help="folder of the daily table")
     catalog.add_argument("--catalog", help="Parquet table of d and family; default: built in")
     reports.add_argument("--reports", required=True, help="file or folder of raw reports")
-    reports.add_argument("--format", choices=("parquet", "json"), default="parquet")
+    reports.add_argument(
+        "--format",
+        choices=("parquet", "json", "ingested"),
+        default="parquet",
+        help="Parquet, JSON lines, or the folder of the ingest stream",
+    )
     today.add_argument("--today", **day, help="the unfinished day; default: today in UTC")
+    output.add_argument("--output", help="new Parquet folder; default: show the first rows")
 
     adopt = command("adopt", _adopt, table, catalog)
     adopt.add_argument("--history", required=True, help="Parquet rows of the earlier loader")
@@ -142,17 +156,18 @@ def _parser() -> ArgumentParser:
     command("export", _export, table).add_argument("--output", required=True)
 
     stream = command("stream", _stream, catalog)
-    stream.add_argument("job", choices=_STREAMS)
+    stream.add_argument("job", choices=STREAM_JOBS)
     stream.add_argument("--inbox", required=True, help="folder in which files land")
     stream.add_argument("--folder", required=True, help="folder of the job's tables and progress")
     stream.add_argument("--table", help="daily table, for the jobs that compare with the past")
     stream.add_argument("--every", help="keep watching, such as every '5 minutes'")
     stream.add_argument("--max-files", type=int, help="most files in one batch")
 
-    query = command("query", _query)
+    command("report", _report, table, catalog, output).add_argument("name", choices=TABLE_REPORTS)
+
+    query = command("query", _query, output)
     query.add_argument("name", choices=all_queries(), metavar="NAME")
     query.add_argument("--data", required=True, help="folder with the input tables")
-    query.add_argument("--output", help="new Parquet folder; default: show the first rows")
 
     commands.add_parser("list", help="List the ready-made queries.")
     return parser

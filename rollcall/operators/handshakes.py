@@ -55,16 +55,16 @@ def explode_entries_outer(reports: DataFrame, *fields: str) -> DataFrame:
     ``is_report`` marks exactly one row of each report. A report without entries keeps one row,
     on which ``is_entry`` is false.
     """
-    entries = F.posexplode_outer(_flat_entries(fields)).alias("position", "entry")
+    entries = F.posexplode_outer(_flat_entries(fields)).alias("index", "entry")
     return (
         reports.select("*", entries)
         .selectExpr(
             "*",
             "entry.*",
-            "position IS NOT NULL AS is_entry",
-            "coalesce(position, 0) = 0 AS is_report",
+            "index IS NOT NULL AS is_entry",
+            "coalesce(index, 0) = 0 AS is_report",
         )
-        .drop("entries", "entry", "position")
+        .drop("entries", "entry", "index")
     )
 
 

@@ -46,7 +46,7 @@ def append_window(
     The whole window is one job and one commit, so a failure cannot leave a gap behind the mark.
     """
     if window.is_empty:
-        return []
+        return _logged(window, [])
     rows = roll_up(reports, catalog, window, table.version())
     return _logged(window, table.append(rows, clustered=True))
 
@@ -59,17 +59,19 @@ def replace_window(
     Late reports are picked up, a day without reports ends up empty, and a rerun changes nothing.
     """
     if window.is_empty:
-        return []
+        return _logged(window, [])
     rows = roll_up(reports, catalog, window)
     stored_days = [day for day in table.days() if day in window]
     return _logged(window, table.replace(rows, stored_days, clustered=True))
 
 
 def _logged(window: DayRange, days: list[str]) -> list[str]:
-    if days:
-        log.info("loaded %d days of %s", len(days), window)
+    if window.is_empty:
+        log.info("nothing to load: %s holds no day", window)
+    elif not days:
+        log.warning("the reports give no rows for %s; check the feed", window)
     else:
-        log.warning("the reports give no rows for %s", window)
+        log.info("loaded %d days of %s", len(days), window)
     return days
 
 

@@ -17,12 +17,14 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # The default, INT96, has no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Listing a year of day folders takes less time than scheduling a job to list them.
-    "spark.sql.sources.parallelPartitionDiscovery.threshold": "400",
     # Recording the Python call site of every column costs several JVM calls per expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SIZE_CACHED_PARTITIONS_ADAPTIVELY = {
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"
+}
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session tuned for these jobs. No result depends on the tuning."""
@@ -67,7 +69,8 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for the actions in the block. Lost blocks are recomputed from lineage."""
-    rows.persist()
+    with overriding(rows.sparkSession, _SIZE_CACHED_PARTITIONS_ADAPTIVELY):
+        rows.persist()
     try:
         yield rows
     finally:

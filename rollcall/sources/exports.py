@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from rollcall import schemas
 from rollcall.functions.dates import utc_day
@@ -45,24 +45,31 @@ def decode_lines(lines: DataFrame) -> DataFrame:
     ``bad_time`` (``rt`` holds no real time), ``bad_type`` (some declared field has another JSON
     type) and ``ok``.
     """
-    declared = StructType.fromDDL(schemas.EXPORTED_REPORTS)
-    time = ("report", declared["rt"].dataType, f"{ROOT}.rt")
-    content = StructType([field for field in declared if field.name != "rt"])
-    rest = ("report", content, ROOT)
-    # Nearly all lines pass the quick test. Only the others are checked field by field.
-    checked = f"""if({plainly_conforms("report", content)},
-        struct(true AS fits, {cast(*rest)} AS fields),
-        struct({conforms(*rest)} AS fits, {decode(*rest)} AS fields))"""
-    decoded = f"struct({decode(*time)} AS rt, {conforms(*time)} AS time_fits, {checked} AS content)"
     status = """CASE
         WHEN content IS NULL THEN 'not_json'
-        WHEN NOT time_fits THEN 'bad_time'
+        WHEN NOT time.fits THEN 'bad_time'
         WHEN NOT content.fits THEN 'bad_type'
         ELSE 'ok' END AS status"""
     # Filters are not pushed through a generator, so a line is parsed once whatever follows.
-    once = f"inline(array({with_object('json_text', 'report', decoded)}))"
-    parsed = on_all_cores(lines).selectExpr("*", once)
-    return parsed.selectExpr(*lines.columns, status, "rt", "content.fields.*")
+    parsed = on_all_cores(lines).selectExpr("*", f"inline(array({_parse_report('json_text')}))")
+    return parsed.selectExpr(*lines.columns, status, "time.value AS rt", "content.value.*")
+
+
+def _parse_report(text: str) -> str:
+    """SQL for a report's ``time`` and other ``content``: each a ``value``, and if it ``fits``."""
+    declared = StructType.fromDDL(schemas.EXPORTED_REPORTS)
+    content_type = StructType([field for field in declared if field.name != "rt"])
+
+    def checked(declared_type: DataType, path: str) -> str:
+        value, fits = decode("report", declared_type, path), conforms("report", declared_type, path)
+        return f"struct({value} AS value, {fits} AS fits)"
+
+    # Nearly all lines pass the quick test. Only the others are checked field by field.
+    content = f"""if({plainly_conforms("report", content_type)},
+        struct({cast("report", content_type, ROOT)} AS value, true AS fits),
+        {checked(content_type, ROOT)})"""
+    time = checked(declared["rt"].dataType, f"{ROOT}.rt")
+    return with_object(text, "report", f"struct({time} AS time, {content} AS content)")
 
 
 def with_entry_totals(reports: DataFrame) -> DataFrame:

@@ -37,6 +37,9 @@ _BY_DAY_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
 }
 
+# On a mounted disk, listing a year of day folders takes less time than starting a job to do it.
+_MOUNTED_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "400"}
+
 
 class Batch(NamedTuple):
     """Names a change, so that it is applied once. The numbers of one source must ascend."""
@@ -97,7 +100,8 @@ class Table:
         if not paths:
             return literal_frame(self.spark, [], self.schema.toDDL())
         reader = self.spark.read.schema(self.schema).option("basePath", data)
-        return reader.parquet(*paths).to(self.schema)
+        with overriding(self.spark, _MOUNTED_SETTINGS if data.startswith("file:") else {}):
+            return reader.parquet(*paths).to(self.schema)
 
     def append(
         self, rows: DataFrame, batch: Batch | None = None, *, clustered: bool = False

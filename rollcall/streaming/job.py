@@ -9,11 +9,13 @@ that Spark runs again after a failure is applied once.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from rollcall import schemas
+from rollcall.session import overriding
 from rollcall.sources.table import Batch, Table
 
 
@@ -22,6 +24,8 @@ class StreamJob(ABC):
 
     # What happens to a batch cannot narrow the scan that made it, so a job declares what it reads.
     reads = schemas.REPORTS
+    # SQL settings for this job's query alone.
+    settings: Mapping[str, str] = {}
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -54,14 +58,15 @@ class StreamJob(ABC):
         reader = self.spark.readStream.option("recursiveFileLookup", True)
         if max_files is not None:
             reader = reader.option("maxFilesPerTrigger", max_files)
-        return (
+        writer = (
             self.stream(reader, inbox)
             .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.folder}/progress")
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .foreachBatch(lambda rows, number: self.apply(rows, Batch("stream", number)))
-            .start()
         )
+        with overriding(self.spark, self.settings):
+            return writer.start()
 
     def catch_up(self, inbox: str) -> None:
         """Process what has landed, then stop."""

@@ -155,6 +155,8 @@ class ParseErrorRate(StreamJob):
         rt TIMESTAMP,
         entries ARRAY<STRUCT<raw: STRUCT<driver: STRUCT<name: STRING>, platform: STRING>>>
     """
+    # Each state partition writes a file per batch, and tasks send only their partial counts.
+    settings = {"spark.sql.shuffle.partitions": "4"}
 
     def __init__(self, spark: SparkSession, folder: str, catalog: DriverCatalog):
         super().__init__(spark, folder)

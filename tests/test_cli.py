@@ -6,6 +6,7 @@ import pytest
 
 from rollcall.cli import main
 from rollcall.plans.loads import daily_table
+from rollcall.registry import TABLE_REPORTS
 from rollcall.streaming.monitors import NewVersions
 from tests.builders import entry, history_of, report, reports_of, stored
 from tests.comparison import tuples
@@ -47,11 +48,38 @@ def test_backfill_from_json_lines(spark, run, tmp_path):
 
 def test_stream_against_the_daily_table(spark, catalog, run, tmp_path):
     reports_of(spark, report("2024-01-01")).write.parquet(str(tmp_path / "inbox"))
+    history_of(spark, stored("2023-12-01", dv="3.0")).write.parquet(str(tmp_path / "old"))
+    run("adopt --history ~/old --table ~/daily")
     run("stream new-versions --inbox ~/inbox --folder ~/job --table ~/daily")
     job = NewVersions(spark, str(tmp_path / "job"), catalog, history_of(spark))
     assert tuples(job.result(), "d", "dv") == [("nodejs", "4.1.0")]
 
 
+def test_loading_what_the_ingest_stream_stored(spark, run, tmp_path):
+    load = "load --reports ~/ingest --format ingested --table ~/daily"
+    with pytest.raises(SystemExit, match="no table"):
+        run(load)
+    (tmp_path / "inbox").mkdir()
+    lines = [{"rt": rt, "entries": [entry(count=4)]} for rt in ("2024-01-01T10:00:00Z", None)]
+    (tmp_path / "inbox" / "a.jsonl").write_text("\n".join(map(json.dumps, lines)))
+    run("stream ingest --inbox ~/inbox --folder ~/ingest")
+    run(load)
+    assert tuples(daily_table(spark, str(tmp_path / "daily")).read(), "d", "c") == [("nodejs", 4)]
+
+
+def test_every_report_runs_on_a_loaded_table(spark, run, tmp_path, capsys):
+    reports = (report(f"2024-01-0{day}", entry(dv=f"4.{day}")) for day in (1, 3))
+    reports_of(spark, *reports).write.parquet(str(tmp_path / "raw"))
+    run("load --reports ~/raw --table ~/daily")
+    shown = {}
+    for name in TABLE_REPORTS:
+        run(f"report {name} --table ~/daily")
+        shown[name] = capsys.readouterr().out
+    assert all(shown.values())
+    assert "20240102" in shown["missing-days"]
+    assert "20.1.0" in shown["language-versions"]
+
+
 def test_queries_are_listed_and_run(spark, run, small_data, tmp_path, capsys):
     run("list")
     assert "rollup_gaps" in capsys.readouterr().out
