@@ -83,6 +83,12 @@ def _backfill(spark: SparkSession, options: Namespace) -> None:
         loads.replace_window(*load)
 
 
+def _reparse(spark: SparkSession, options: Namespace) -> None:
+    """Parse the stored platform texts again, after a rule or the catalog has changed."""
+    days = loads.reparse(loads.daily_table(spark, options.table), _catalog(spark, options))
+    print(f"rewrote {len(days)} days")
+
+
 def _status(spark: SparkSession, options: Namespace) -> None:
     """Show the high-water mark and what the next load would do."""
     table = loads.daily_table(spark, options.table)
@@ -152,6 +158,7 @@ def _parser() -> ArgumentParser:
     manner.add_argument("--append", action="store_true", help="keep the stored rows as well")
     manner.add_argument("--journal", help="load in restartable slices, recorded in this folder")
 
+    command("reparse", _reparse, table, catalog)
     command("status", _status, table, today)
     command("export", _export, table).add_argument("--output", required=True)
 

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rollcall.day_range import DayRange, utc_today
 from rollcall.functions.dates import HOUR_SECONDS, time_slot, utc_day
 from rollcall.functions.measures import total
 from rollcall.functions.platform_rules import platform_template
-from rollcall.operators.handshakes import explode_entries
+from rollcall.operators.handshakes import explode_entries, reports_in
 from rollcall.operators.timeline import last_day
 from rollcall.session import materialize
 
@@ -27,19 +30,23 @@ _FACETS = {
 _PRIOR_DAYS = 1.0
 
 
-def score_days(reports: DataFrame, daily: DataFrame, min_known_days: int = 7) -> DataFrame:
-    """Score each reported day after the stored ones against the same group's earlier days.
+def score_days(
+    reports: DataFrame, daily: DataFrame, today: date | None = None, min_known_days: int = 7
+) -> DataFrame:
+    """Score each finished day after the stored ones against the same group's earlier days.
 
     A facet's surprise is the Kullback-Leibler divergence of the day's mix from the group's usual
     mix. ``score`` is the day's excess over the group's median surprise, in units of the group's
     usual spread plus the noise of a small sample, so that erratic groups and stray handshakes do
     not crowd the list. ``reason`` is the facet and value that surprised most.
     """
+    # A day in progress has only its early hours, which would pass for a change of habit.
+    finished = reports_in(reports, DayRange(None, today or utc_today()))
     of_group = Window.partitionBy("gid")
     spread = F.median(F.abs("excess")).over(of_group) + 1 / F.sqrt("n_entries")
     facets = {f"{name}_surprise": total("surprise", f"facet = '{name}'") for name in _FACETS}
     return (
-        _surprises(materialize(_daily_mixes(reports, daily), "mixes"))
+        _surprises(materialize(_daily_mixes(finished, daily), "mixes"))
         .where("is_new")
         .groupBy("gid", "dt")
         .agg(
@@ -63,7 +70,7 @@ def _daily_mixes(reports: DataFrame, daily: DataFrame) -> DataFrame:
     first_hour = F.pmod(time_slot("rt", _BLOCK_HOURS * HOUR_SECONDS) * _BLOCK_HOURS, 24)
     listed_drivers = daily.agg(F.collect_set("d")).scalar()
     reported = (
-        explode_entries(reports.where("rt IS NOT NULL"), "d", "p")
+        explode_entries(reports, "d", "p")
         .select("gid", utc_day("rt").alias("dt"), "d", "p", first_hour.alias("hour"))
         .withColumn("is_new", F.coalesce(F.col("dt") > last_day(daily), F.lit(True)))
         .withColumn("is_listed", F.array_contains(listed_drivers, F.col("d")))

@@ -1,4 +1,4 @@
-"""The models, fitted and applied on a dataset folder. Each holds its latest days back as a test."""
+"""The models, fitted and applied on a dataset folder."""
 
 from __future__ import annotations
 
@@ -14,7 +14,8 @@ from rollcall.models.families import classify_platforms
 from rollcall.models.forecast import forecast_active_groups
 from rollcall.models.rule_induction import induce_rules
 from rollcall.models.segments import segment_groups
-from rollcall.sources.dataset import Dataset
+from rollcall.session import materialize
+from rollcall.sources.dataset import TODAY, Dataset
 
 
 def group_churn_model(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,4 +49,6 @@ def platform_rule_induction(spark: SparkSession, folder: str) -> DataFrame:
 def unusual_group_behaviour(spark: SparkSession, folder: str) -> DataFrame:
     """The reported days of every known group, the most unusual first."""
     data = Dataset(spark, folder)
-    return score_days(data.reports(), data.history()).orderBy(F.desc("score"), "gid", "dt")
+    # A sort samples its input first, which would score every day twice.
+    scores = materialize(score_days(data.reports(), data.history(), TODAY), "scores")
+    return scores.orderBy(F.desc("score"), "gid", "dt")

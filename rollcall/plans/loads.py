@@ -12,6 +12,7 @@ from rollcall import schemas
 from rollcall.catalog import DriverCatalog
 from rollcall.day_range import SLICE_DAYS, DayRange, utc_today
 from rollcall.functions.dates import utc_day
+from rollcall.functions.platform_rules import PARSED_COLUMNS
 from rollcall.operators.enrichment import enrich
 from rollcall.operators.handshakes import flatten_handshakes
 from rollcall.operators.rollup import daily_totals, roll_up
@@ -92,6 +93,17 @@ def load_new_days(
     return append_window(reports, catalog, table, window)
 
 
+def reparse(table: Table, catalog: DriverCatalog) -> list[str]:
+    """Apply changed rules or families to the stored rows, rewriting only the days that differ.
+
+    This needs no raw reports, which may be gone. Returns the days written.
+    """
+    parsed = F.struct(*PARSED_COLUMNS, "parse_status")
+    compared = enrich(table.read().select("dt", "d", "p", parsed.alias("stored")), catalog)
+    days = table.partitions_of(compared.where(F.col("stored") != parsed))
+    return table.replace(enrich(table.read(days), catalog), days, clustered=True) if days else []
+
+
 def load_exports(lines: DataFrame, catalog: DriverCatalog, table: Table, set_aside: Table) -> None:
     """Roll JSON export lines up into a keyed daily table, forgiving loose types.
 

@@ -101,7 +101,7 @@ class Table:
             return literal_frame(self.spark, [], self.schema.toDDL())
         reader = self.spark.read.schema(self.schema).option("basePath", data)
         with overriding(self.spark, _MOUNTED_SETTINGS if data.startswith("file:") else {}):
-            return reader.parquet(*paths).to(self.schema)
+            return reader.parquet(*paths).selectExpr(*self.schema.names)
 
     def append(
         self, rows: DataFrame, batch: Batch | None = None, *, clustered: bool = False
@@ -182,7 +182,9 @@ class Table:
     def _write(self, rows: DataFrame, clustered: bool) -> dict[str, str]:
         write = f"write={uuid.uuid4()}"
         path = f"{self._folder.path}/data/{write}"
-        rows = rows.selectExpr(*self.schema.names).to(self.schema)
+        rows = rows.selectExpr(
+            *(f"CAST({c.name} AS {c.dataType.simpleString()}) AS {c.name}" for c in self.schema)
+        )
         if self.partition_by is None:
             rows.write.parquet(path)
         else:

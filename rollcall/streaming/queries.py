@@ -13,7 +13,8 @@ from rollcall.streaming.rollups import ClosedDays, DailyRollup, HourlyConnection
 
 
 def _replay(data: Dataset, job: type[StreamJob], *arguments: object) -> DataFrame:
-    return replay(data.reports(), lambda folder: job(data.spark, folder, *arguments))
+    reports = data.path("handshake_reports")
+    return replay(data.spark, reports, lambda folder: job(data.spark, folder, *arguments))
 
 
 def stream_daily_rollup(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructType, TimestampType
 
 from rollcall.session import work_folder
 from rollcall.sources.folder import Folder
@@ -14,20 +14,23 @@ from rollcall.streaming.job import StreamJob
 
 
 def replay(
-    reports: DataFrame, make_job: Callable[[str], StreamJob], deliveries: int = 3
+    spark: SparkSession, path: str, make_job: Callable[[str], StreamJob], deliveries: int = 3
 ) -> DataFrame:
-    """Deliver the reports in equal spans of landing time, and return the job's final result.
+    """Deliver Parquet reports in equal spans of landing time, and return the job's final result.
 
     ``make_job`` builds the job for a folder. It is stopped after each delivery and built anew for
     the next, so all it knows of the earlier ones is what it saved.
     """
-    spark = reports.sparkSession
     work = Folder(spark, work_folder(spark, "replay"))
     job_folder = f"{work.path}/job"
     job = make_job(job_folder)
+
+    fields = StructType.fromDDL(job.reads)
+    if "landed_at" not in fields.names:
+        fields.add("landed_at", TimestampType())
+    reports = spark.read.schema(fields).parquet(path)
     staged = reports.withColumn("delivery", _delivery(reports, deliveries))
-    narrowed = staged.to(StructType.fromDDL(f"{job.reads}, delivery STRING"))
-    narrowed.write.partitionBy("delivery").parquet(f"{work.path}/staged")
+    staged.write.partitionBy("delivery").parquet(f"{work.path}/staged")
 
     for name in work.names("staged/delivery=*"):
         work.publish(f"staged/{name}", f"inbox/{name.partition('=')[2]}")

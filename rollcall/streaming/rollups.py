@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall import schemas
 from rollcall.catalog import DriverCatalog
 from rollcall.functions.dates import day_literal, utc_day, utc_hour
 from rollcall.functions.measures import sums, total
-from rollcall.operators.handshakes import days_late, flatten_handshakes
+from rollcall.operators.handshakes import days_late, explode_entries_outer, flatten_handshakes
 from rollcall.plans.loads import first_unloaded_day, keyed_daily_table, merge_reports
 from rollcall.session import cached
 from rollcall.sources.table import Batch
@@ -60,20 +60,36 @@ class ClosedDays(StreamJob):
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         # A feed that breaks its landing order must not change a published day either.
         unpublished = first_unloaded_day(self.published) or date.min
-        on_the_clock = rows.agg(F.date_sub(utc_day("max(landed_at)"), self.grace_days)).first()[0]
-        is_open = F.col("dt") >= day_literal(max(unpublished, on_the_clock or date.min))
         is_late = (days_late() > self.grace_days) | (utc_day("rt") < day_literal(unpublished))
         self.late.append(rows.where(is_late), batch)
 
-        accepted = flatten_handshakes(rows.where(~is_late), self.catalog, "count").selectExpr(
-            "dt", "gid", "d", "count AS connections", "1 AS n_entries"
+        with cached(self._tally(rows, is_late)) as tallies:
+            clock = utc_day("max(landed_at)")
+            first_open = tallies.agg(F.date_sub(clock, self.grace_days)).first()[0] or date.min
+            is_open = F.col("dt") >= day_literal(max(first_open, unpublished))
+            closing = tallies.where(~is_open).groupBy("dt", "d")
+            totals = *sums("connections", "n_entries"), F.count("gid").alias("n_groups")
+            self.published.append(closing.agg(*totals), batch)
+            self.open_days.replace(tallies.where(is_open), batch=batch)
+
+    def _tally(self, rows: DataFrame, is_late: Column) -> DataFrame:
+        """The open days with the batch added, per day, group and driver.
+
+        What does not count still moves the clock, so it is kept as one row with null keys.
+        """
+        counts = F.col("family").isNotNull() & F.col("rt").isNotNull() & ~is_late
+        key = F.when(counts, F.struct(utc_day("rt").alias("dt"), "gid", "d"))
+        entries = (
+            self.catalog.with_family(explode_entries_outer(rows, "d", "count"))
+            .select(key.alias("key"), "count", "landed_at")
+            .selectExpr("key.*", "count AS connections", "1 AS n_entries", "landed_at")
+        )
+        return (
+            self.open_days.read()
+            .unionByName(entries, allowMissingColumns=True)
+            .groupBy("dt", "gid", "d")
+            .agg(*sums("connections", "n_entries"), F.max("landed_at").alias("landed_at"))
         )
-        measures = sums("connections", "n_entries")
-        merged = self.open_days.read().unionByName(accepted).groupBy("dt", "gid", "d")
-        with cached(merged.agg(*measures)) as groups:
-            closing = groups.where(~is_open).groupBy("dt", "d")
-            self.published.append(closing.agg(*measures, F.count("gid").alias("n_groups")), batch)
-            self.open_days.replace(groups.where(is_open), batch=batch)
 
     def result(self) -> DataFrame:
         return self.published.read()

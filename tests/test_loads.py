@@ -3,6 +3,7 @@
 import pytest
 
 from rollcall import schemas
+from rollcall.catalog import DEFAULT_FAMILIES, DriverCatalog
 from rollcall.day_range import DayRange
 from rollcall.plans import late_reports, loads, repair, requests, slices, summaries, wrappers
 from rollcall.plans.requests import LoadRequest
@@ -66,6 +67,15 @@ def test_an_empty_or_inverted_range_writes_nothing(catalog, table, on_days, tmp_
     assert list(tmp_path.iterdir()) == []
 
 
+def test_reparsing_rewrites_only_the_days_that_a_new_rule_changes(spark, catalog, table):
+    rows = stored("2024-01-01", p="Node.js v18"), stored("2024-01-02", d="mgo", p="go1.14")
+    loads.adopt_history(history_of(spark, *rows), catalog, table)
+    assert loads.reparse(table, catalog) == []
+    revised = DriverCatalog.of(spark, DEFAULT_FAMILIES | {"mgo": "go"})
+    assert loads.reparse(table, revised) == ["2024-01-02"]
+    assert tuples(table.read(), "_id", "lver") == [(rows[0]["_id"], "18"), (rows[1]["_id"], "1.14")]
+
+
 def test_a_mark_ahead_of_today_leaves_no_days_to_load(spark):
     plan = loads.describe_next_load(history_of(spark, stored("2024-01-20")), jan(15))
     assert tuples(plan, "window_start", "n_days", "n_slices") == [(jan(21), 0, 0)]

@@ -181,8 +181,10 @@ def test_planted_departures_rank_first_with_their_reason(spark):
             hour, seen = departures[gid] if day == 15 and gid in departures else ("09", entry())
             reports.append(report(f"{jan(day)}T{hour}:00", seen, seen, gid=gid))
     newcomer = report("2024-01-15T03:00", entry("mgo"), gid="newcomer")
+    in_progress = report("2024-01-21T01:00", gid="steady")
 
-    scores = score_days(reports_of(spark, *reports, newcomer), history_of(spark, *history))
+    feed = reports_of(spark, *reports, newcomer, in_progress)
+    scores = score_days(feed, history_of(spark, *history), today=jan(21))
     assert tuples(scores.where("score > 2"), "gid", "dt", "group_rank", "reason") == [
         ("night owl", jan(15), 1, "hours: 0-4 UTC"),
         ("prober", jan(15), 1, "unlisted: scanner"),

@@ -90,6 +90,14 @@ def test_a_day_is_published_once_when_the_landing_clock_closes_it(feed_of, catal
     assert tuples(job.late.read(), "report_id") == set_aside
 
 
+def test_a_report_that_counts_for_nothing_still_moves_the_clock(feed_of, catalog):
+    feed = feed_of(ClosedDays, catalog)
+    assert tuples(feed.run(report("2024-01-01", gid=None)).result(), "dt") == []
+    job = feed.run(report(None, entries=None, landed_at="2024-01-04"))
+    assert tuples(job.result(), "dt", "n_entries", "n_groups") == [(jan(1), 1, 0)]
+    assert job.open_days.read().isEmpty()
+
+
 @pytest.mark.parametrize("table", ["hours", "counted"])
 def test_copies_count_once_across_batches_and_failures(feed_of, catalog, table):
     feed = feed_of(HourlyConnections, catalog)
