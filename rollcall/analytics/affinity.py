@@ -108,7 +108,7 @@ def frequent_sets(
     )
     n_baskets = baskets.count()
     threshold = max(min_groups, math.ceil(Fraction(str(min_support)) * n_baskets))
-    # FP-growth takes a share and rounds it up to a count; half a group less lands on the threshold.
+    # FP-growth turns a share into a count by its ceiling; half a group less lands on the threshold.
     share = (threshold - 0.5) / max(n_baskets, threshold)
     itemsets = FPGrowth(minSupport=share).fit(baskets).freqItemsets
     return itemsets.where(F.col("freq") >= threshold).select(

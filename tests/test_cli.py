@@ -33,6 +33,8 @@ def test_a_table_from_adoption_to_export(spark, run, tmp_path, capsys):
     run(f"{backfill} --journal ~/journal")
     assert tuples(table.read(), "day", "c") == [(1, 1), (2, 1)]
 
+    run("reparse --table ~/daily")
+    assert "rewrote 0 days" in capsys.readouterr().out
     run("status --table ~/daily --today 20240110")
     assert "|2024-01-03  |2024-01-10|7 " in capsys.readouterr().out
     run("export --table ~/daily --output ~/documents")

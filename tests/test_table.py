@@ -1,5 +1,6 @@
 """Output tables change whole or not at all, once per batch, and never lose a file."""
 
+import tempfile
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -124,6 +125,17 @@ def test_work_folders_are_new_and_lie_in_shared_storage(spark):
     assert first.startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_a_local_session_without_shared_storage_gets_one_temporary_folder(tmp_path, monkeypatch):
+    monkeypatch.setattr(tempfile, "tempdir", str(tmp_path))
+    roots = [None]
+    context = SimpleNamespace(
+        master="local[2]", getCheckpointDir=lambda: roots[-1], setCheckpointDir=roots.append
+    )
+    folders = [work_folder(SimpleNamespace(conf={}, sparkContext=context), "job") for _ in range(2)]
+    assert {Path(folder).parent for folder in folders} == set(tmp_path.iterdir())
+    assert len(roots) == 2
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_storage(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
