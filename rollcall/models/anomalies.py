@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rollcall.catalog import DriverCatalog
 from rollcall.day_range import DayRange, utc_today
 from rollcall.functions.dates import HOUR_SECONDS, time_slot, utc_day
 from rollcall.functions.measures import total
@@ -38,11 +39,16 @@ def score_days(
     A facet's surprise is the Kullback-Leibler divergence of the day's mix from the group's usual
     mix. ``score`` is the day's excess over the group's median surprise, in units of the group's
     usual spread plus the noise of a small sample, so that erratic groups and stray handshakes do
-    not crowd the list. ``reason`` is the facet and value that surprised most.
+    not crowd the list. ``reason`` is the facet and value that surprised most. A day with
+    fewer than ``min_known_days`` before it has no score and no rank, and ``reason`` says so.
     """
     # A day in progress has only its early hours, which would pass for a change of habit.
     finished = reports_in(reports, DayRange(None, today or utc_today()))
     of_group = Window.partitionBy("gid")
+    known_surprise = F.when(F.col("known_days") >= min_known_days, F.col("surprise"))
+    rank = F.row_number().over(of_group.orderBy(F.desc("score"), "dt"))
+    top = F.concat_ws(": ", "top.facet", "top.value")
+    unscored = f"unscored: fewer than {min_known_days} earlier days"
     spread = F.median(F.abs("excess")).over(of_group) + 1 / F.sqrt("n_entries")
     facets = {f"{name}_surprise": total("surprise", f"facet = '{name}'") for name in _FACETS}
     return (
@@ -56,11 +62,10 @@ def score_days(
             F.round(F.sum("surprise"), 6).alias("surprise"),
             F.max(F.struct(F.round("surprise", 6), "facet", "value")).alias("top"),
         )
-        .where(F.col("known_days") >= min_known_days)
-        .withColumn("excess", F.col("surprise") - F.median("surprise").over(of_group))
+        .withColumn("excess", known_surprise - F.median(known_surprise).over(of_group))
         .withColumn("score", F.round(F.col("excess") / spread, 4))
-        .withColumn("group_rank", F.row_number().over(of_group.orderBy(F.desc("score"), "dt")))
-        .withColumn("reason", F.concat_ws(": ", "top.facet", "top.value"))
+        .withColumn("group_rank", F.when(F.isnotnull("score"), rank))
+        .withColumn("reason", F.when(F.isnotnull("score"), top).otherwise(unscored))
         .select("gid", "dt", "score", "group_rank", "reason", "n_entries", "known_days", *facets)
     )
 
@@ -68,12 +73,12 @@ def score_days(
 def _daily_mixes(reports: DataFrame, daily: DataFrame) -> DataFrame:
     """The ``count`` of each value in each facet of each group's day."""
     first_hour = F.pmod(time_slot("rt", _BLOCK_HOURS * HOUR_SECONDS) * _BLOCK_HOURS, 24)
-    listed_drivers = daily.agg(F.collect_set("d")).scalar()
+    listed_drivers = DriverCatalog(daily.selectExpr("d", "'listed' AS family").distinct())
     reported = (
-        explode_entries(reports, "d", "p")
-        .select("gid", utc_day("rt").alias("dt"), "d", "p", first_hour.alias("hour"))
+        listed_drivers.with_family(explode_entries(reports, "d", "p"))
+        .select("gid", utc_day("rt").alias("dt"), "d", "p", "family", first_hour.alias("hour"))
         .withColumn("is_new", F.coalesce(F.col("dt") > last_day(daily), F.lit(True)))
-        .withColumn("is_listed", F.array_contains(listed_drivers, F.col("d")))
+        .withColumn("is_listed", F.isnotnull("family"))
         .withColumn("continues_history", F.col("is_new") & F.col("is_listed"))
     )
     stored = daily.withColumn("dt", utc_day("ts")).selectExpr(

@@ -14,9 +14,6 @@ from rollcall.day_range import DayRange
 from rollcall.functions.dates import utc_day
 from rollcall.session import materialize
 
-_LOOKBACK_DAYS = 84
-_TRAINING_WEEKS = 8
-
 # The last one is the number of visits that a group has missed, going by its own usual pace.
 _FEATURES = (
     "log(silence)",
@@ -27,17 +24,16 @@ _FEATURES = (
 )
 
 
-def predict_churn(daily: DataFrame, cut_off: date, horizon_days: int = 28) -> DataFrame:
+def predict_churn(
+    daily: DataFrame, cut_off: date, horizon_days: int = 28, training_weeks: int | None = None
+) -> DataFrame:
     """Each recently active group's chance of having no row in the days from ``cut_off`` on.
 
     A logistic regression learns from the same question asked at weekly earlier cut-offs, whose
-    answers all lie before this one. ``churned`` is what really happened, for judging the model.
+    answers all lie before this one: at all of them, or at the last ``training_weeks``. Features
+    draw on a group's whole past. ``churned`` is what really happened, for judging the model.
     """
-    earlier = [-horizon_days - 7 * week for week in range(_TRAINING_WEEKS)]
-    needed = DayRange(
-        cut_off + timedelta(min(earlier) - max(_LOOKBACK_DAYS, horizon_days)),
-        cut_off + timedelta(horizon_days),
-    )
+    needed = DayRange(None, cut_off + timedelta(horizon_days))
     calendars = materialize(
         daily.where(needed.covers("ts") & F.col("gid").isNotNull())
         .select("gid", F.datediff(utc_day("ts"), F.lit(cut_off)).alias("day"))
@@ -46,6 +42,8 @@ def predict_churn(daily: DataFrame, cut_off: date, horizon_days: int = 28) -> Da
         .agg(F.collect_list("day").alias("days")),
         "calendars",
     )
+    first_day = calendars.agg(F.min(F.array_min("days"))).first()[0] or 0
+    earlier = range(-horizon_days, first_day, -7)[:training_weeks]
     probability = _fit(_as_seen_on(calendars, earlier, horizon_days))
     return _as_seen_on(calendars, [0], horizon_days).select(
         "gid", "active_days", "churned", probability.alias("churn_probability")
@@ -54,11 +52,10 @@ def predict_churn(daily: DataFrame, cut_off: date, horizon_days: int = 28) -> Da
 
 def _as_seen_on(calendars: DataFrame, origins: Sequence[int], horizon: int) -> DataFrame:
     """For each origin day and each group active just before it, its past and its outcome."""
-    lookback = max(_LOOKBACK_DAYS, horizon)
     return (
-        calendars.withColumn("origin", F.explode(F.lit(list(origins))))
+        calendars.withColumn("origin", F.explode(F.lit(list(origins)).cast("array<int>")))
         .selectExpr("gid", "transform(days, day -> origin - day) AS ages")
-        .selectExpr("*", f"filter(ages, age -> age BETWEEN 1 AND {lookback}) AS past")
+        .selectExpr("*", "filter(ages, age -> age > 0) AS past")
         .selectExpr(
             "gid",
             f"size(filter(past, age -> age <= {horizon})) AS active_days",

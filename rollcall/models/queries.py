@@ -47,7 +47,7 @@ def platform_rule_induction(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unusual_group_behaviour(spark: SparkSession, folder: str) -> DataFrame:
-    """The reported days of every known group, the most unusual first."""
+    """The reported days of every group, the most unusual first."""
     data = Dataset(spark, folder)
     # A sort samples its input first, which would score every day twice.
     scores = materialize(score_days(data.reports(), data.history(), TODAY), "scores")

@@ -1,13 +1,13 @@
 """Learn extraction rules for the platform texts that no hand-written rule can read.
 
-A text proposes patterns for the first two versions in it: one tied to the word just before the
-version, and for the first version also one tied to the text's leading word. It then votes for the
-proposal that the most groups share, so a stable product name wins over a changing vendor name.
+A text proposes a pattern for every version in it, tied to the word just before that version, and
+for the first version also one tied to the text's leading word. It then votes for the proposal that
+the most groups share, so a stable product name wins over a changing vendor name.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollcall.catalog import DriverCatalog
@@ -23,19 +23,23 @@ _SEPARATOR = r"[\s/|:-]{0,2}v?"
 _VERSION = r"([0-9]++(?:\.[0-9]++)*+)(?![A-Za-z])"
 
 # What a learned pattern looks like around its label, from the most trusted form to the least.
-_AFTER_LEADING_WORD = (r"^\W*+", rf"(?![A-Za-z])[^0-9]*+{_VERSION}")
+_AFTER_LEADING_WORD = (r"^\W*+", rf"(?![A-Za-z=])[^0-9]*+{_VERSION}")
 _AFTER_LABEL = (_WORD_START, f"{_SEPARATOR}{_VERSION}")
 
 _MENTION = f"{_WORD_START}({_WORD}){_SEPARATOR}(?=[0-9]++\\.[0-9]){_VERSION}"
 
+_RULE = ["d", "field", "pattern"]
+
 
 def induce_rules(
     daily: DataFrame, catalog: DriverCatalog, holdout_days: int = 28, min_groups: int = 2
 ) -> DataFrame:
-    """One row per learned rule: a regular expression whose group is a driver's ``lver`` or ``fr``.
+    """One row per learned rule: a regular expression whose group is the version of a ``field``.
 
-    Rules are learned without the table's last ``holdout_days``, and need ``min_groups`` behind
-    them. Coverage is the share of the driver's unparsed rows in which a rule finds a version.
+    The field is ``lver``, ``fr``, or ``build`` for a tool that the driver was compiled with. Rules
+    are learned from all days, and need ``min_groups`` behind them. ``coverage`` is the share of the
+    driver's unparsed rows in which a rule finds a version. ``holdout_coverage`` is that share in
+    the last ``holdout_days``, and null unless the days before these give the same rule.
     """
     held_out = F.datediff(last_day(daily), utc_day("ts")) < holdout_days
     usage = (
@@ -46,18 +50,22 @@ def induce_rules(
     )
     parsed = materialize(enrich(usage, catalog), "platforms")
     unparsed = parsed.where("parse_status != 'parsed'")
-    rules = materialize(_learn(parsed.where("NOT held_out"), min_groups), "rules")
+    fits = F.expr("explode(if(held_out, array('all'), array('all', 'earlier')))")
+    learned = materialize(_learn(parsed.withColumn("fit", fits), min_groups), "rules")
+    rules = learned.where("fit = 'all'").drop("fit")
+    foreseen = learned.where("fit = 'earlier'").select(*_RULE, F.lit(True).alias("foreseen"))
 
-    by_period = total("n_rows", "NOT held_out"), total("n_rows", "held_out")
+    counts = total("n_rows"), total("n_rows", "held_out")
     texts = unparsed.groupBy("d", "p", "held_out").agg(F.sum("n_rows").alias("n_rows"))
-    matched = apply_rules(texts, rules).groupBy("d", "field", "pattern").agg(*by_period)
+    matched = apply_rules(texts, rules).groupBy(*_RULE).agg(*counts)
     return (
-        rules.join(matched.toDF("d", "field", "pattern", "old", "new"), ["d", "field", "pattern"])
-        .join(unparsed.groupBy("d").agg(*by_period).toDF("d", "all_old", "all_new"), "d")
+        rules.join(matched.toDF(*_RULE, "found", "found_lately"), _RULE)
+        .join(foreseen, _RULE, "left")
+        .join(unparsed.groupBy("d").agg(*counts).toDF("d", "sent", "sent_lately"), "d")
         .selectExpr(
             *rules.columns,
-            "old / all_old AS coverage",
-            "try_divide(new, all_new) AS holdout_coverage",
+            "found / sent AS coverage",
+            "if(foreseen, try_divide(found_lately, sent_lately), NULL) AS holdout_coverage",
         )
     )
 
@@ -77,45 +85,67 @@ def apply_rules(texts: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def _learn(parsed: DataFrame, min_groups: int) -> DataFrame:
-    unparsed = parsed.where("parse_status != 'parsed'").select("d", "p", "gid")
-    proposals = _proposals(unparsed)
-    support = proposals.groupBy("d", "place", "pattern").agg(F.count_distinct("gid").alias("n"))
+    """The rules that the texts of each ``fit`` give."""
+    proposals = _proposals(parsed.where("parse_status != 'parsed'").select("fit", "d", "p", "gid"))
+    choice = ["fit", "d", "place", "pattern"]
+    support = proposals.groupBy(*choice).agg(F.count_distinct("gid").alias("n"))
     votes = (
-        proposals.join(support, ["d", "place", "pattern"])
-        .groupBy("d", "p", "gid", "place")
-        .agg(F.max(F.struct("n", "is_leading", "label", "pattern")).alias("best"))
-        .select("d", "p", "gid", "place", "best.label", "best.pattern")
+        proposals.join(support, choice)
+        .groupBy("fit", "d", "p", "gid", "place")
+        .agg(F.max(F.struct("n", "is_leading", "label", "pattern", "among_settings")).alias("best"))
+        .select("fit", "d", "p", "gid", "place", "best.*")
     )
-    # The first version is the language's, unless the driver's own rule calls its label a framework.
-    frameworks = parsed.select(
-        "d", F.regexp_substr(F.coalesce("fr", "fr_name"), F.lit(_WORD)).alias("label")
-    ).distinct()
-    return (
-        votes.join(frameworks.withColumn("is_framework", F.lit(True)), ["d", "label"], "left")
-        .withColumn("field", F.expr("if(place > 0 OR is_framework, 'fr', 'lver')"))
-        .groupBy("d", "field", "label", "pattern")
+    rules = (
+        votes.groupBy("fit", "d", "label", "pattern")
         .agg(
+            (F.avg((F.col("place") > 0).cast("int")) > 0.5).alias("is_later"),
+            (F.avg(F.col("among_settings").cast("int")) > 0.5).alias("among_settings"),
             F.count_distinct("gid").alias("n_groups"),
             F.count_distinct("p").alias("n_platforms"),
             F.min("p").alias("example"),
         )
         .where(F.col("n_groups") >= min_groups)
-        .withColumn("example_value", F.expr("regexp_extract(example, pattern, 1)"))
     )
+    return _with_field(rules, parsed).selectExpr(
+        *("fit", "d", "field", "label", "pattern", "n_groups", "n_platforms", "example"),
+        "regexp_extract(example, pattern, 1) AS example_value",
+    )
+
+
+def _with_field(rules: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Say what each rule's version is the version of.
+
+    A label names a build tool if it comes after ``key=value`` settings, in the texts of any of the
+    drivers that share it. Otherwise the first version is the language's, unless the driver's own
+    rule calls its label a framework, and later versions are those of frameworks.
+    """
+    framework = F.regexp_substr(F.coalesce("fr", "fr_name"), F.lit(_WORD))
+    frameworks = parsed.select("fit", "d", framework.alias("label"), F.lit(True).alias("known"))
+    is_build_tool = F.some("among_settings").over(Window.partitionBy("fit", "label"))
+    field = F.when(is_build_tool, "build").when(F.col("is_later") | F.col("known"), "fr")
+    with_known = rules.join(frameworks.distinct(), ["fit", "d", "label"], "left")
+    return with_known.withColumn("field", field.otherwise("lver"))
 
 
 def _proposals(texts: DataFrame) -> DataFrame:
-    """The patterns that would find each text's first (``place`` 0) and second version."""
+    """The patterns that would find each version of a text; the first has the ``place`` 0.
+
+    A pattern finds the first mention of its label, so later mentions of it propose nothing.
+    """
     leading = F.regexp_extract_all("p", F.lit("([A-Za-z]*+)".join(_AFTER_LEADING_WORD)), 1)
-    labels = F.regexp_extract_all("p", F.lit(_MENTION), 1)
+    labels, labels_before_settings = (
+        F.array_distinct(F.regexp_extract_all(text, F.lit(_MENTION), 1))
+        for text in (F.col("p"), F.substring_index("p", "=", 1))
+    )
     leading_form, label_form = (
         F.concat(F.lit(before), "label", F.lit(after))
         for before, after in (_AFTER_LEADING_WORD, _AFTER_LABEL)
     )
-    choices = "0, true, get(leading, 0), 0, false, get(labels, 0), 1, false, get(labels, 1)"
+    found = {"leading": leading, "labels": labels, "n_plain": F.size(labels_before_settings)}
     return (
-        texts.withColumns({"leading": leading, "labels": labels})
-        .selectExpr(*texts.columns, f"stack(3, {choices}) AS (place, is_leading, label)")
-        .where("label IS NOT NULL")
+        texts.withColumns(found)
+        .selectExpr("*", "stack(2, true, leading, false, labels) AS (is_leading, choices)")
+        .selectExpr(*texts.columns, "n_plain", "is_leading", "posexplode(choices) (place, label)")
+        .withColumn("among_settings", F.expr("NOT is_leading AND place >= n_plain"))
         .withColumn("pattern", F.when(F.col("is_leading"), leading_form).otherwise(label_form))
     )

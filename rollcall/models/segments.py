@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
@@ -15,7 +14,6 @@ from rollcall.functions.dates import utc_day
 from rollcall.session import cached, materialize
 
 _AXES = ("log1p(greatest(connections, 0))", "active_days", "weekend_share", "log(n_drivers)")
-_POINTS_PER_TASK = 1_000_000
 
 
 def usage_profiles(daily: DataFrame) -> DataFrame:
@@ -38,10 +36,13 @@ def usage_profiles(daily: DataFrame) -> DataFrame:
     )
 
 
-def segment_groups(daily: DataFrame, n_segments: int = 5, starts: int = 4) -> DataFrame:
+def segment_groups(
+    daily: DataFrame, n_segments: int = 5, starts: int = 4, partitions: int = 8
+) -> DataFrame:
     """Usage profiles with a ``segment``, from k-means on their standard scores.
 
-    Segments are numbered from the fewest connections to the most.
+    Segments are numbered from the fewest connections to the most. Each pass runs in
+    ``partitions`` tasks whatever the number of groups; raise it for many millions of them.
     """
     profiles = materialize(usage_profiles(daily), "profiles")
     moments = (f"array(round(avg({axis}), 9), round(stddev_pop({axis}), 9))" for axis in _AXES)
@@ -55,7 +56,7 @@ def segment_groups(daily: DataFrame, n_segments: int = 5, starts: int = 4) -> Da
     )
     located = profiles.withColumn("features", array_to_vector(F.array(*scores)))
     # Seeding samples by position, so a fixed layout makes the result independent of the input's.
-    points = located.repartition(math.ceil(n_groups / _POINTS_PER_TASK), "gid")
+    points = located.repartition(partitions, "gid")
     model = _best_fit(points.sortWithinPartitions("gid").select("features"), n_segments, starts)
 
     centres = [tuple(centre) for centre in model.clusterCenters()]

@@ -1,9 +1,11 @@
 """The models against held-out data, and their independence of the future and of row order."""
 
 from datetime import date, timedelta
+from unittest.mock import patch
 
 import numpy as np
 import pytest
+from pyspark.ml.clustering import KMeans
 from pyspark.sql import functions as F
 
 from rollcall.day_range import DayRange
@@ -58,6 +60,14 @@ def test_churn_model_sees_nothing_from_the_cut_off_on(spark, small_data):
     assert with_future == blind
 
 
+def test_churn_is_learned_from_groups_that_left_a_year_ago(spark):
+    history = history_of(spark, stored("2023-01-01", gid="gone"), stored("2024-01-05"))
+    whole_past, last_weeks = (
+        predict_churn(history, jan(10), training_weeks=weeks).first() for weeks in (None, 8)
+    )
+    assert whole_past.churn_probability > last_weeks.churn_probability == 0.5
+
+
 def test_churn_is_a_toss_up_with_nothing_to_learn_from(spark):
     predicted = predict_churn(history_of(spark, stored("2024-01-05")), jan(10))
     assert tuples(predicted, "churned", "churn_probability") == [(True, 0.5)]
@@ -109,6 +119,13 @@ def test_segments_are_tight_and_settled(spark, sample_data, scale):
     assert distances[range(len(rows)), segments.astype(int)].sum() <= 0.4 * (points**2).sum()
 
 
+def test_even_a_few_groups_are_segmented_in_several_tasks(spark):
+    history = history_of(spark, *(stored("2024-01-01", gid=str(n), c=n) for n in range(9)))
+    with patch.object(KMeans, "fit", autospec=True, side_effect=KMeans.fit) as fit:
+        segment_groups(history, starts=1, partitions=3)
+    assert fit.call_args.args[1].rdd.getNumPartitions() == 3
+
+
 def test_segments_do_not_depend_on_row_order(spark, awkward_data):
     history = Dataset(spark, awkward_data).history()
     reshuffled = reshuffled_before(history, jan(31))
@@ -158,7 +175,7 @@ def test_learned_rules_read_texts_they_have_not_seen(spark, catalog):
     rules = induce_rules(history_of(spark, *rows, stray), catalog)
     assert tuples(rules, "d", "field", "label", "holdout_coverage") == [
         ("mongo-java-driver", "lver", "Java", 1.0),
-        ("mongoc", "fr", "GCC", 1.0),
+        ("mongoc", "build", "GCC", 1.0),
         ("mongoc", "lver", "PHP", 1.0),
     ]
     unseen = (stored("2024-02-01", d=d, p=form.format(7, "Yew")) for d, form in forms.items())
@@ -166,6 +183,25 @@ def test_learned_rules_read_texts_they_have_not_seen(spark, catalog):
     assert tuples(found, "value") == [("17.0.7",), ("17.2",), ("8.7.1",)]
 
 
+def test_rules_are_learned_from_every_version_and_from_the_newest_days(spark, catalog):
+    texts = {"2023-10-01": "Lua 5.4 / Lapis 1.16 / Sailor 0.5", "2024-01-01": "Zig 0.11"}
+    rows = [stored(day, d="mgo", p=text, gid=gid) for day, text in texts.items() for gid in "ab"]
+    rules = induce_rules(history_of(spark, *rows), catalog)
+    assert tuples(rules, "label", "field", "coverage", "holdout_coverage") == [
+        ("Lapis", "fr", 0.5, 0.0),
+        ("Lua", "lver", 0.5, 0.0),
+        ("Sailor", "fr", 0.5, 0.0),
+        ("Zig", "lver", 0.5, None),
+    ]
+
+
+def test_no_compiler_passes_for_a_language_or_a_framework(spark, large_data):
+    found = set(tuples(queries.platform_rule_induction(spark, large_data), "label", "field"))
+    assert {label for label, field in found if field == "build"} == {"GCC", "clang"}
+    assert {field for label, field in found if label in ("GCC", "clang")} == {"build"}
+    assert {("PHP", "lver"), ("Swift", "lver"), ("go", "lver")} <= found
+
+
 def test_planted_departures_rank_first_with_their_reason(spark):
     groups = ["steady", "switcher", "night owl", "prober"]
     usual = entry()["raw"]["platform"]
@@ -190,3 +226,7 @@ def test_planted_departures_rank_first_with_their_reason(spark):
         ("prober", jan(15), 1, "unlisted: scanner"),
         ("switcher", jan(15), 1, "platform: Bun #.#"),
     ]
+    assert scores.count() == 4 * 20 + 1
+    assert tuples(scores.where("score IS NULL"), "gid", "group_rank", "reason") == [
+        ("newcomer", None, "unscored: fewer than 7 earlier days")
+    ]
