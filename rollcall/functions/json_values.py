@@ -26,7 +26,7 @@ def with_object(text: str, name: str, body: str) -> str:
 
     The parser stops after the first value and ignores what follows. So the text is parsed as the
     head of an array that ends with the text's own hash, which comes second only if nothing trails.
-    An object that repeats a key has no certain content, and the parser refuses it.
+    The parser also refuses a few valid objects; ``json_fallback`` reads those.
     """
     wrapped = f"""try_parse_json(concat('[', {text}, ',{{"end":', xxhash64({text}), '}}]'))"""
     is_whole = f"{_get(name, '$[1].end', 'BIGINT')} = xxhash64({text}) AND {is_object(name, ROOT)}"

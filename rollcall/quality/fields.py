@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollcall.functions.json_fallback import looks_like_object, typed_paths
 from rollcall.functions.json_values import json_type, with_object
 from rollcall.functions.measures import sums
 from rollcall.session import on_all_cores
@@ -17,24 +18,29 @@ _UP_TO_A_NUMBER = rf'\G(?<before>(?:"{_STRING_BODY}"|[^"0-9-]++)*+)[0-9.eE+-]++'
 def field_census(lines: DataFrame) -> DataFrame:
     """Per field path and JSON type, its values, the lines that hold it and its first and last file.
 
-    Lines are counted by their outline, and each distinct outline is walked once.
+    Lines are counted by their outline, and each distinct outline is walked once. Of a repeated key
+    the last value counts.
     """
     files = F.min("first_file").alias("first_file"), F.max("last_file").alias("last_file")
-    is_object = F.expr(with_object("json_text", "line", "true"))
+    accepted = F.explode(F.array(F.expr(with_object("json_text", "line", "true"))))
+    outline = F.when(F.col("accepted"), _outline("json_text"))
+    refused = F.when(F.isnull("accepted") & looks_like_object("json_text"), F.col("json_text"))
     outlines = (
         on_all_cores(lines)
-        .groupBy(F.when(is_object, _outline("json_text")).alias("outline"), "file_name")
+        .withColumn("accepted", accepted)
+        .groupBy(outline.alias("outline"), refused.alias("refused"), "file_name")
         .count()
-        .selectExpr("outline", "count", "file_name AS first_file", "file_name AS last_file")
+        .selectExpr("*", "file_name AS first_file", "file_name AS last_file")
         # Outlines are small but slow to walk, so their size must not decide the number of tasks.
-        .repartition(lines.sparkSession.sparkContext.defaultParallelism, "outline")
-        .groupBy("outline")
+        .repartition(lines.sparkSession.sparkContext.defaultParallelism, "outline", "refused")
+        .groupBy("outline", "refused")
         .agg(*sums("count"), *files)
     )
     tallies = "stack(2, seen, count, 0L, array_distinct(seen), 0L, count)"
     type_and_path = F.split("field", " ", 2)
+    seen = F.coalesce(_typed_paths("outline"), typed_paths(F.col("refused")))
     return (
-        outlines.withColumn("seen", _typed_paths("outline"))
+        outlines.withColumn("seen", seen)
         .selectExpr("first_file", "last_file", f"{tallies} AS (fields, n_values, n_lines)")
         .withColumn("field", F.explode("fields"))
         .groupBy(type_and_path[1].alias("path"), type_and_path[0].alias("json_type"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql.types import DataType, StructType
 
 from rollcall import schemas
 from rollcall.functions.dates import utc_day
+from rollcall.functions.json_fallback import declared_part, looks_like_object
 from rollcall.functions.json_values import (
     ROOT,
     cast,
@@ -18,9 +20,11 @@ from rollcall.functions.json_values import (
     plainly_conforms,
     with_object,
 )
-from rollcall.session import cached, on_all_cores
+from rollcall.session import cached, materialize, on_all_cores
 from rollcall.sources.table import Batch, Table
 
+log = logging.getLogger(__name__)
+
 INGESTED = f"line_id BIGINT, file_name STRING, {schemas.EXPORTED_REPORTS}, dt DATE"
 QUARANTINED = f"{schemas.REPORT_LINES}, status STRING"
 
@@ -43,7 +47,7 @@ def decode_lines(lines: DataFrame) -> DataFrame:
 
     The status is the first that applies of ``not_json`` (not exactly one JSON object),
     ``bad_time`` (``rt`` holds no real time), ``bad_type`` (some declared field has another JSON
-    type) and ``ok``.
+    type) and ``ok``. Extra fields never matter, and of a repeated key the last value counts.
     """
     status = """CASE
         WHEN content IS NULL THEN 'not_json'
@@ -51,8 +55,33 @@ def decode_lines(lines: DataFrame) -> DataFrame:
         WHEN NOT content.fits THEN 'bad_type'
         ELSE 'ok' END AS status"""
     # Filters are not pushed through a generator, so a line is parsed once whatever follows.
-    parsed = on_all_cores(lines).selectExpr("*", f"inline(array({_parse_report('json_text')}))")
-    return parsed.selectExpr(*lines.columns, status, "time.value AS rt", "content.value.*")
+    first_try = F.expr(f"explode(array({_parse_report('json_text')}))")
+    refused = F.when(F.isnull("parsed") & looks_like_object("json_text"), F.col("json_text"))
+    second_try = f"if(pruned IS NULL, parsed, {_parse_report('pruned')})"
+    return (
+        on_all_cores(lines)
+        .withColumn("parsed", first_try)
+        .withColumn("pruned", declared_part(refused, StructType.fromDDL(schemas.EXPORTED_REPORTS)))
+        .selectExpr(*lines.columns, f"inline(array({second_try}))")
+        .selectExpr(*lines.columns, status, "time.value AS rt", "content.value.*")
+    )
+
+
+def valid_reports(lines: DataFrame, quarantine: Table | None = None) -> DataFrame:
+    """The reports of the lines that are ``ok``, parsed once and ready to be loaded.
+
+    The other lines are appended to ``quarantine``. Without one they raise ``ValueError``, so that
+    a load never replaces a day with what is left of a broken export.
+    """
+    only_if_rejected = F.when(F.col("status") != "ok", F.col("json_text"))
+    decoded = materialize(decode_lines(lines).withColumn("json_text", only_if_rejected), "decoded")
+    rejected = decoded.where("status != 'ok'")
+    if counts := dict(sorted(rejected.groupBy("status").count().collect())):
+        if quarantine is None:
+            raise ValueError(f"some lines cannot be loaded, and there is no quarantine: {counts}")
+        quarantine.append(rejected)
+        log.warning("set lines aside in %s: %s", quarantine.path, counts)
+    return decoded.where("status = 'ok'")
 
 
 def _parse_report(text: str) -> str:
@@ -105,8 +134,8 @@ class IngestTables:
     def store(self, decoded: DataFrame, batch: Batch | None = None) -> None:
         """Append each of the decoded lines to exactly one of the tables."""
         is_ok = F.col("status") == "ok"
-        self.reports.append(decoded.where(is_ok).withColumn("dt", utc_day("rt")), batch)
-        self.quarantine.append(decoded.where(~is_ok), batch)
+        self.reports.accumulate(decoded.where(is_ok).withColumn("dt", utc_day("rt")), batch)
+        self.quarantine.accumulate(decoded.where(~is_ok), batch)
 
 
 def ingest_lines(lines: DataFrame, tables: IngestTables, batch: Batch | None = None) -> None:
