@@ -12,6 +12,8 @@ from rollcall.functions.platform_rules import PARSED_COLUMNS, PLATFORM_RULES, Pl
 
 Rules = Mapping[str, PlatformRule]
 
+PARSE_STATUSES = ("parsed", "error", "no_rule", "no_platform")
+
 
 def _by_family(rules: Rules, part: str) -> str:
     """SQL for one part of the rule of the row's family; null where there is no such part."""

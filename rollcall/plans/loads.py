@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 from datetime import date, timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall import schemas
 from rollcall.catalog import DriverCatalog
 from rollcall.day_range import SLICE_DAYS, DayRange, utc_today
 from rollcall.functions.dates import utc_day
+from rollcall.functions.measures import total
 from rollcall.functions.platform_rules import PARSED_COLUMNS
-from rollcall.operators.enrichment import enrich
+from rollcall.operators.enrichment import PARSE_STATUSES, enrich
 from rollcall.operators.handshakes import flatten_handshakes
 from rollcall.operators.rollup import daily_totals, roll_up
 from rollcall.session import cached
@@ -23,57 +27,87 @@ from rollcall.sources.table import Batch, Table
 log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class LoadSummary:
+    """What a load wrote: its days as ISO dates, and its rows in all and by ``parse_status``."""
+
+    window: DayRange
+    days: list[str] = field(default_factory=list)
+    rows: int = 0
+    connections: int = 0
+    by_status: Mapping[str, int] = field(default_factory=lambda: dict.fromkeys(PARSE_STATUSES, 0))
+
+
 def daily_table(spark: SparkSession, path: str) -> Table:
     """The enriched daily table at ``path``, partitioned by day."""
     return Table(spark, path, schemas.DAILY, partition_by="dt")
 
 
 def keyed_daily_table(spark: SparkSession, path: str) -> Table:
-    """An enriched daily table that keeps the OS version, and so has one row per key."""
+    """An enriched daily table that keeps the OS version, so that rows can be added up by key."""
     return Table(spark, path, schemas.KEYED_DAILY, partition_by="dt")
 
 
 def adopt_history(history: DataFrame, catalog: DriverCatalog, table: Table) -> list[str]:
-    """Bring the rows of an earlier loader into the daily table, once. They keep their ids."""
-    by_day = history.withColumn("dt", utc_day("ts")).hint("rebalance", "dt")
-    return table.append(enrich(by_day, catalog), Batch("history"), clustered=True)
+    """Bring in an earlier loader's rows, with their ids, for the days that the table lacks."""
+    missing = history.withColumn("dt", utc_day("ts")).where(~F.col("dt").isin(table.days()))
+    return table.append(enrich(missing.hint("rebalance", "dt"), catalog), clustered=True)
 
 
 def append_window(
     reports: DataFrame, catalog: DriverCatalog, table: Table, window: DayRange
-) -> list[str]:
-    """Append the window's rollup, even for days that are loaded. Returns the days written.
+) -> LoadSummary:
+    """Append the window's rollup, even for days that are loaded.
 
     The whole window is one job and one commit, so a failure cannot leave a gap behind the mark.
     """
-    if window.is_empty:
-        return _logged(window, [])
-    rows = roll_up(reports, catalog, window, table.version())
-    return _logged(window, table.append(rows, clustered=True))
+    rows = roll_up(reports, catalog, window, id_salt(table, window))
+    return write_load(rows, partial(table.append, clustered=True), window)
 
 
 def replace_window(
     reports: DataFrame, catalog: DriverCatalog, table: Table, window: DayRange
-) -> list[str]:
-    """Put the window's rollup in place of its stored days. Returns the days written.
+) -> LoadSummary:
+    """Put the window's rollup in place of its stored days.
 
     Late reports are picked up, a day without reports ends up empty, and a rerun changes nothing.
     """
-    if window.is_empty:
-        return _logged(window, [])
-    rows = roll_up(reports, catalog, window)
-    stored_days = [day for day in table.days() if day in window]
-    return _logged(window, table.replace(rows, stored_days, clustered=True))
+    write = partial(table.replace, partitions=table.days(window), clustered=True)
+    return write_load(roll_up(reports, catalog, window), write, window)
 
 
-def _logged(window: DayRange, days: list[str]) -> list[str]:
+def id_salt(table: Table, window: DayRange) -> str:
+    """SQL for the number of rows that the day ``dt`` holds so far, for the days of a window.
+
+    It grows with every append, so ids that are salted with it never repeat.
+    """
+    days = table.days(window)
+    if not days:
+        return "0"
+    stored = table.read(days).groupBy("dt").count().collect()
+    counts = " ".join(f"WHEN DATE '{day}' THEN {count}" for day, count in stored)
+    return f"CASE dt {counts} ELSE 0 END"
+
+
+def write_load(
+    rows: DataFrame, write: Callable[[DataFrame], list[str]], window: DayRange
+) -> LoadSummary:
+    """Write a window's rows, and count and log them on their way, without a second pass."""
     if window.is_empty:
         log.info("nothing to load: %s holds no day", window)
-    elif not days:
+        return LoadSummary(window)
+    counter = Observation()
+    by_status = (F.count_if(F.col("parse_status") == name).alias(name) for name in PARSE_STATUSES)
+    days = write(rows.observe(counter, total("c").alias("connections"), *by_status))
+    if not days:
         log.warning("the reports give no rows for %s; check the feed", window)
-    else:
-        log.info("loaded %d days of %s", len(days), window)
-    return days
+        return LoadSummary(window)
+    counts = counter.get
+    connections = counts.pop("connections")
+    summary = LoadSummary(window, days, sum(counts.values()), connections, counts)
+    log.info("loaded %d rows with %d connections for %s", summary.rows, connections, window)
+    log.log(logging.WARNING if counts["error"] else logging.INFO, "platform texts: %s", counts)
+    return summary
 
 
 def first_unloaded_day(table: Table) -> date | None:
@@ -84,7 +118,7 @@ def first_unloaded_day(table: Table) -> date | None:
 
 def load_new_days(
     reports: DataFrame, catalog: DriverCatalog, table: Table, today: date | None = None
-) -> list[str]:
+) -> LoadSummary:
     """Append every finished day after the last loaded one; all of them if the table is empty.
 
     Reports that land after their day was loaded are left to :func:`replace_window`.
@@ -93,33 +127,43 @@ def load_new_days(
     return append_window(reports, catalog, table, window)
 
 
-def reparse(table: Table, catalog: DriverCatalog) -> list[str]:
+def reparse(table: Table, catalog: DriverCatalog, stale_rows: Table | None = None) -> list[str]:
     """Apply changed rules or families to the stored rows, rewriting only the days that differ.
 
-    This needs no raw reports, which may be gone. Returns the days written.
+    This needs no raw reports, which may be gone. The rows that change are also appended to
+    ``stale_rows``, if it is given, in the columns that it has. Returns the days written.
     """
     parsed = F.struct(*PARSED_COLUMNS, "parse_status")
-    compared = enrich(table.read().select("dt", "d", "p", parsed.alias("stored")), catalog)
-    days = table.partitions_of(compared.where(F.col("stored") != parsed))
-    return table.replace(enrich(table.read(days), catalog), days, clustered=True) if days else []
 
+    def compared(days: list[str] | None) -> DataFrame:
+        rows = enrich(table.read(days).withColumn("stored", parsed), catalog)
+        return rows.withColumn("is_stale", F.col("stored") != parsed)
+
+    days = table.partitions_of(compared(None).where("is_stale"))
+    if not days:
+        return []
+    if stale_rows is not None:
+        stale_rows.append(compared(days).where("is_stale"))
+    return table.replace(compared(days), days, clustered=True)
 
-def load_exports(lines: DataFrame, catalog: DriverCatalog, table: Table, set_aside: Table) -> None:
-    """Roll JSON export lines up into a keyed daily table, forgiving loose types.
+
+def load_exports(
+    lines: DataFrame, catalog: DriverCatalog, table: Table, set_aside: Table, delivery: Batch
+) -> list[str]:
+    """Add a delivery of JSON export lines to a keyed daily table once, forgiving loose types.
 
     A line counts if it is an object with a real time; the others are appended to ``set_aside``.
+    Only the days that the lines fall on are rewritten, and these are returned.
     """
     with cached(decode_lines(lines)) as decoded:
-        set_aside.append(decoded.where("rt IS NULL"))
-        merge_reports(decoded, catalog, table)
+        set_aside.append(decoded.where("rt IS NULL"), delivery)
+        changes = daily_totals(flatten_handshakes(decoded, catalog))
+        return table.upsert(changes, partial(add_up_totals, catalog=catalog), delivery)
 
 
-def merge_reports(
-    reports: DataFrame, catalog: DriverCatalog, table: Table, batch: Batch | None = None
-) -> list[str]:
-    """Add reports to the totals of a keyed daily table, rewriting only the days they fall on."""
-    changes = daily_totals(flatten_handshakes(reports, catalog))
-    return table.upsert(changes, lambda rows: enrich(daily_totals(rows, "c"), catalog), batch)
+def add_up_totals(totals: DataFrame, catalog: DriverCatalog) -> DataFrame:
+    """Partial daily totals as enriched rows of a keyed daily table, one for each key."""
+    return enrich(daily_totals(totals, "c"), catalog).drop("family")
 
 
 def latest_time(daily: DataFrame) -> DataFrame:

@@ -54,5 +54,6 @@ def keep_latest_runs(table: Table, removed: Table) -> list[str]:
     days = [day for day, _ in contested]
     latest_runs = literal_frame(table.spark, contested, "dt DATE, latest_run STRING")
     rows = table.read(days).join(latest_runs, "dt")
-    removed.append(rows.where("run_id != latest_run"), Batch("repair", table.version()))
+    this_repair = Batch(" ".join(sorted(rows.inputFiles())))
+    removed.append(rows.where("run_id != latest_run"), this_repair)
     return table.replace(rows.where("run_id = latest_run"), days)

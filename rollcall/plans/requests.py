@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 from functools import reduce
@@ -18,9 +18,9 @@ from rollcall.day_range import DayRange
 from rollcall.functions.dates import utc_day
 from rollcall.operators.enrichment import enrich
 from rollcall.operators.rollup import published_rows, window_totals
-from rollcall.plans.loads import first_unloaded_day
+from rollcall.plans.loads import first_unloaded_day, id_salt
 from rollcall.session import cached, literal_frame
-from rollcall.sources.table import Table
+from rollcall.sources.table import Batch, Table
 
 OUTCOMES = """
     request_id BIGINT, status STRING, window_start DATE, window_end DATE,
@@ -40,6 +40,11 @@ class Outcome(NamedTuple):
     rows_loaded: int = 0
     connections: int = 0
 
+    @property
+    def window(self) -> DayRange | None:
+        """The days that were loaded, or None for a rejected request."""
+        return self.window_end and DayRange(self.window_start, self.window_end)
+
 
 @dataclass(frozen=True)
 class LoadRequest:
@@ -62,27 +67,47 @@ class LoadRequest:
 
 
 def outcome_log(spark: SparkSession, path: str) -> Table:
-    """The table that holds one :class:`Outcome` per request."""
-    return Table(spark, path, OUTCOMES)
+    """One :class:`Outcome` per request, with the number of the pass that ran it."""
+    return Table(spark, path, f"{OUTCOMES}, pass_no BIGINT")
 
 
 def run_queue(
-    queue: DataFrame, reports: DataFrame, catalog: DriverCatalog, table: Table, outcomes: Table
+    queue: DataFrame,
+    reports: DataFrame,
+    catalog: DriverCatalog,
+    table: Table,
+    log: Table,
+    per_pass: int = REQUESTS_PER_PASS,
 ) -> None:
-    """Run the requests that have no outcome yet, in ``request_id`` order, some in each pass."""
+    """Run the requests that have no outcome yet, in ``request_id`` order, some in each pass.
+
+    A pass logs its outcomes and then appends their rows under its number. So a queue that was
+    stopped between the two has only that append to make up for.
+    """
+    last_pass = log.read().agg(F.max("pass_no")).first()[0] or 0
+    if last_pass and not table.holds(Batch(log.path, last_pass)):
+        logged = log.read().where(F.col("pass_no") == last_pass).select(*Outcome._fields)
+        outcomes = [Outcome(*row) for row in logged.collect()]
+        totals = _totals_within({outcome.window for outcome in outcomes}, reports, catalog)
+        _append(outcomes, totals, catalog, table, Batch(log.path, last_pass))
+
     ordered = (
-        queue.join(outcomes.read(), "request_id", "left_anti")
+        queue.join(log.read(), "request_id", "left_anti")
         .select("request_id", utc_day("requested_at"), "default_dates", "start_date", "end_date")
         .orderBy("request_id")
     )
-    for rows in batched(ordered.toLocalIterator(), REQUESTS_PER_PASS):
-        results = run_requests([LoadRequest(*row) for row in rows], reports, catalog, table)
-        outcomes.append(literal_frame(table.spark, results, OUTCOMES))
+    for pass_no, rows in enumerate(batched(ordered.toLocalIterator(), per_pass), last_pass + 1):
+        _run_pass([LoadRequest(*row) for row in rows], reports, catalog, table, log, pass_no)
 
 
-def run_requests(
-    requests: Sequence[LoadRequest], reports: DataFrame, catalog: DriverCatalog, table: Table
-) -> list[Outcome]:
+def _run_pass(
+    requests: Sequence[LoadRequest],
+    reports: DataFrame,
+    catalog: DriverCatalog,
+    table: Table,
+    log: Table,
+    pass_no: int,
+) -> None:
     """Append what each request asks for, as if they ran one after the other.
 
     A day rolls up the same whichever request loads it. So the reports are read once for all the
@@ -90,37 +115,57 @@ def run_requests(
     """
     resume_from = first_unloaded_day(table) or reports.agg(utc_day("min(rt)")).first()[0]
     # The resume point only moves forward, so these windows hold every day that can be loaded.
-    windows = {request.window(resume_from) for request in requests} - {None}
-    if all(window.is_empty for window in windows):
-        return [outcome for outcome, _ in _settle(requests, resume_from, [])]
-
-    span = DayRange(min(w.start for w in windows), max(w.end for w in windows))
-    asked_for = reports.where(reduce(operator.or_, (w.covers("rt") for w in windows)))
-    with cached(window_totals(asked_for, catalog, span)) as totals:
+    windows = {request.window(resume_from) for request in requests}
+    with cached(_totals_within(windows, reports, catalog)) as totals:
         days = totals.groupBy("dt").agg(F.count("*").alias("n"), F.sum("c").alias("c")).collect()
-        settled = list(_settle(requests, resume_from, days))
-        loads = literal_frame(
-            table.spark,
-            [(day.dt, outcome.request_id) for outcome, loaded in settled for day in loaded],
-            "dt DATE, request_id BIGINT",
-        )
-        copies = enrich(totals, catalog).join(loads, "dt")
-        table.append(published_rows(copies, table.version(), "request_id"))
-    return [outcome for outcome, _ in settled]
+        outcomes, batch = list(_settle(requests, resume_from, days)), Batch(log.path, pass_no)
+        entries = literal_frame(table.spark, outcomes, OUTCOMES).coalesce(1)
+        log.append(entries.withColumn("pass_no", F.lit(pass_no)), batch)
+        _append(outcomes, totals, catalog, table, batch)
+
+
+def _span(windows: Collection[DayRange]) -> DayRange:
+    starts, ends = (window.start for window in windows), (window.end for window in windows)
+    return DayRange(min(starts, default=date.max), max(ends, default=date.max))
+
+
+def _totals_within(
+    windows: set[DayRange | None], reports: DataFrame, catalog: DriverCatalog
+) -> DataFrame:
+    windows = windows - {None}
+    asked_for = reduce(operator.or_, (window.covers("rt") for window in windows), F.lit(False))
+    return window_totals(reports.where(asked_for), catalog, _span(windows))
+
+
+def _append(
+    outcomes: Sequence[Outcome],
+    totals: DataFrame,
+    catalog: DriverCatalog,
+    table: Table,
+    batch: Batch,
+) -> None:
+    """Append each of the totals once for every request whose window holds its day."""
+    loads = {outcome.request_id: outcome.window for outcome in outcomes if outcome.rows_loaded}
+    loaded_by = [F.when(window.covers_day("dt"), number) for number, window in loads.items()]
+    copies = enrich(totals.hint("rebalance", "dt"), catalog).withColumn(
+        "request_id", F.explode(F.array_compact(F.array(loaded_by).cast("array<bigint>")))
+    )
+    rows = published_rows(copies, id_salt(table, _span(loads.values())), "request_id")
+    table.append(rows, batch, clustered=True)
 
 
 def _settle(
     requests: Sequence[LoadRequest], resume_from: date | None, days: list[Row]
-) -> Iterator[tuple[Outcome, list[Row]]]:
-    """Each request's outcome and the days it loads, given the days for which there are rows."""
+) -> Iterator[Outcome]:
+    """Each request's outcome, given the days for which there are rows."""
     for request in requests:
         window = request.window(resume_from)
         if window is None:
-            yield Outcome(request.request_id, "rejected"), []
+            yield Outcome(request.request_id, "rejected")
             continue
         loaded = [day for day in days if day.dt in window]
         status = "empty" if window.is_empty else "loaded"
         counts = sum(day.n for day in loaded), sum(day.c for day in loaded)
-        yield Outcome(request.request_id, status, window.start, window.end, *counts), loaded
+        yield Outcome(request.request_id, status, window.start, window.end, *counts)
         if loaded:
             resume_from = max(resume_from, max(day.dt for day in loaded) + timedelta(1))

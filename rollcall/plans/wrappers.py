@@ -10,6 +10,7 @@ from rollcall.catalog import DriverCatalog
 from rollcall.day_range import DayRange
 from rollcall.operators.handshakes import explode_entries
 from rollcall.operators.rollup import roll_up
+from rollcall.plans.loads import id_salt
 from rollcall.session import materialize
 from rollcall.sources.table import Batch, Table
 
@@ -55,6 +56,6 @@ def load_wrappers(reports: DataFrame, stored: Table, table: Table, window: DayRa
     job that stops half way can be run again without doubling rows.
     """
     wrappers = materialize(find_wrappers(reports, stored.read()), "wrappers")
-    rows = roll_up(reports, DriverCatalog(wrappers), window, table.version())
-    table.append(rows, Batch("wrappers", stored.version()))
+    rows = roll_up(reports, DriverCatalog(wrappers), window, id_salt(table, window))
+    table.append(rows, Batch(stored.path, stored.read().count()), clustered=True)
     stored.append(wrappers)

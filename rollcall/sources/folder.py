@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
-import uuid
+import re
 from contextlib import closing
 
 from pyspark.sql import SparkSession
 
 
+def literal_path(path: str) -> str:
+    """A path as Spark's readers must be given it, since they take some characters as wildcards."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class Folder:
     """A folder, reached with the session's Hadoop settings. Nothing in it is ever overwritten."""
 
@@ -20,33 +25,33 @@ class Folder:
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
-    def _matches(self, pattern: str):
-        return self._files.globStatus(self._child(pattern)) or []
-
-    def names(self, pattern: str = "*") -> list[str]:
-        """The last path parts of all that matches a glob pattern, in order."""
-        return [status.getPath().getName() for status in self._matches(pattern)]
-
-    def read_last(self, pattern: str) -> str | None:
-        """The text of the small file that sorts last among a pattern's matches, if there is one."""
-        matches = self._matches(pattern)
-        if not matches:
-            return None
-        with closing(self._files.open(matches[-1].getPath())) as stream:
+    def exists(self, name: str = "") -> bool:
+        """Whether the folder has a file or a subfolder of that name, or exists itself."""
+        return self._files.exists(self._child(name))
+
+    def names(self, subfolder: str = "") -> list[str]:
+        """What a subfolder holds, in order, without the names that Spark's readers pass over."""
+        if not self.exists(subfolder):
+            return []
+        listed = self._files.listStatus(self._child(subfolder))
+        names = (status.getPath().getName() for status in listed)
+        return sorted(name for name in names if not name.startswith(("_", ".")))
+
+    def read_text(self, name: str) -> str:
+        """The content of a small file."""
+        with closing(self._files.open(self._child(name))) as stream:
             return stream.readAllBytes().decode()
 
-    def publish_text(self, name: str, text: str) -> None:
-        """Make a new small file appear whole or not at all."""
-        draft = f"{name}.{uuid.uuid4().hex}.draft"
-        with closing(self._files.create(self._child(draft), False)) as stream:
+    def write_text(self, name: str, text: str) -> None:
+        """Write a new small file."""
+        with closing(self._files.create(self._child(name), False)) as stream:
             stream.write(text.encode())
-        self.publish(draft, name)
 
-    def publish(self, draft: str, name: str) -> None:
-        """Give a finished file or folder its final name, which must be free."""
-        target = self._child(name)
+    def move(self, name: str, new_name: str) -> None:
+        """Give a file or a subfolder another name, which must be free."""
+        target = self._child(new_name)
         if self._files.exists(target):
-            raise FileExistsError(f"{self.path}/{name}")
+            raise FileExistsError(f"{self.path}/{new_name}")
         self._files.mkdirs(target.getParent())
-        if not self._files.rename(self._child(draft), target):
-            raise OSError(f"could not publish {self.path}/{name}")
+        if not self._files.rename(self._child(name), target):
+            raise OSError(f"could not move {self.path}/{name} to {new_name}")

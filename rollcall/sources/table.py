@@ -1,34 +1,38 @@
-"""Parquet output tables that are written first and published afterwards.
+"""Output tables as plain Parquet folders, which any reader can open::
 
-Overwriting partitions in place can lose a day when a job dies while committing, and cannot note
-in the same step that a batch was applied. So Spark writes each change to a folder of its own, and
-a small manifest then names the folders that make up the table::
+    <table>/dt=2024-01-05/part-*.parquet
 
-    <table>/data/write=<id>/dt=2024-01-05/part-*.parquet
-    <table>/manifests/0000000007.json
-
-A change is visible whole or not at all, and no file is ever removed. One job writes at a time.
+An append is Spark's own. Two things need more than Spark's overwrite offers: clearing a day that
+gets no new rows, and applying a named batch exactly once. For these Spark writes to a hidden folder
+whose content is then swapped in, and a job that dies during the swap has it completed by the next.
+Nothing is deleted: replaced rows stay under ``_changes``. One job writes at a time.
 """
 
 from __future__ import annotations
 
-import json
+import hashlib
+import re
 import uuid
 from collections.abc import Callable, Iterable
-from dataclasses import asdict, dataclass, field
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rollcall.day_range import DayRange
 from rollcall.session import cached, literal_frame, overriding
-from rollcall.sources.folder import Folder
+from rollcall.sources.folder import Folder, literal_path
 
 Partitions = Iterable[date | str]
+Combine = Callable[[DataFrame], DataFrame]
 
 _WHOLE_TABLE = ""
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_PENDING = "_changes/pending"
+# Spark puts the id of the write into the name of each file.
+_WRITE_ID = re.compile(r"(?<=part-\d{5}-)[0-9a-f]{8}")
 
 # Adaptive execution spreads a large day over many tasks. It should not fold many small days into
 # one task, though, because each of their files takes time to open.
@@ -42,20 +46,15 @@ _MOUNTED_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "
 
 
 class Batch(NamedTuple):
-    """Names a change, so that it is applied once. The numbers of one source must ascend."""
+    """Names a change, so that it is applied once. Batches may arrive in any order."""
 
     source: str
     number: int = 0
 
-
-@dataclass
-class _Manifest:
-    version: int = 0
-    folders: dict[str, list[str]] = field(default_factory=dict)
-    applied: dict[str, int] = field(default_factory=dict)
-
-    def holds(self, batch: Batch | None) -> bool:
-        return batch is not None and batch.number <= self.applied.get(batch.source, -1)
+    @property
+    def record(self) -> str:
+        """The folder whose presence in a table says that the batch was applied."""
+        return f"_changes/{hashlib.sha256(self.source.encode()).hexdigest()[:24]}-{self.number}"
 
 
 class Table:
@@ -73,41 +72,49 @@ class Table:
         self.schema = StructType.fromDDL(schema)
         self.partition_by = partition_by
         self._folder = Folder(spark, path)
+        self.path = self._folder.path
 
-    def version(self) -> int:
-        """The number of changes published so far."""
-        return self._manifest().version
+    def exists(self) -> bool:
+        """Whether anything was ever written, if only a batch without rows."""
+        return any(map(self._folder.exists, ("_SUCCESS", "_changes"))) or bool(self._entries())
 
-    def holds(self, batch: Batch) -> bool:
+    def holds(self, batch: Batch | None) -> bool:
         """Whether the batch has been applied."""
-        return self._manifest().holds(batch)
+        self._finish_swap()
+        return batch is not None and self._folder.exists(batch.record)
 
-    def days(self) -> list[date]:
-        """The dates of the partitions that hold rows, oldest first."""
-        return sorted(map(date.fromisoformat, self._manifest().folders.keys() - {_NULL_PARTITION}))
+    def days(self, window: DayRange | None = None) -> list[date]:
+        """The dates of the partitions that hold rows, perhaps only in a window, oldest first."""
+        stored = set(self._partitions(self._entries())) - {_NULL_PARTITION}
+        return sorted(day for day in map(date.fromisoformat, stored) if not window or day in window)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` belong to: at most one for each day of the calendar."""
-        days = rows.select(self.partition_by).distinct().selectExpr(f"string({self.partition_by})")
-        return [day or _NULL_PARTITION for (day,) in days.collect()]
+        days = rows.select(self.partition_by).distinct().select(self._partition_name())
+        return sorted(day for (day,) in days.collect())
 
     def read(self, partitions: Partitions | None = None) -> DataFrame:
-        """The table, or some partitions, as of now. A table that does not exist reads as empty."""
-        folders = self._manifest().folders
-        wanted = folders if partitions is None else sorted(folders.keys() & map(str, partitions))
-        data = f"{self._folder.path}/data"
-        paths = [f"{data}/{folder}" for partition in wanted for folder in folders[partition]]
-        if not paths:
+        """The table, or only some partitions. A table that does not exist reads as empty."""
+        entries = self._entries(partitions)
+        if not entries:
             return literal_frame(self.spark, [], self.schema.toDDL())
-        reader = self.spark.read.schema(self.schema).option("basePath", data)
-        with overriding(self.spark, _MOUNTED_SETTINGS if data.startswith("file:") else {}):
-            return reader.parquet(*paths).selectExpr(*self.schema.names)
+        paths = [self.path] if partitions is None else [f"{self.path}/{name}" for name in entries]
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        with overriding(self.spark, _MOUNTED_SETTINGS if self.path.startswith("file:") else {}):
+            return reader.parquet(*map(literal_path, paths)).selectExpr(*self.schema.names)
 
     def append(
         self, rows: DataFrame, batch: Batch | None = None, *, clustered: bool = False
     ) -> list[str]:
         """Add ``rows`` and leave the stored ones as they are."""
-        return self._commit(self._manifest(), rows, (), batch, clustered)
+        # Spark would publish what a killed job left in its working folder along with the new rows.
+        if batch is not None or self._folder.exists("_temporary"):
+            return self.replace(rows, (), batch, clustered=clustered)
+        self._entries()
+        written = Observation()
+        partitions = F.collect_set(self._partition_name()).alias("partitions")
+        self._write(rows, self.path, clustered, lambda final: final.observe(written, partitions))
+        return sorted(written.get["partitions"])
 
     def replace(
         self,
@@ -121,95 +128,99 @@ class Table:
 
         A named partition for which there is no new row ends up empty.
         """
-        base = self._manifest()
-        replaced = base.folders if partitions is None else partitions
-        return self._commit(base, rows, replaced, batch, clustered)
-
-    def upsert(
-        self,
-        changes: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
-        batch: Batch | None = None,
-    ) -> list[str]:
+        if self.holds(batch):
+            return []
+        replaced, change = self._entries(partitions), f"_changes/{uuid.uuid4().hex}"
+        self._write(rows, f"{self.path}/{change}/new", clustered)
+        written = self._folder.names(f"{change}/new")
+        plan = [batch.record if batch else change, *replaced]
+        self._folder.write_text(f"{change}/plan", "\n".join(plan))
+        self._folder.move(change, _PENDING)
+        self._finish_swap()
+        return self._partitions(written)
+
+    def upsert(self, changes: DataFrame, combine: Combine, batch: Batch | None = None) -> list[str]:
         """Merge ``changes`` in, rewriting only the partitions that they touch.
 
         ``combine`` gets the changes together with the same columns of the stored rows, and reduces
         them to one table row per key.
         """
-        base = self._manifest()
-        if base.holds(batch):
+        if self.holds(batch):
             return []
 
-        def rewrite(partitions: list[str]) -> list[str]:
+        def rewrite(partitions: list[str] | None) -> list[str]:
             stored = self.read(partitions).selectExpr(*changes.columns)
-            return self._commit(base, combine(stored.unionByName(changes)), partitions, batch)
+            return self.replace(combine(stored.unionByName(changes)), partitions, batch)
 
         if self.partition_by is None:
-            return rewrite([_WHOLE_TABLE])
+            return rewrite(None)
         with cached(changes):
             return rewrite(self.partitions_of(changes))
 
-    def compact(self, max_appends: int = 32) -> list[str]:
-        """Rewrite the partitions that more than ``max_appends`` writes have left in small files."""
-        base = self._manifest()
-        crowded = [day for day, folders in base.folders.items() if len(folders) > max_appends]
-        return self._commit(base, self.read(crowded), crowded) if crowded else []
-
-    def unused_folders(self) -> list[str]:
-        """Folders of replaced or unpublished rows, for a retention job to clear between runs."""
-        live = {folder for folders in self._manifest().folders.values() for folder in folders}
-        return [
-            f"{self._folder.path}/data/{folder}"
-            for write in self._folder.names("data/write=*")
-            for folder in self._folders_of(write).values()
-            if folder not in live
-        ]
-
-    def _manifest(self) -> _Manifest:
-        text = self._folder.read_last("manifests/*.json")
-        if text is not None:
-            return _Manifest(**json.loads(text))
-        if set(self._folder.names()) - {"data", "manifests"}:
-            raise ValueError(f"{self._folder.path} holds files that belong to no table")
-        return _Manifest()
-
-    def _folders_of(self, write: str) -> dict[str, str]:
-        if self.partition_by is None:
-            return {_WHOLE_TABLE: write}
-        names = self._folder.names(f"data/{write}/{self.partition_by}=*")
-        return {name.partition("=")[2]: f"{write}/{name}" for name in names}
+    def accumulate(
+        self,
+        rows: DataFrame,
+        batch: Batch | None,
+        combine: Combine = lambda rows: rows,
+        max_appends: int = 32,
+    ) -> list[str]:
+        """Append a small batch. A partition is rewritten only after ``max_appends`` of them.
+
+        That merges its small files, and lets ``combine`` fold its rows. Until then readers fold.
+        """
+        touched = self.append(rows, batch)
+        crowded = [partition for partition in touched if self._writes_in(partition) > max_appends]
+        if crowded:
+            self.replace(combine(self.read(crowded)), crowded)
+        return touched
+
+    def _writes_in(self, partition: str) -> int:
+        files = self._folder.names(partition and f"{self.partition_by}={partition}")
+        return len(set(_WRITE_ID.findall(" ".join(files))))
 
-    def _write(self, rows: DataFrame, clustered: bool) -> dict[str, str]:
-        write = f"write={uuid.uuid4()}"
-        path = f"{self._folder.path}/data/{write}"
+    def _partition_name(self) -> Column:
+        if self.partition_by is None:
+            return F.lit(_WHOLE_TABLE)
+        return F.coalesce(F.col(self.partition_by).cast("string"), F.lit(_NULL_PARTITION))
+
+    def _partitions(self, entries: list[str]) -> list[str]:
+        return sorted({name.partition("=")[2] for name in entries})
+
+    def _entries(self, partitions: Partitions | None = None) -> list[str]:
+        """The table's day folders, or its files if it has no partitions."""
+        self._finish_swap()
+        names = self._folder.names()
+        prefix = f"{self.partition_by}=" if self.partition_by else "part-"
+        if not all(name.startswith(prefix) for name in names):
+            raise ValueError(f"{self.path} holds files that belong to no table of this kind")
+        if partitions is None:
+            return names
+        wanted = set(map(str, partitions))
+        return [name for name in names if name.partition("=")[2] in wanted]
+
+    def _write(
+        self, rows: DataFrame, path: str, clustered: bool, watch: Combine = lambda rows: rows
+    ) -> None:
         rows = rows.selectExpr(
             *(f"CAST({c.name} AS {c.dataType.simpleString()}) AS {c.name}" for c in self.schema)
         )
         if self.partition_by is None:
-            rows.write.parquet(path)
-        else:
-            with overriding(rows.sparkSession, _BY_DAY_SETTINGS):
-                by_day = rows if clustered else rows.hint("rebalance", self.partition_by)
-                by_day.write.partitionBy(self.partition_by).parquet(path)
-        return self._folders_of(write)
-
-    def _commit(
-        self,
-        base: _Manifest,
-        rows: DataFrame,
-        replaced: Partitions,
-        batch: Batch | None = None,
-        clustered: bool = False,
-    ) -> list[str]:
-        if base.holds(batch):
-            return []
-        written = self._write(rows, clustered)
-        folders = {kept: base.folders[kept] for kept in base.folders.keys() - map(str, replaced)}
-        for partition, folder in written.items():
-            folders[partition] = [*folders.get(partition, []), folder]
-        if batch is not None or folders != base.folders:
-            applied = base.applied | ({batch.source: batch.number} if batch else {})
-            manifest = _Manifest(base.version + 1, folders, applied)
-            text = json.dumps(asdict(manifest), sort_keys=True)
-            self._folder.publish_text(f"manifests/{manifest.version:010d}.json", text)
-        return list(written)
+            watch(rows).write.mode("append").parquet(path)
+            return
+        with overriding(rows.sparkSession, _BY_DAY_SETTINGS):
+            by_day = rows if clustered else rows.hint("rebalance", self.partition_by)
+            watch(by_day).write.mode("append").partitionBy(self.partition_by).parquet(path)
+
+    def _finish_swap(self) -> None:
+        """Swap a fully written change in, if there is one. Every step can be done again."""
+        folder = self._folder
+        if not folder.exists(_PENDING):
+            return
+        record, *replaced = folder.read_text(f"{_PENDING}/plan").split("\n")
+        for name in sorted(set(replaced) - set(folder.names(f"{_PENDING}/old"))):
+            folder.move(name, f"{_PENDING}/old/{name}")
+        for name in folder.names(f"{_PENDING}/new"):
+            files = (f"{name}/{file}" for file in folder.names(f"{_PENDING}/new/{name}"))
+            for moved in files if folder.exists(name) else [name]:
+                folder.move(f"{_PENDING}/new/{moved}", moved)
+        folder.move(_PENDING, record)

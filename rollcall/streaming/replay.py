@@ -32,8 +32,8 @@ def replay(
     staged = reports.withColumn("delivery", _delivery(reports, deliveries))
     staged.write.partitionBy("delivery").parquet(f"{work.path}/staged")
 
-    for name in work.names("staged/delivery=*"):
-        work.publish(f"staged/{name}", f"inbox/{name.partition('=')[2]}")
+    for name in work.names("staged"):
+        work.move(f"staged/{name}", f"inbox/{name.partition('=')[2]}")
         job.catch_up(f"{work.path}/inbox")
         job = make_job(job_folder)
     return job.result()

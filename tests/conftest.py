@@ -43,6 +43,8 @@ def catalog(spark):
 @pytest.fixture(scope="session")
 def sample_data():
     """The path of the sample dataset of a given scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return lambda scale: str(Path(os.environ["TEST_DATA_DIR"], f"sf{scale}"))
 
 

@@ -2,25 +2,33 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import count
 from unittest.mock import patch
 
 import pytest
 
 from rollcall.sources.folder import Folder
+from rollcall.sources.table import Table
 
 
 @contextmanager
-def dying_before_commit_to(table_name: str) -> Iterator[None]:
-    """Expect the block to fail with rows written to the named table, but not yet published."""
-    publish_text = Folder.publish_text
+def dying_before_commit_to(table_name: str, after_moves: int = 0) -> Iterator[None]:
+    """Expect the block to fail before a change to the named table shows, or during its swap."""
+    move, append, moves = Folder.move, Table.append, count()
 
-    def publish_or_die(folder: Folder, name: str, text: str) -> None:
-        if folder.path.endswith(f"/{table_name}"):
+    def move_or_die(folder: Folder, name: str, new_name: str) -> None:
+        if folder.path.endswith(f"/{table_name}") and next(moves) >= after_moves:
             raise RuntimeError("the job died")
-        publish_text(folder, name, text)
+        move(folder, name, new_name)
+
+    def append_or_die(table: Table, rows, batch=None, **options) -> list[str]:
+        if table.path.endswith(f"/{table_name}") and batch is None:
+            raise RuntimeError("the job died")
+        return append(table, rows, batch, **options)
 
     with (
-        patch.object(Folder, "publish_text", publish_or_die),
+        patch.object(Folder, "move", move_or_die),
+        patch.object(Table, "append", append_or_die),
         pytest.raises(Exception, match="the job died"),
     ):
         yield

@@ -4,13 +4,17 @@ import json
 from datetime import datetime
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
+from rollcall.functions.json_fallback import parse_object
 from rollcall.operators.enrichment import enrich
 from rollcall.plans.loads import keyed_daily_table, load_exports
 from rollcall.quality.fields import field_census
 from rollcall.sources import documents
 from rollcall.sources.dataset import Dataset
 from rollcall.sources.exports import decode_lines, quarantine_table, read_export_lines
+from rollcall.sources.table import Batch
 from tests.builders import at, lines_of
 from tests.comparison import assert_same_rows, records, tuples
 
@@ -69,7 +73,56 @@ def test_line_status(spark, status):
     assert dict(tuples(decoded, "json_text", "status")) == dict.fromkeys(LINES[status], status)
 
 
-def test_loading_exports_forgives_loose_types(spark, catalog, tmp_path):
+# Extra fields that are valid JSON but beyond what Spark's parser takes.
+REFUSED_EXTRAS = [
+    '"x": 1, "x": {"y": 1, "y": 2}',
+    '"deep": ' + "[" * 1500 + "]" * 1500,
+    f'"{"k" * 60_000}": null',
+    f'"number": {"9" * 5000}',
+]
+
+
+def test_no_valid_extra_field_costs_a_line_its_connections(spark):
+    lines = [f'{{"gid": "g", {extra}, "entries": [{{"count": 3}}]}}' for extra in REFUSED_EXTRAS]
+    decoded = decode_lines(lines_of(spark, *lines)).selectExpr("*", "entries[0].count AS count")
+    assert tuples(decoded, "status", "gid", "count") == [("ok", "g", 3)] * len(lines)
+
+
+def test_the_last_value_of_a_repeated_key_decides(spark):
+    lines = ['{"gid": 1, "gid": "a"}', '{"gid": "a", "gid": [1]}', '{"gid": 1, "gid": "a"} {}']
+    assert tuples(decode_lines(lines_of(spark, *lines)), "line_id", "status", "gid") == [
+        (0, "ok", "a"),
+        (1, "bad_type", None),
+        (2, "not_json", None),
+    ]
+
+
+def test_census_counts_the_lines_that_spark_refuses(spark):
+    census = field_census(lines_of(spark, *(f'{{"a": 1, {extra}}}' for extra in REFUSED_EXTRAS)))
+    lines_by_path = dict(tuples(census, "path", "n_lines"))
+    assert (lines_by_path["a"], lines_by_path["x.y"], lines_by_path["k" * 60_000]) == (4, 1, 1)
+    assert "deep" + "[]" * 1499 in lines_by_path
+
+
+JSON_VALUES = st.recursive(
+    st.none() | st.booleans() | st.integers(-99, 99) | st.text('a"\\\n', max_size=2),
+    lambda inner: st.lists(inner, max_size=3) | st.dictionaries(st.text("ab", max_size=1), inner),
+)
+
+
+@settings(max_examples=500, deadline=None)
+@given(JSON_VALUES, st.integers(0, 40), st.integers(0, 2), st.sampled_from(["", *'{}[]:,"0 ']))
+def test_the_second_reading_agrees_with_the_standard_parser(value, at, removed, inserted):
+    whole = json.dumps({"a": value})
+    text = whole[:at] + inserted + whole[at + removed :]
+    try:
+        expected = json.loads(text)
+    except json.JSONDecodeError:
+        expected = None
+    assert parse_object(text) == (expected if isinstance(expected, dict) else None)
+
+
+def test_a_delivery_of_exports_is_loaded_once_despite_loose_types(spark, catalog, tmp_path):
     def line(entries, rt="2024-01-01T23:30:00-01:00"):
         return json.dumps({"rt": rt, "mv": 7, "entries": entries})
 
@@ -81,7 +134,9 @@ def test_loading_exports_forgives_loose_types(spark, catalog, tmp_path):
 
     table = keyed_daily_table(spark, str(tmp_path / "daily"))
     set_aside = quarantine_table(spark, str(tmp_path / "aside"))
-    load_exports(read_export_lines(spark, str(tmp_path / "in")), catalog, table, set_aside)
+    for _ in range(2):
+        lines = read_export_lines(spark, str(tmp_path / "in"))
+        load_exports(lines, catalog, table, set_aside, Batch("monday"))
     assert tuples(table.read(), "ts", "d", "dv", "sv", "os", "c") == [
         (datetime(2024, 1, 2, 0, 30), "mgo", None, None, None, 4)
     ]

@@ -1,17 +1,18 @@
 """Resuming, backfilling, restarting and repairing the daily table."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from rollcall import schemas
 from rollcall.catalog import DEFAULT_FAMILIES, DriverCatalog
 from rollcall.day_range import DayRange
 from rollcall.plans import late_reports, loads, repair, requests, slices, summaries, wrappers
-from rollcall.plans.requests import LoadRequest
 from rollcall.session import literal_frame
 from rollcall.sources.dataset import Dataset
+from rollcall.sources.folder import literal_path
 from rollcall.sources.table import Batch
 from tests.builders import at, entry, history_of, jan, report, reports_of, stored
-from tests.comparison import tuples
+from tests.comparison import assert_same_rows, records, tuples
 from tests.failures import dying_before_commit_to
 
 
@@ -33,9 +34,35 @@ def counts(table):
 def test_a_load_takes_the_finished_days_after_the_mark(spark, catalog, table, on_days, mark):
     loads.adopt_history(history_of(spark, stored(mark, c=7)), catalog, table)
     reports = on_days(9, 10, 11, 14, 15)
-    assert loads.load_new_days(reports, catalog, table, jan(15)) == ["2024-01-11", "2024-01-14"]
-    assert loads.load_new_days(reports, catalog, table, jan(15)) == []
-    assert (table.version(), counts(table)) == (2, [(10, 7), (11, 1), (14, 1)])
+    first, second = (loads.load_new_days(reports, catalog, table, jan(15)) for _ in range(2))
+    assert (first.days, second.days) == (["2024-01-11", "2024-01-14"], [])
+    assert counts(table) == [(10, 7), (11, 1), (14, 1)]
+
+
+def test_a_history_is_adopted_once(spark, catalog, table):
+    history = history_of(spark, stored("2024-01-01"))
+    assert [loads.adopt_history(history, catalog, table) for _ in range(2)] == [["2024-01-01"], []]
+
+
+@pytest.mark.parametrize("name", ["daily", "daily[eu]"])
+def test_any_parquet_reader_sees_what_the_library_sees(spark, catalog, on_days, tmp_path, name):
+    table = loads.daily_table(spark, str(tmp_path / name))
+    loads.load_new_days(on_days(1, 2, 3), catalog, table)
+    loads.replace_window(on_days(1, 1), catalog, table, DayRange(jan(1), jan(2)))
+    loads.replace_window(on_days(3, 3, 3), catalog, table, DayRange(jan(2), jan(4)))
+    assert counts(table) == [(1, 2), (3, 3)]
+    plain = spark.read.parquet(literal_path(str(tmp_path / name)))
+    assert_same_rows(records(plain), records(table.read()))
+    assert sorted(pq.read_table(tmp_path / name)["c"].to_pylist()) == [2, 3]
+
+
+def test_a_load_counts_what_it_writes_and_warns_of_parse_failures(spark, catalog, table, caplog):
+    entries = entry(count=5), entry("mongo-java-driver", p="Java"), entry("mgo"), entry(p=None)
+    reports = reports_of(spark, report("2024-01-01", *entries), report("2024-01-02"))
+    summary = loads.load_new_days(reports, catalog, table)
+    assert (summary.rows, summary.connections) == (5, 9)
+    assert summary.by_status == {"parsed": 2, "error": 1, "no_rule": 1, "no_platform": 1}
+    assert [record.levelname for record in caplog.records][-1] == "WARNING"
 
 
 def test_a_late_report_is_missed_until_its_day_is_replaced(catalog, table, on_days):
@@ -63,7 +90,7 @@ def test_replacing_keeps_ids_and_clears_days_without_reports(catalog, table, on_
 @pytest.mark.parametrize("load", [loads.append_window, loads.replace_window])
 @pytest.mark.parametrize("end", [7, 2])
 def test_an_empty_or_inverted_range_writes_nothing(catalog, table, on_days, tmp_path, load, end):
-    assert load(on_days(3, 7), catalog, table, DayRange(jan(7), jan(end))) == []
+    assert load(on_days(3, 7), catalog, table, DayRange(jan(7), jan(end))).days == []
     assert list(tmp_path.iterdir()) == []
 
 
@@ -100,19 +127,20 @@ def test_a_sliced_load_redoes_only_unfinished_slices(spark, catalog, table, on_d
 
 
 @pytest.mark.parametrize("per_pass", [1, 5])
-def test_requests_come_out_the_same_together_or_one_by_one(catalog, table, on_days, per_pass):
+def test_requests_come_out_the_same_together_or_one_by_one(
+    spark, catalog, table, on_days, tmp_path, per_pass
+):
     calls = [
-        LoadRequest(1, today=jan(5)),
-        LoadRequest(2, jan(5), False, "20240103", "tomorrow"),
-        LoadRequest(3, jan(5), False, "20240103", "20240108"),
-        LoadRequest(4, jan(6), True, "20240101", "20240109"),
-        LoadRequest(5, today=jan(20)),
+        (1, at("2024-01-05"), None, None, None),
+        (2, at("2024-01-05"), False, "20240103", "tomorrow"),
+        (3, at("2024-01-05"), False, "20240103", "20240108"),
+        (4, at("2024-01-06"), True, "20240101", "20240109"),
+        (5, at("2024-01-20"), None, None, None),
     ]
-    outcomes = []
-    for first in range(0, len(calls), per_pass):
-        some = calls[first : first + per_pass]
-        outcomes += requests.run_requests(some, on_days(2, 3, 6, 9), catalog, table)
-    assert outcomes == [
+    queue = literal_frame(spark, calls, schemas.LOAD_REQUESTS)
+    outcomes = requests.outcome_log(spark, str(tmp_path / "outcomes"))
+    requests.run_queue(queue, on_days(2, 3, 6, 9), catalog, table, outcomes, per_pass)
+    assert tuples(outcomes.read(), *requests.Outcome._fields) == [
         (1, "loaded", jan(2), jan(5), 2, 2),
         (2, "rejected", None, None, 0, 0),
         (3, "loaded", jan(3), jan(8), 2, 2),
@@ -123,13 +151,17 @@ def test_requests_come_out_the_same_together_or_one_by_one(catalog, table, on_da
     assert len(set(tuples(table.read(), "_id"))) == 5
 
 
-def test_a_queue_is_not_run_twice(spark, catalog, table, on_days, tmp_path):
+@pytest.mark.parametrize("stopped_at", ["outcomes", "daily"])
+def test_a_stopped_queue_is_run_exactly_once(spark, catalog, table, on_days, tmp_path, stopped_at):
     call = (1, at("2024-01-09"), False, "20240101", "20240105")
     queue = literal_frame(spark, [call], schemas.LOAD_REQUESTS)
     outcomes = requests.outcome_log(spark, str(tmp_path / "outcomes"))
+    with dying_before_commit_to(stopped_at):
+        requests.run_queue(queue, on_days(2), catalog, table, outcomes)
     for _ in range(2):
         requests.run_queue(queue, on_days(2), catalog, table, outcomes)
-    assert (counts(table), tuples(outcomes.read(), "status")) == ([(2, 1)], [("loaded",)])
+    assert counts(table) == [(2, 1)]
+    assert tuples(outcomes.read(), "status", "rows_loaded") == [("loaded", 1)]
 
 
 def test_a_dataset_without_history_has_no_mark(spark, tmp_path):

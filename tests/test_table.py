@@ -1,4 +1,4 @@
-"""Output tables change whole or not at all, once per batch, and never lose a file."""
+"""Output tables are plain Parquet, take each batch once, and never lose a file."""
 
 import tempfile
 from pathlib import Path
@@ -11,13 +11,14 @@ from rollcall.session import literal_frame, overriding, work_folder
 from rollcall.sources.table import Batch, Table
 from tests.builders import jan
 from tests.comparison import tuples
+from tests.failures import dying_before_commit_to
 
 SCHEMA = "dt DATE, n BIGINT"
 
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return Table(spark, str(tmp_path / "a table"), SCHEMA, partition_by="dt")
+    return Table(spark, str(tmp_path / "a table[1]"), SCHEMA, partition_by="dt")
 
 
 @pytest.fixture
@@ -36,7 +37,7 @@ def add_up(rows):
 def test_a_missing_table_is_empty_and_no_rows_leave_it_so(table, rows, tmp_path):
     assert table.read().schema == table.schema
     assert table.append(rows()) == []
-    assert (table.version(), content(table), list(tmp_path.rglob("*.parquet"))) == (0, [], [])
+    assert (table.days(), content(table), list(tmp_path.rglob("*.parquet"))) == ([], [], [])
 
 
 def test_replace_clears_the_named_days_and_no_others(table, rows):
@@ -47,18 +48,17 @@ def test_replace_clears_the_named_days_and_no_others(table, rows):
 
 def test_upsert_rewrites_only_the_touched_days(table, rows, tmp_path):
     table.append(rows((1, 1), (2, 2), (None, 5)))
-    files = set(tmp_path.rglob("*.parquet"))
+    untouched = table.read([jan(1)]).inputFiles()
     table.upsert(rows((2, 10), (4, 4), (None, 1)), add_up)
     assert content(table) == [(None, 6), (1, 1), (2, 12), (4, 4)]
-    assert files < set(tmp_path.rglob("*.parquet"))
-    unused = sorted(Path(folder).name for folder in table.unused_folders())
-    assert unused == ["dt=2024-01-02", "dt=__HIVE_DEFAULT_PARTITION__"]
+    assert table.read([jan(1)]).inputFiles() == untouched
+    kept = sorted(file.parent.name for file in tmp_path.glob("*/_changes/*/old/*/*.parquet"))
+    assert kept == ["dt=2024-01-02", "dt=__HIVE_DEFAULT_PARTITION__"]
 
 
 def test_compaction_merges_the_files_of_crowded_days(table, rows):
     table.append(rows((1, 1), (2, 2)))
-    table.append(rows((2, 3)), Batch("feed"))
-    assert table.compact(max_appends=1) == ["2024-01-02"]
+    assert table.accumulate(rows((2, 3)), Batch("feed"), max_appends=1) == ["2024-01-02"]
     assert len(table.read().inputFiles()) == 2
     assert content(table) == [(1, 1), (2, 2), (2, 3)]
     assert table.holds(Batch("feed"))
@@ -80,37 +80,46 @@ def test_a_batch_is_applied_once(table, rows):
     assert content(table) == [(1, 3)]
 
 
+def test_a_batch_is_applied_even_after_one_with_a_higher_number(table, rows):
+    for number in (2, 1, 2, 1):
+        table.upsert(rows((1, number)), add_up, Batch("feed", number))
+    assert content(table) == [(1, 3)]
+
+
 def test_a_failed_write_shows_nothing(spark, table, rows):
     table.append(rows((1, 1)))
     failing = spark.range(4).selectExpr(
         "DATE '2024-01-01' AS dt", "if(id < 3, id, raise_error('lost')) AS n"
     )
-    with pytest.raises(Exception, match="lost"):
-        table.replace(failing)
+    for write in (table.replace, table.append):
+        with pytest.raises(Exception, match="lost"):
+            write(failing)
     assert content(table) == [(1, 1)]
 
 
-def test_a_reader_keeps_its_snapshot(table, rows):
+@pytest.mark.parametrize("moves", range(7))
+def test_a_swap_that_dies_at_any_step_is_applied_once(spark, table, rows, moves):
+    table.append(rows((1, 1), (2, 2), (3, 3)))
+    change = rows((2, 20), (3, 30), (4, 40)), [jan(1), jan(2)], Batch("feed")
+    with dying_before_commit_to("a table[1]", after_moves=moves):
+        table.replace(*change)
+    before, after = [(1, 1), (2, 2), (3, 3)], [(2, 20), (3, 3), (3, 30), (4, 40)]
+    assert content(table) == (after if moves else before)
+    table.replace(*change)
+    assert content(table) == after
+
+
+def test_what_a_killed_append_left_behind_is_not_published(table, rows, tmp_path):
+    task = tmp_path / "a table[1]/_temporary/0/task_202401010000000000_0001_m_000000"
+    rows((9, 9)).write.partitionBy("dt").parquet(str(task))
     table.append(rows((1, 1)))
-    snapshot = table.read()
-    table.replace(rows((1, 2)))
-    assert tuples(snapshot, "n") == [(1,)]
-
-
-def test_the_slower_of_two_writers_fails(table, rows):
-    def overtaken(merged):
-        table.append(rows((9, 9)))
-        return add_up(merged)
-
-    with pytest.raises(FileExistsError):
-        table.upsert(rows((1, 1)), overtaken)
-    assert content(table) == [(9, 9)]
+    assert content(table) == [(1, 1)]
 
 
 def test_a_folder_of_other_files_is_not_taken_for_an_empty_table(spark, rows, tmp_path):
     rows((1, 1)).write.parquet(str(tmp_path / "plain"))
     with pytest.raises(ValueError, match="belong to no table"):
-        Table(spark, str(tmp_path / "plain"), SCHEMA).append(rows((2, 2)))
+        Table(spark, str(tmp_path / "plain"), SCHEMA, "dt").append(rows((2, 2)))
 
 
 def test_writing_leaves_the_session_settings_alone(spark, table, rows):
