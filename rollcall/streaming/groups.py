@@ -31,6 +31,8 @@ class GroupSessions(StreamJob):
         super().__init__(spark, folder)
         self.gap_hours = gap_hours
         self.sessions = self.table("sessions", _SESSIONS, "end_day")
+        # For each partition, a day that none of its sessions starts before.
+        self.extents = self.table("extents", "end_day DATE, first_day DATE")
 
     @property
     def _gap(self) -> str:
@@ -51,16 +53,19 @@ class GroupSessions(StreamJob):
         )
         with cached(slots):
             days = self._days_in_reach(slots)
-            merged = self._merge(self.sessions.read(days).unionByName(slots))
-            self.sessions.replace(merged, days, batch)
+            with cached(self._merge(self.sessions.read(days).unionByName(slots))) as merged:
+                # Extents are widened first: one that is too wide after a failure does no harm.
+                starts = merged.select("end_day", utc_day("session_start").alias("first_day"))
+                self.extents.upsert(starts, _earliest_starts, batch)
+                self.sessions.replace(merged, days, batch)
 
     def _days_in_reach(self, slots: DataFrame) -> list[str]:
-        """The partitions of the new slots, and of stored sessions within a gap of their days."""
-        span = F.sequence(utc_day("session_start"), "end_day")
-        reported = self.sessions.partitions_of(slots.select(F.explode(span).alias("end_day")))
+        """The partitions that may hold a session within a gap of a slot. None is opened to tell."""
         reach = utc_day(f"session_start - {self._gap}"), utc_day(f"session_end + {self._gap}")
-        in_reach = F.arrays_overlap(F.sequence(*reach), F.lit(reported).cast("array<date>"))
-        return [*{*reported, *self.sessions.partitions_of(self.sessions.read().where(in_reach))}]
+        days = slots.select(F.explode(F.sequence(*reach)).alias("end_day"))
+        touched = F.lit(self.sessions.partitions_of(days)).cast("array<date>")
+        in_reach = F.exists(touched, lambda day: day.between(F.col("first_day"), F.col("end_day")))
+        return self.sessions.partitions_of(self.extents.read().where(in_reach))
 
     def _merge(self, periods: DataFrame) -> DataFrame:
         """Join the periods of a group that overlap or lie within a gap of each other."""
@@ -82,21 +87,30 @@ class GroupSessions(StreamJob):
         return self.sessions.read().drop("end_day")
 
 
+def _earliest_starts(extents: DataFrame) -> DataFrame:
+    return extents.groupBy("end_day").agg(F.min("first_day").alias("first_day"))
+
+
 class ServerVersions(StreamJob):
-    """Keeps each group's server versions ranked by when they were last seen; place 1 is current."""
+    """Keeps when each group was last seen with each server version; the latest is current.
+
+    A batch writes rows only for its own groups. They supersede older ones when the table is read.
+    """
 
     reads = "rt TIMESTAMP, gid STRING, mv STRING"
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.versions = self.table("versions", "gid STRING, mv STRING, rt TIMESTAMP, place INT")
+        self.versions = self.table("versions", "gid STRING, mv STRING, rt TIMESTAMP")
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        self.versions.upsert(rows.dropna(), _rank_versions, batch)
+        self.versions.accumulate(_last_sightings(rows.dropna()), batch, _last_sightings)
 
     def result(self) -> DataFrame:
+        latest_first = Window.partitionBy("gid").orderBy(F.desc("rt"), F.desc("mv"))
         return (
-            self.versions.read()
+            _last_sightings(self.versions.read())
+            .withColumn("place", F.row_number().over(latest_first))
             .groupBy("gid")
             .agg(
                 F.expr("max(mv) FILTER (WHERE place = 1) AS current_sv"),
@@ -108,7 +122,5 @@ class ServerVersions(StreamJob):
         )
 
 
-def _rank_versions(sightings: DataFrame) -> DataFrame:
-    latest_first = Window.partitionBy("gid").orderBy(F.desc("rt"), F.desc("mv"))
-    versions = sightings.groupBy("gid", "mv").agg(F.max("rt").alias("rt"))
-    return versions.withColumn("place", F.row_number().over(latest_first))
+def _last_sightings(sightings: DataFrame) -> DataFrame:
+    return sightings.groupBy("gid", "mv").agg(F.max("rt").alias("rt"))

@@ -18,6 +18,9 @@ from rollcall import schemas
 from rollcall.session import overriding
 from rollcall.sources.table import Batch, Table
 
+# By default Spark skips a file that is a week older than the newest, as a restored one can be.
+_ANY_FILE_AGE = "36500d"
+
 
 class StreamJob(ABC):
     """A job that keeps its progress and its tables in ``folder``, and resumes from there."""
@@ -53,9 +56,10 @@ class StreamJob(ABC):
         """Process the files in and below ``inbox`` that are new since the last run.
 
         With ``every``, such as ``"5 minutes"``, the query keeps watching; without, it ends once it
-        has caught up. ``max_files`` bounds the size of a batch.
+        has caught up. ``max_files`` bounds the size of a batch. A file is new if its name is,
+        however old it is, so the query remembers every name that it has seen.
         """
-        reader = self.spark.readStream.option("recursiveFileLookup", True)
+        reader = self.spark.readStream.options(recursiveFileLookup=True, maxFileAge=_ANY_FILE_AGE)
         if max_files is not None:
             reader = reader.option("maxFilesPerTrigger", max_files)
         writer = (

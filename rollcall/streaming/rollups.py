@@ -11,8 +11,10 @@ from rollcall import schemas
 from rollcall.catalog import DriverCatalog
 from rollcall.functions.dates import day_literal, utc_day, utc_hour
 from rollcall.functions.measures import sums, total
+from rollcall.operators.enrichment import enrich
 from rollcall.operators.handshakes import days_late, explode_entries_outer, flatten_handshakes
-from rollcall.plans.loads import first_unloaded_day, keyed_daily_table, merge_reports
+from rollcall.operators.rollup import daily_totals
+from rollcall.plans.loads import add_up_totals, first_unloaded_day, keyed_daily_table
 from rollcall.session import cached
 from rollcall.sources.table import Batch
 from rollcall.streaming.job import StreamJob
@@ -24,7 +26,12 @@ _HOURS = f"hour_start TIMESTAMP, {_DRIVER_TOTALS}, n_reports BIGINT"
 
 
 class DailyRollup(StreamJob):
-    """Keeps an enriched daily table current, late reports and the unfinished day included."""
+    """Keeps an enriched daily table current, late reports and the unfinished day included.
+
+    A batch is merged in by writing only its own totals, so a late report does not cost a rewrite of
+    its day. Sums over the table are always right. The rows of one key are added up when they are
+    read, and for good once a day has had many batches.
+    """
 
     reads = schemas.EXPORTED_REPORTS
 
@@ -34,10 +41,14 @@ class DailyRollup(StreamJob):
         self.daily = keyed_daily_table(spark, f"{folder}/daily")
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        merge_reports(rows, self.catalog, self.daily, batch)
+        totals = daily_totals(flatten_handshakes(rows, self.catalog))
+        self.daily.accumulate(enrich(totals, self.catalog), batch, self._add_up)
+
+    def _add_up(self, totals: DataFrame) -> DataFrame:
+        return add_up_totals(totals, self.catalog)
 
     def result(self) -> DataFrame:
-        return self.daily.read()
+        return self._add_up(self.daily.read())
 
 
 class ClosedDays(StreamJob):
@@ -61,7 +72,7 @@ class ClosedDays(StreamJob):
         # A feed that breaks its landing order must not change a published day either.
         unpublished = first_unloaded_day(self.published) or date.min
         is_late = (days_late() > self.grace_days) | (utc_day("rt") < day_literal(unpublished))
-        self.late.append(rows.where(is_late), batch)
+        self.late.accumulate(rows.where(is_late), batch)
 
         with cached(self._tally(rows, is_late)) as tallies:
             clock = utc_day("max(landed_at)")
@@ -123,12 +134,19 @@ class HourlyConnections(StreamJob):
             .withColumn("n_reports", F.lit(1))
         )
         with cached(per_report):
-            counted = self.counted.read(self.counted.partitions_of(per_report))
-            fresh = per_report.join(counted, "report_id", "left_anti")
+            fresh = per_report.join(self._copies_among(per_report), "report_id", "left_anti")
             # Ids are noted last: were they first, a failure in between would lose the counts.
             self.hours.upsert(_sum_hours(fresh), _sum_hours, batch)
-            self.counted.append(fresh.select("report_id", "dt").distinct(), batch)
-        self.counted.compact()
+            self.counted.accumulate(fresh.select("report_id", "dt").distinct(), batch)
+
+    def _copies_among(self, reports: DataFrame) -> DataFrame:
+        """The ids of a batch that were counted before.
+
+        The batch is the build side, which Spark broadcasts if it measures small. So the stored ids
+        of its days are scanned but not shuffled.
+        """
+        counted = self.counted.read(self.counted.partitions_of(reports))
+        return counted.join(reports.select("report_id"), "report_id", "left_semi")
 
     def result(self) -> DataFrame:
         return self.hours.read()

@@ -1,13 +1,17 @@
 """What the streaming jobs show between batches, and after dying in the middle of one."""
 
 import json
+import os
+import time
 from datetime import datetime
+from functools import partialmethod
 from itertools import count
 
 import pyarrow.parquet as pq
 import pytest
 
 from rollcall import schemas
+from rollcall.sources.table import Table
 from rollcall.streaming.groups import GroupSessions, ServerVersions
 from rollcall.streaming.ingest import ExportIngest
 from rollcall.streaming.monitors import ConnectionAlerts, NewVersions, ParseErrorRate
@@ -39,6 +43,15 @@ class Feed:
         return job
 
 
+def rows_in(folder):
+    return sum(pq.read_metadata(file).num_rows for file in folder.rglob("*.parquet"))
+
+
+def backdate(file):
+    a_month_ago = time.time() - 30 * 24 * 3600
+    os.utime(file, (a_month_ago, a_month_ago))
+
+
 @pytest.fixture
 def feed_of(spark, tmp_path):
     return lambda job, *arguments: Feed(spark, tmp_path, job, *arguments)
@@ -116,9 +129,55 @@ def test_a_late_report_joins_sessions_that_end_on_other_days(feed_of):
     chain = [f"2024-01-0{day}T{hour:02}:00" for day in (2, 3, 4) for hour in (5, 11, 17, 23)]
     job = feed.run(*map(report, ["2024-01-01T17:00", *chain, "2024-01-05T05:00:00.000001"]))
     assert tuples(job.result(), "n_reports") == [(1,), (1,), (12,)]
+    out_of_reach = job.sessions.read([jan(5)]).inputFiles()
     job = feed.run(report("2024-01-01T23:00", entries=None))
     assert tuples(job.result(), "n_reports", "connections") == [(1, 1), (14, 13)]
-    assert not any("2024-01-05" in folder for folder in job.sessions.unused_folders())
+    assert job.sessions.read([jan(5)]).inputFiles() == out_of_reach
+
+
+def test_old_sessions_are_not_opened_even_for_a_report_with_a_bad_clock(feed_of, tmp_path):
+    feed = feed_of(GroupSessions)
+    feed.run(report("2024-01-02T12:00"), report("2024-01-20T12:00"))
+    # Corrupted for the test, so that opening it would fail the batch.
+    (old_file,) = (tmp_path / "job/sessions/end_day=2024-01-02").glob("*.parquet")
+    old_file.write_text("no longer Parquet")
+    job = feed.run(report("2000-01-01"), report("2024-01-20T13:00"))
+    assert tuples(job.sessions.read([jan(20)]), "n_reports") == [(2,)]
+
+
+@pytest.mark.parametrize("job", [DailyRollup, ServerVersions])
+def test_a_late_report_writes_one_row_however_many_are_stored(feed_of, catalog, tmp_path, job):
+    feed = feed_of(job, catalog) if job is DailyRollup else feed_of(job)
+    feed.run(*(report("2024-01-01", gid=str(number)) for number in range(50)))
+    before = rows_in(tmp_path / "job")
+    assert feed.run(report("2024-01-01T09:00", gid="7")).result().count() == 50
+    assert rows_in(tmp_path / "job") == before + 1
+
+
+def test_the_rows_of_a_key_are_folded_after_many_batches(feed_of, catalog, monkeypatch):
+    monkeypatch.setattr(Table, "accumulate", partialmethod(Table.accumulate, max_appends=2))
+    feed = feed_of(DailyRollup, catalog)
+    stored_counts = [tuples(feed.run(report("2024-01-01")).daily.read(), "c") for _ in range(3)]
+    assert stored_counts == [[(1,)], [(1,), (1,)], [(3,)]]
+
+
+def test_a_report_file_that_is_a_month_old_counts_once(feed_of, catalog):
+    feed = feed_of(DailyRollup, catalog)
+    feed.run(report("2024-01-01"))
+    feed.land(report("2024-01-01", entry(count=10)))
+    backdate(feed.inbox / "1.parquet")
+    assert [tuples(feed.run().result(), "c") for _ in range(2)] == [[(11,)]] * 2
+
+
+def test_an_export_file_that_is_a_month_old_counts_once(feed_of):
+    feed = feed_of(ExportIngest)
+    (feed.inbox / "new.jsonl").write_text("{}")
+    feed.run()
+    (feed.inbox / "old.jsonl").write_text('{"x": 1, "x": 2}')
+    backdate(feed.inbox / "old.jsonl")
+    feed.run()
+    ledger = tuples(feed.run().result(), "file_name", "ok_lines")
+    assert ledger == [("new.jsonl", 1), ("old.jsonl", 1)]
 
 
 def test_an_older_report_never_replaces_the_current_server_version(feed_of):
