@@ -11,9 +11,11 @@ from rollcall.analytics import (
     runtimes,
     servers,
     sketches,
+    systems,
     traffic,
     upgrades,
 )
+from rollcall.operators.handshakes import flatten_handshakes
 from rollcall.session import work_folder
 from rollcall.sources.dataset import TODAY, Dataset
 
@@ -40,6 +42,13 @@ def os_architecture_cube(spark: SparkSession, folder: str) -> DataFrame:
     return traffic.build_targets(data.reports(), data.catalog())
 
 
+def normalize_os_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Each driver's usage by OS and architecture, with all spellings of one counted together."""
+    data = Dataset(spark, folder)
+    handshakes = flatten_handshakes(data.reports(), data.catalog(), "count", "os", "osa")
+    return systems.usage_by_system(handshakes, data.os_aliases())
+
+
 def connection_spikes(spark: SparkSession, folder: str) -> DataFrame:
     """The days on which a group opened far more connections than usual, and with which driver."""
     return traffic.spikes(Dataset(spark, folder).history())

@@ -6,18 +6,24 @@ import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rollcall.catalog import DriverCatalog
 from rollcall.day_range import DayRange, parse_day
-from rollcall.plans import loads, slices
+from rollcall.plans import archive, audit, feed, loads, slices
 from rollcall.registry import STREAM_JOBS, TABLE_REPORTS, all_queries
 from rollcall.session import build_session
 from rollcall.sources.dataset import read_catalog, read_history, read_reports
 from rollcall.sources.documents import write_documents
-from rollcall.sources.exports import IngestTables, decode_lines, read_export_lines
-from rollcall.sources.table import Table
+from rollcall.sources.exports import (
+    IngestTables,
+    quarantine_table,
+    read_export_lines,
+    valid_reports,
+)
+from rollcall.sources.table import Batch, Table
 
 
 def _catalog(spark: SparkSession, options: Namespace) -> DriverCatalog:
@@ -26,23 +32,24 @@ def _catalog(spark: SparkSession, options: Namespace) -> DriverCatalog:
 
 def _reports(spark: SparkSession, options: Namespace) -> DataFrame:
     if options.format == "json":
-        return decode_lines(read_export_lines(spark, options.reports))
+        quarantine = quarantine_table(spark, options.quarantine) if options.quarantine else None
+        return valid_reports(read_export_lines(spark, options.reports), quarantine)
     if options.format == "ingested":
-        return _existing(IngestTables.at(spark, options.reports).reports, options.reports)
+        return _existing(IngestTables.at(spark, options.reports).reports).read()
     return read_reports(spark, options.reports)
 
 
 def _daily(spark: SparkSession, options: Namespace) -> DataFrame:
     if not options.table:
         raise SystemExit("this job compares the feed with the daily table: give --table")
-    return _existing(loads.daily_table(spark, options.table), options.table)
+    return _existing(loads.daily_table(spark, options.table)).read()
 
 
-def _existing(table: Table, path: str) -> DataFrame:
+def _existing(table: Table) -> Table:
     """A mistyped input must not pass for an empty one, least of all in a replacing backfill."""
-    if table.version() == 0:
-        raise SystemExit(f"there is no table at {path}")
-    return table.read()
+    if not table.exists():
+        raise SystemExit(f"there is no table at {table.path}")
+    return table
 
 
 def _inputs(job: Callable, spark: SparkSession, options: Namespace) -> dict[str, object]:
@@ -68,7 +75,11 @@ def _adopt(spark: SparkSession, options: Namespace) -> None:
 def _load(spark: SparkSession, options: Namespace) -> None:
     """Append every finished day after the last loaded one."""
     table = loads.daily_table(spark, options.table)
-    loads.load_new_days(_reports(spark, options), _catalog(spark, options), table, options.today)
+    load = _reports(spark, options), _catalog(spark, options), table, options.today
+    if options.feed:
+        feed.DocumentFeed(spark, options.feed).load_and_deliver(*load)
+    else:
+        loads.load_new_days(*load)
 
 
 def _backfill(spark: SparkSession, options: Namespace) -> None:
@@ -77,6 +88,9 @@ def _backfill(spark: SparkSession, options: Namespace) -> None:
     load = _reports(spark, options), _catalog(spark, options), table, window
     if options.append:
         loads.append_window(*load)
+    elif options.audit_log:
+        log = audit.audit_log(spark, options.audit_log)
+        audit.append_audited(*load, log, audit.next_load_no(log))
     elif options.journal:
         slices.load_in_slices(*load, slices.slice_journal(spark, options.journal))
     else:
@@ -96,8 +110,22 @@ def _status(spark: SparkSession, options: Namespace) -> None:
 
 
 def _export(spark: SparkSession, options: Namespace) -> None:
-    """Write the daily table to a new folder of JSON documents."""
-    write_documents(_daily(spark, options), options.output)
+    """Write the daily table, or some of its days, to a new folder of JSON documents."""
+    table = _existing(loads.daily_table(spark, options.table))
+    write_documents(table.read(table.days(DayRange(options.start, options.end))), options.output)
+
+
+def _archive(spark: SparkSession, options: Namespace) -> None:
+    """File a delivery of raw reports by day, so that loads read only their window."""
+    lake = archive.report_archive(spark, options.archive)
+    archive.file_reports(read_reports(spark, options.reports), lake, Batch(options.reports))
+
+
+def _expire(spark: SparkSession, options: Namespace) -> None:
+    """Take old days out of the archive, if the daily table holds them."""
+    lake = _existing(archive.report_archive(spark, options.archive))
+    days = archive.expire_loaded_days(lake, _daily(spark, options), options.before)
+    print(f"expired {len(days)} days")
 
 
 def _stream(spark: SparkSession, options: Namespace) -> None:
@@ -143,24 +171,39 @@ def _parser() -> ArgumentParser:
         default="parquet",
         help="Parquet, JSON lines, or the folder of the ingest stream",
     )
+    reports.add_argument("--quarantine", help="table for bad JSON lines; without it they fail")
     today.add_argument("--today", **day, help="the unfinished day; default: today in UTC")
     output.add_argument("--output", help="new Parquet folder; default: show the first rows")
 
     adopt = command("adopt", _adopt, table, catalog)
     adopt.add_argument("--history", required=True, help="Parquet rows of the earlier loader")
 
-    command("load", _load, reports, table, catalog, today)
+    load = command("load", _load, reports, table, catalog, today)
+    load.add_argument("--feed", help="also deliver the new days as documents in this folder")
 
     backfill = command("backfill", _backfill, reports, table, catalog)
     backfill.add_argument("--start", required=True, **day)
     backfill.add_argument("--end", required=True, **day, help="the first day not to load")
     manner = backfill.add_mutually_exclusive_group()
     manner.add_argument("--append", action="store_true", help="keep the stored rows as well")
+    manner.add_argument("--audit-log", help="append, and log what was written in this table")
     manner.add_argument("--journal", help="load in restartable slices, recorded in this folder")
 
     command("reparse", _reparse, table, catalog)
     command("status", _status, table, today)
-    command("export", _export, table).add_argument("--output", required=True)
+
+    export = command("export", _export, table)
+    export.add_argument("--output", required=True)
+    export.add_argument("--start", **day, help="default: the first stored day")
+    export.add_argument("--end", **day, default=date.max, help="the first day not to export")
+
+    filing = command("archive", _archive)
+    filing.add_argument("--reports", required=True, help="Parquet reports, filed once per path")
+    filing.add_argument("--archive", required=True, help="folder of the archive")
+
+    expire = command("expire", _expire, table)
+    expire.add_argument("--archive", required=True, help="folder of the archive")
+    expire.add_argument("--before", required=True, **day, help="the first day that always stays")
 
     stream = command("stream", _stream, catalog)
     stream.add_argument("job", choices=STREAM_JOBS)

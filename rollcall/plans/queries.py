@@ -13,14 +13,27 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollcall import schemas
 from rollcall.catalog import DriverCatalog
 from rollcall.day_range import DayRange
-from rollcall.functions.dates import utc_midnight
+from rollcall.functions.dates import utc_day, utc_midnight
 from rollcall.functions.platform_rules import PARSED_COLUMNS
 from rollcall.operators.handshakes import flatten_handshakes
-from rollcall.plans import late_reports, loads, repair, requests, slices, summaries, wrappers
+from rollcall.plans import (
+    archive,
+    audit,
+    feed,
+    late_reports,
+    loads,
+    repair,
+    requests,
+    slices,
+    summaries,
+    wrappers,
+)
 from rollcall.session import work_folder
 from rollcall.sources.dataset import FULL_DAYS, TODAY, Dataset
+from rollcall.sources.exports import with_entry_totals
 from rollcall.sources.table import Batch, Table
 
 _VISIBLE_TOTALS = ("d", "dv", "gid", "os", "osa", "p", "sv", "dt", "ts", "c")
@@ -37,8 +50,10 @@ def _table_with_history(data: Dataset, catalog: DriverCatalog) -> Table:
     return table
 
 
-def _two_deliveries(reports: DataFrame) -> tuple[DataFrame, DataFrame]:
-    in_first = F.coalesce(F.col("landed_at") < utc_midnight(_SECOND_DELIVERY), F.lit(False))
+def _two_deliveries(
+    reports: DataFrame, second_from: date = _SECOND_DELIVERY
+) -> tuple[DataFrame, DataFrame]:
+    in_first = F.coalesce(F.col("landed_at") < utc_midnight(second_from), F.lit(False))
     return reports.where(in_first), reports.where(~in_first)
 
 
@@ -82,7 +97,7 @@ def scheduled_load_series(spark: SparkSession, folder: str) -> DataFrame:
     runs = []
     for run_day in (date(2023, 12, 25), date(2024, 1, 1), date(2024, 1, 2), TODAY):
         landed = reports.where(F.coalesce("landed_at", "rt") < utc_midnight(run_day))
-        days = loads.load_new_days(landed, catalog, table, run_day)
+        days = loads.load_new_days(landed, catalog, table, run_day).days
         runs.append(table.read(days).select(*_VISIBLE_TOTALS, F.lit(run_day).alias("loaded_on")))
     return reduce(DataFrame.unionByName, runs)
 
@@ -149,7 +164,7 @@ def run_load_requests(spark: SparkSession, folder: str) -> DataFrame:
     table = _table_with_history(data, catalog)
     outcomes = requests.outcome_log(spark, work_folder(spark, "outcomes"))
     requests.run_queue(data.load_requests(), data.reports(), catalog, table, outcomes)
-    return outcomes.read()
+    return outcomes.read().drop("pass_no")
 
 
 def late_report_merge(spark: SparkSession, folder: str) -> DataFrame:
@@ -204,3 +219,50 @@ def group_inventory_upsert(spark: SparkSession, folder: str) -> DataFrame:
     for delivery in _two_deliveries(data.reports()):
         summaries.record_sightings(flatten_handshakes(delivery, catalog), table)
     return table.read()
+
+
+def audited_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Append three windows to the history, and return the log that these loads keep."""
+    data, log = Dataset(spark, folder), audit.audit_log(spark, work_folder(spark, "audit"))
+    reports, catalog = data.reports(), data.catalog()
+    table = _table_with_history(data, catalog)
+    windows = ("20231218", "20240128"), ("20240127", "20240129"), ("20231201", "20231208")
+    for load_no, window in enumerate(windows, 1):
+        audit.append_audited(reports, catalog, table, DayRange.parse(*window), log, load_no)
+    return log.read()
+
+
+def nightly_document_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Load on three nights, twice on the second, and return the documents delivered on each."""
+    data, deliveries = Dataset(spark, folder), feed.DocumentFeed(spark, work_folder(spark, "feed"))
+    reports, catalog = data.reports(), data.catalog()
+    table = _table_with_history(data, catalog)
+    for day in (27, 28, 28, 29):
+        deliveries.load_and_deliver(reports, catalog, table, date(2024, 1, day))
+    delivered = deliveries.read()
+    return delivered.select("delivered_on", "_id", *delivered.drop("delivered_on", "_id").columns)
+
+
+def archive_raw_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """File three deliveries of reports by day, expire old loaded days, and return what is left."""
+    data, lake = Dataset(spark, folder), archive.report_archive(spark, work_folder(spark, "lake"))
+    first, later = _two_deliveries(data.reports(), date(2024, 1, 1))
+    for number, delivery in enumerate((first, *_two_deliveries(later, date(2024, 1, 15)))):
+        archive.file_reports(delivery, lake, Batch("landing", number))
+    archive.expire_loaded_days(lake, data.history(), cut_off=date(2023, 12, 21))
+    return with_entry_totals(lake.read()).selectExpr(
+        *("report_id", "rt", "gid", "mv", "landed_at", "dt"),
+        "array_size(entries.count) AS n_entries",
+        "connections",
+    )
+
+
+def reparse_platforms(spark: SparkSession, folder: str) -> DataFrame:
+    """Bring stored parsed columns up to date, and say which rows and days that changed."""
+    data = Dataset(spark, folder)
+    table = Table(spark, work_folder(spark, "parsed"), f"{schemas.PARSED_HISTORY}, dt DATE", "dt")
+    table.append(data.parsed_history().withColumn("dt", utc_day("ts")))
+    stale = Table(spark, work_folder(spark, "stale"), "row_id BIGINT, is_stale BOOLEAN")
+    days = [date.fromisoformat(day) for day in loads.reparse(table, data.catalog(), stale)]
+    changes = {"was_stale": F.col("is_stale").isNotNull(), "day_rewritten": F.col("dt").isin(days)}
+    return table.read().join(stale.read(), "row_id", "left").withColumns(changes).drop("is_stale")

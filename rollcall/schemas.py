@@ -44,6 +44,11 @@ PARSED = """
 
 DAILY = f"{HISTORY}, {PARSED}, parse_status STRING, dt DATE"
 
+# Daily rows that carry the parsed columns of the loads that wrote them.
+PARSED_HISTORY = f"{HISTORY.replace('_id STRING', 'row_id BIGINT')}, {PARSED}, parse_status STRING"
+
+OS_ALIASES = "alias_id BIGINT, field STRING, spelling STRING, name STRING"
+
 # Daily totals under their full key. Tables that are merged into need the OS version to match on.
 TOTALS = """
     dt DATE, d STRING, dv STRING, gid STRING, os STRING, osa STRING, osv STRING, p STRING,

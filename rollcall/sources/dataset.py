@@ -65,6 +65,14 @@ class Dataset:
             log.warning("%s holds no stored history", self.folder)
             return literal_frame(self.spark, [], schemas.HISTORY)
 
+    def parsed_history(self) -> DataFrame:
+        """Daily rows with the parsed columns that the rules of their time gave."""
+        return self.spark.read.schema(schemas.PARSED_HISTORY).parquet(self.path("parsed_rollup"))
+
+    def os_aliases(self) -> DataFrame:
+        """The known spellings of operating systems and architectures."""
+        return self.spark.read.schema(schemas.OS_ALIASES).parquet(self.path("os_aliases"))
+
     def catalog(self) -> DriverCatalog:
         """The drivers that the loads accept."""
         return read_catalog(self.spark, self.path("driver_catalog"))

@@ -22,6 +22,7 @@ OBJECT_FIELDS = {
 
 DOCUMENTS = f"{schemas.HISTORY}, lver VARIANT, fr VARIANT"
 
+_READ_OPTIONS = {"mode": "FAILFAST", "timeZone": "UTC"}
 _WRITE_OPTIONS = {
     "ignoreNullFields": "true",
     "timeZone": "UTC",
@@ -44,12 +45,22 @@ def write_documents(enriched: DataFrame, folder: str) -> None:
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Documents as flat typed rows. A malformed one fails the read rather than lose its count."""
-    documents = spark.read.schema(DOCUMENTS).options(mode="FAILFAST", timeZone="UTC").json(folder)
-    flat = []
+    documents = spark.read.schema(DOCUMENTS).options(**_READ_OPTIONS).json(folder)
+    return documents.selectExpr(*_flat_columns())
+
+
+def parse_documents(lines: DataFrame) -> DataFrame:
+    """Add the same flat typed values to rows that hold the text of a ``document``."""
+    fields = F.inline(F.array(F.from_json("document", DOCUMENTS, _READ_OPTIONS)))
+    return lines.select("*", fields).selectExpr(*lines.columns, *_flat_columns())
+
+
+def _flat_columns() -> list[str]:
+    flat = StructType.fromDDL(schemas.HISTORY).fieldNames()
     for field, columns in OBJECT_FIELDS.items():
         paths = {field: "$"} | {column: f"$.{key}" for key, column in columns.items()}
         flat += [f"{decode(field, StringType(), path)} AS {name}" for name, path in paths.items()]
-    return documents.selectExpr(*StructType.fromDDL(schemas.HISTORY).names, *flat)
+    return flat
 
 
 def imported_table(spark: SparkSession, path: str) -> Table:

@@ -42,6 +42,15 @@ PLATFORMS = [
     "cfg=0x1f GCC 12.1",
 ]
 SPELLINGS = ["a", "a", "A", None]
+ALIASES = [
+    ("os", " A ", "First"),
+    ("os", "a", " Corrected"),
+    ("os", "A", None),
+    ("os", None, "Nothing"),
+    ("OSA", "a", "Wrong field"),
+    ("osa", "\ta", "Tab"),
+    (None, "", ""),
+]
 STORED_PERIODS = [("2023-08-28", 3), ("2023-10-02", 20), ("2023-10-26", 60)]
 OFFSETS = [timedelta(0), timedelta(microseconds=-1), timedelta(microseconds=1), timedelta(hours=6)]
 
@@ -57,6 +66,11 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         "stored_rollup": [_stored(chance, number) for number in range(1800)],
         "driver_catalog": [{"d": d, "family": family} for d, family in DEFAULT_FAMILIES.items()],
         "load_requests": [_request(chance, number) for number in chance.sample(range(-9, 99), 20)],
+        "parsed_rollup": [_parsed(chance, number) for number in range(200)],
+        "os_aliases": [
+            {"alias_id": number, "field": field, "spelling": spelling, "name": name}
+            for number, (field, spelling, name) in enumerate(ALIASES)
+        ],
     }
 
 
@@ -137,6 +151,11 @@ def _stored(chance: random.Random, number: int) -> dict:
     ) | ({"d": "anonymous", "gid": None, "c": 0} if number < 3 else {})
 
 
+def _parsed(chance: random.Random, number: int) -> dict:
+    row = _stored(chance, number) | {"row_id": number, "parse_status": "no_platform"}
+    return row | chance.choice([{"p": None}] * 6 + [{}, {"p": None, "fr": ""}])
+
+
 def _request(chance: random.Random, request_id: int) -> dict:
     dates = ["20231220", "20240103", "20240110"] * 3 + [
         None,

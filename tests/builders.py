@@ -20,6 +20,8 @@ SCHEMAS = {
     "stored_rollup": schemas.HISTORY,
     "driver_catalog": schemas.CATALOG,
     "load_requests": schemas.LOAD_REQUESTS,
+    "parsed_rollup": schemas.PARSED_HISTORY,
+    "os_aliases": schemas.OS_ALIASES,
 }
 
 _serial = count(1)

@@ -9,8 +9,6 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-TABLES = ("handshake_reports", "report_lines", "stored_rollup", "driver_catalog", "load_requests")
-
 
 def _plain(value):
     if isinstance(value, datetime) and value.tzinfo is not None:
@@ -32,10 +30,9 @@ def run_sql(folder: str, sql: str) -> list[dict]:
     """The rows of a DuckDB query over a dataset folder."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in TABLES:
-            path = Path(folder, f"{name}.parquet")
+        for path in Path(folder).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.read_parquet(str(files)).create_view(name)
+            connection.read_parquet(str(files)).create_view(path.stem)
         result = connection.sql(sql)
         names, rows = result.columns, result.fetchall()
     return [dict(zip(names, map(_plain, row), strict=True)) for row in rows]

@@ -48,6 +48,48 @@ def test_backfill_from_json_lines(spark, run, tmp_path):
     assert tuples(daily_table(spark, str(tmp_path / "t")).read(), "d", "c") == [("nodejs", 4)]
 
 
+def test_bad_json_lines_fail_a_backfill_unless_they_are_quarantined(spark, run, tmp_path):
+    def export(*times):
+        lines = (json.dumps({"rt": rt, "entries": [entry(count=4)]}) for rt in times)
+        (tmp_path / "raw.txt").write_text("\n".join(lines))
+
+    load = "backfill --reports ~/raw.txt --format json --table ~/t --start 20240101 --end 20240102"
+    table = daily_table(spark, str(tmp_path / "t"))
+    export("2024-01-01T10:00:00Z", "2024-01-01T11:00:00Z")
+    run(load)
+    export("2024-01-01T10:00:00Z", "01/01/2024 11:00")
+    with pytest.raises(ValueError, match="bad_time"):
+        run(load)
+    assert tuples(table.read(), "c") == [(8,)]
+
+    run(f"{load} --quarantine ~/bad")
+    assert tuples(table.read(), "c") == [(4,)]
+    assert tuples(spark.read.parquet(str(tmp_path / "bad")), "status") == [("bad_time",)]
+
+
+def test_exporting_a_window_opens_no_other_day(spark, run, tmp_path):
+    days = (stored(f"2024-01-0{day}") for day in (1, 2, 3))
+    history_of(spark, *days).write.parquet(str(tmp_path / "old"))
+    run("adopt --history ~/old --table ~/daily")
+    # Corrupted for the test, so that opening them would fail the export.
+    for file in tmp_path.glob("daily/dt=2024-01-0[13]/*.parquet"):
+        file.write_text("no longer Parquet")
+    run("export --table ~/daily --output ~/documents --start 20240102 --end 20240103")
+    assert tuples(spark.read.json(str(tmp_path / "documents")), "day") == [(2,)]
+
+
+def test_from_the_archive_to_the_feed_and_the_audit_log(spark, run, tmp_path):
+    reports = reports_of(spark, report("2024-01-01"), report("2024-01-02"))
+    reports.write.parquet(str(tmp_path / "raw"))
+    run("archive --reports ~/raw --archive ~/lake")
+    run("load --reports ~/lake --table ~/daily --today 20240102 --feed ~/feed")
+    assert tuples(spark.read.json(str(tmp_path / "feed")), "day") == [(1,)]
+    run("expire --archive ~/lake --table ~/daily --before 20240110")
+    run("backfill --reports ~/lake --table ~/daily --start 20240101 --end 20240103 --audit-log ~/a")
+    written = spark.read.parquet(str(tmp_path / "a")).where("kind = 'written'")
+    assert tuples(written, "load_no", "n_rows") == [(1, 1)]
+
+
 def test_stream_against_the_daily_table(spark, catalog, run, tmp_path):
     reports_of(spark, report("2024-01-01")).write.parquet(str(tmp_path / "inbox"))
     history_of(spark, stored("2023-12-01", dv="3.0")).write.parquet(str(tmp_path / "old"))
