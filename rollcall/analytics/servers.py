@@ -37,11 +37,15 @@ def version_intervals(reports: DataFrame, slot_seconds: int = 600) -> DataFrame:
     No task sorts a whole group. Runs of one version are found within short slots of time, and only
     the first and last run of each slot meet those of the group's other slots to be stitched.
     """
+    # The greatest version of an instant is the last in the order that its slot needs anyway.
+    in_order = Window.partitionBy("gid", "slot").orderBy("rt", "sv")
     observations = (
-        reports.dropna(subset=["gid", "rt", "mv"])
-        .groupBy("gid", "rt")
-        .agg(F.max("mv").alias("sv"))
+        reports.selectExpr("gid", "rt", "mv AS sv")
+        .dropna()
+        .distinct()
         .withColumn("slot", time_slot("rt", slot_seconds))
+        .withColumn("next_rt", F.lead("rt").over(in_order))
+        .where("next_rt IS DISTINCT FROM rt")
     )
     return _stitch(_runs_within_slots(observations))
 
@@ -72,20 +76,16 @@ def _stitch(runs: DataFrame) -> DataFrame:
     # group's remaining runs share the null lane.
     lane = F.expr("if(previous_sv IS NOT NULL AND valid_to IS NOT NULL, slot, NULL)")
     in_lane = Window.partitionBy("gid", "lane").orderBy("rt")
+    opening = F.expr("if(previous_sv IS DISTINCT FROM sv, struct(rt, previous_sv), NULL)")
     return (
         runs.withColumn("lane", lane)
         .withColumn("previous_sv", F.coalesce("previous_sv", F.lag("sv").over(in_lane)))
         .withColumn("valid_to", F.coalesce("valid_to", F.lead("rt").over(in_lane)))
-        .withColumn("run", F.count_if(F.expr("previous_sv IS DISTINCT FROM sv")).over(in_lane))
-        .groupBy("gid", "lane", "run", "sv")
-        .agg(
-            F.min("rt").alias("valid_from"),
-            F.max_by("valid_to", "rt").alias("valid_to"),
-            F.min_by("previous_sv", "rt").alias("previous_sv"),
-            F.sum("n").alias("n_observations"),
-        )
+        .withColumn("run", F.last(opening, ignorenulls=True).over(in_lane))
+        .groupBy("gid", "lane", F.col("run.rt").alias("valid_from"), "run.previous_sv", "sv")
+        .agg(F.max_by("valid_to", "rt").alias("valid_to"), F.sum("n").alias("n_observations"))
         .withColumn("is_current", F.col("valid_to").isNull())
-        .drop("lane", "run")
+        .drop("lane")
     )
 
 

@@ -26,6 +26,7 @@ def recent_rows(daily: DataFrame, days: int) -> DataFrame:
 
 def driver_calendar(daily: DataFrame) -> DataFrame:
     """One row per driver ``d`` and day ``dt`` from the table's first day to its last."""
-    drivers = daily.select("d").distinct()
-    days = F.sequence(first_day(daily), last_day(daily))
-    return drivers.withColumn("days", days).select("d", F.explode("days").alias("dt"))
+    spans = daily.groupBy("d").agg(F.min("ts").alias("first"), F.max("ts").alias("last"))
+    # One row for each driver name passes through these windows.
+    days = F.sequence(utc_day("min(first) OVER ()"), utc_day("max(last) OVER ()"))
+    return spans.withColumn("days", days).select("d", F.explode("days").alias("dt"))

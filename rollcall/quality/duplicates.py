@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall import schemas
+from rollcall.session import materialize
 from rollcall.sources.table import Table
 
 DISTINCT_REPORTS = f"{schemas.REPORTS}, n_rows BIGINT, n_ids BIGINT"
@@ -16,15 +17,30 @@ def distinct_reports_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, DISTINCT_REPORTS)
 
 
-def distinct_reports(reports: DataFrame) -> DataFrame:
+def distinct_reports(reports: DataFrame, max_ids: int = 100_000) -> DataFrame:
     """One row per distinct content, with its least id, first landing, and numbers of rows and ids.
 
-    Contents are compared in full rather than by hash. Copies collapse before the shuffle, so a
-    report that was sent a billion times is no hot key.
+    Contents are compared in full, and shuffled once: copies collapse before that, and carry their
+    few ids with them. A narrow pass first finds the times and groups with over ``max_ids`` rows.
+    Only their reports take a second shuffle, which counts ids without gathering them, so that a
+    report that was resent a billion times is no hot key.
     """
+    moment = F.xxhash64("rt", "gid", "mv").alias("moment")
+    crowded = reports.groupBy(moment).count().where(F.col("count") > max_ids).select("moment")
+    crowded = materialize(crowded, "crowded-moments")
+    gathered = F.size(F.collect_set("report_id")).cast("long")
+    if crowded.isEmpty():
+        return _collapse(reports, gathered)
+    usual, flooded = (
+        reports.select("*", moment).join(crowded, "moment", how) for how in ("anti", "semi")
+    )
+    return _collapse(usual, gathered).union(_collapse(flooded, F.count_distinct("report_id")))
+
+
+def _collapse(reports: DataFrame, n_ids: Column) -> DataFrame:
     return reports.groupBy("rt", "gid", "mv", "entries").agg(
         F.min("report_id").alias("report_id"),
         F.min("landed_at").alias("landed_at"),
         F.count("*").alias("n_rows"),
-        F.count_distinct("report_id").alias("n_ids"),
+        n_ids.alias("n_ids"),
     )

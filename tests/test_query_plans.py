@@ -5,15 +5,17 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from rollcall.analytics import traffic
+from rollcall.analytics import servers, traffic
 from rollcall.day_range import DayRange
 from rollcall.functions.dates import utc_day
 from rollcall.operators.enrichment import enrich
 from rollcall.operators.rollup import roll_up
-from rollcall.quality import coverage, feed
+from rollcall.operators.timeline import driver_calendar
+from rollcall.quality import coverage, duplicates, feed
 from rollcall.sources.dataset import FULL_DAYS, TODAY, Dataset, read_reports
 from rollcall.sources.exports import decode_lines
 from tests.builders import report, reports_of
+from tests.comparison import assert_same_rows, records
 
 
 @pytest.fixture
@@ -67,7 +69,28 @@ def test_a_filter_on_a_parsed_column_does_not_multiply_the_catalog(data, catalog
 
 def test_a_line_is_parsed_once_whatever_is_filtered(data, plan_of):
     plan = plan_of(decode_lines(data.report_lines()).where("status = 'ok' AND gid > '5'"))
-    assert plan.count("parseJson") == 1
+    assert len(re.findall(r"parseJson\(concat\(\[, json_text", plan)) == 1
+    assert steps(plan, "Python") == 1
+
+
+def test_whole_reports_are_shuffled_once_to_remove_copies(data, plan_of):
+    plan = plan_of(duplicates.distinct_reports(data.reports()))
+    assert (steps(plan, "Scan"), steps(plan, "Exchange")) == (1, 1)
+
+
+def test_floods_of_resends_take_another_plan_to_the_same_rows(spark, awkward_data):
+    reports = Dataset(spark, awkward_data).reports()
+    usual, flooded = (duplicates.distinct_reports(reports, limit) for limit in (10_000, 2))
+    assert_same_rows(records(flooded), records(usual))
+
+
+def test_the_calendar_of_drivers_takes_one_scan(data, plan_of):
+    assert steps(plan_of(driver_calendar(data.history())), "Scan") == 1
+
+
+def test_version_intervals_sort_only_for_their_two_windows(data, plan_of):
+    plan = plan_of(servers.version_intervals(data.reports()))
+    assert steps(plan, "Sort") == 2
 
 
 def test_top_groups_are_cut_before_the_shuffle_by_driver(data, plan_of):
