@@ -81,7 +81,7 @@ class ShardTree:
         The key alone decides. Rows with equal keys, or with null ones, stay together. Columns with
         the three names are replaced and all others kept.
         """
-        return _unpack(self._descend(rows, key), rows, LEVELS)
+        return self._descend(rows, key, LEVELS).select("row.*", *LEVELS)
 
     def lay_out(self, rows: DataFrame, key: str = "doc_id", bucket_bits: int = 10) -> DataFrame:
         """Like ``place``, and number each shard's rows from 0 in a seeded order, as ``slot``.
@@ -90,19 +90,19 @@ class ShardTree:
         independent pieces, which does not change the result.
         """
         numbered = with_position(
-            self._descend(rows, key),
+            self._descend(rows, key, (*LEVELS, "slot")),
             group=["shard"],
             draw=F.xxhash64("key_hash"),
             ties=[F.xxhash64(F.col("row").cast("string"))],
             bucket_bits=bucket_bits,
         )
-        return _unpack(numbered.withColumnRenamed("position", "slot"), rows, (*LEVELS, "slot"))
+        return numbered.select("row.*", *LEVELS, F.col("position").alias("slot"))
 
-    def _descend(self, rows: DataFrame, key: str) -> DataFrame:
-        """Each whole ``row`` with the hash of its key and the names along its path."""
+    def _descend(self, rows: DataFrame, key: str, replaced: tuple[str, ...]) -> DataFrame:
+        """Each ``row``, less the replaced columns, with its key's hash and its path's names."""
         key_hash = F.xxhash64(F.lit(self._seed), F.col(key).cast("string"))
-        placed = rows.select(F.struct("*").alias("row"), key_hash.alias("key_hash"))
-        placed = placed.withColumn("node", F.lit(self._nodes[()]))
+        row, root = F.struct("*").dropFields(*replaced), F.lit(self._nodes[()])
+        placed = rows.select(row.alias("row"), key_hash.alias("key_hash"), root.alias("node"))
         for depth in range(len(LEVELS)):
             winner = F.array_min(self._race(F.col("node"), depth))
             # A generator, unlike a projection, is never folded into the next level's expression.
@@ -160,8 +160,3 @@ def _draw(child: Column) -> Column:
 def _constant(value: list, kind: str) -> Column:
     """A nested literal that stays one expression however large the tree is."""
     return F.from_json(F.lit(json.dumps(value)), kind)
-
-
-def _unpack(placed: DataFrame, rows: DataFrame, added: tuple[str, ...]) -> DataFrame:
-    kept = [name for name in rows.columns if name.lower() not in added]
-    return placed.select(*(F.col("row")[name].alias(name) for name in kept), *added)
