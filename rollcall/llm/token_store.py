@@ -152,7 +152,7 @@ class TokenStore:
             texts.coalesce(cores * max(splits // (cores * _SPLITS_PER_TASK), 1))
             .mapInArrow(compress, _FRAMES)
             .repartitionById(len(bounds) + 1, "part")
-            .sortWithinPartitions(F.coalesce("doc_id", F.lit(_NULL_ID)), "text_key")
+            .sortWithinPartitions(*ROW_KEY)
             .mapInArrow(write, from_arrow_schema(_FILES))
         )
         # One row for each file passes through this window.
@@ -239,6 +239,8 @@ def _parts(keys: pa.RecordBatch, bounds: np.ndarray) -> np.ndarray:
     """The part of each row. An id that fills several parts is spread over them by text hash."""
     ids = keys["doc_id"].fill_null(_NULL_ID).to_numpy()
     lowest, highest = bounds.searchsorted(ids), bounds.searchsorted(ids, "right")
+    # Null ids are filed as the least id, whose own rows must not come before them.
+    lowest = np.where((ids == _NULL_ID) & np.asarray(keys["doc_id"].is_valid()), highest, lowest)
     rank = (keys["text_key"].to_numpy() >> 32) + 2**31
     return lowest + (rank * (highest - lowest + 1) >> 32)
 
