@@ -16,9 +16,10 @@ _ROWS_PER_SUM = 1 << 20
 
 
 def recut(batches: Batches, cost: Callable[[pa.RecordBatch], np.ndarray], limit: int) -> Batches:
-    """Slice batches so that the rows of each cost at most ``limit`` plus the cost of one row."""
+    """Slice batches so that the rows of each, but for the last, cost less than ``limit``."""
     for batch in filter(len, batches):
-        cuts = np.flatnonzero(np.diff(np.cumsum(cost(batch), dtype=np.int64) // limit)) + 1
+        spent_before = np.append(0, np.cumsum(cost(batch), dtype=np.int64)[:-1])
+        cuts = np.flatnonzero(np.diff(spent_before // limit)) + 1
         for start, stop in pairwise([0, *cuts, len(batch)]):
             yield batch.slice(start, stop - start)
 
@@ -36,6 +37,7 @@ def summed(counts: Iterable[tuple[pa.Array, pa.Array]]) -> Batches:
         if sum(map(len, held)) >= _ROWS_PER_SUM:
             yield from _sum_by_key(held)
             held = []
+            pa.default_memory_pool().release_unused()
     if held:
         yield from _sum_by_key(held)
 

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.llm.arrays import Batches, octets, scramble, summed, text_batches
-from rollcall.llm.frames import ROW_KEY, keyed_texts, text_bytes
+from rollcall.llm.frames import ROW_KEY, keyed_texts, small_batches, text_bytes
 from rollcall.llm.words import SPACE, Words
 from rollcall.session import materialize, on_all_cores
 
@@ -74,7 +74,8 @@ class ContextMixer:
             raise ValueError(f"table_bits must be from {_PAGE_BITS} to 27")
         texts = on_all_cores(docs.select(text_bytes().alias("text")))
         seen = texts.mapInArrow(_count_events, "key long, count long")
-        events = materialize(seen.groupBy("key").agg(F.sum("count").alias("count")), "events")
+        with small_batches(docs.sparkSession):
+            events = materialize(seen.groupBy("key").agg(F.sum("count").alias("count")), "events")
         learners = max(math.ceil(events.count() / _EVENTS_PER_LEARNER), 1)
         table = docs.sparkSession.sparkContext.broadcast(_bit_counts(events, 2**table_bits))
         return cls(table, _learn_parameters(events, table, learners))
@@ -85,11 +86,13 @@ class ContextMixer:
         Scoring teaches the model nothing, so a score depends on the text alone and copies tie.
         """
         score = partial(_score, table=self.table, parameters=self.parameters)
-        return (
+        costs = (
             on_all_cores(keyed_texts(docs))
             .mapInArrow(score, "doc_id long, text_key long, n_bytes long, bits double")
             .withColumn("bits_per_byte", F.col("bits") / F.col("n_bytes"))
         )
+        with small_batches(docs.sparkSession):
+            return materialize(costs, "coding-costs")
 
 
 class _Prediction:
@@ -237,8 +240,13 @@ def _learn_parameters(events: DataFrame, table: Broadcast, learners: int) -> np.
     return parameters
 
 
+def byte_costs(events: np.ndarray, table: np.ndarray, parameters: np.ndarray) -> np.ndarray:
+    """The cost in bits of each event's lowest byte, after the history in its higher ones."""
+    predictions = (_Prediction(step, table, parameters, leave_out=False) for step in _steps(events))
+    return np.concatenate([prediction.costs() for prediction in predictions])
+
+
 def _score(batches: Batches, table: Broadcast, parameters: np.ndarray) -> Batches:
-    predict = partial(_Prediction, table=table.value, parameters=parameters, leave_out=False)
     for batch in text_batches(batches):
         words = Words.split(batch["text"])
         n_bytes = np.diff(words.starts[words.first]) + 1
@@ -246,7 +254,7 @@ def _score(batches: Batches, table: Broadcast, parameters: np.ndarray) -> Batche
         for events in _events(words):
             encoded = pa.array(events).dictionary_encode()
             distinct = encoded.dictionary.to_numpy().view(np.uint64)
-            costs = np.concatenate([predict(step).costs() for step in _steps(distinct)])
+            costs = byte_costs(distinct, table.value, parameters)
             texts, owners = np.split(owners, [len(events)])
             bits += np.bincount(texts, costs[encoded.indices.to_numpy()], len(batch))
         keys = batch.select(ROW_KEY)

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
+from rollcall.session import overriding
+
 ROW_KEY = ("doc_id", "text_key")
 MAX_BROADCAST_BYTES = 32 << 20
 
@@ -29,6 +32,11 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     )
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Send texts to Python a few MB at a time. Both sides buffer several copies of a batch."""
+    return overriding(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20)})
+
+
 def keyed_rows(docs: DataFrame) -> DataFrame:
     """The row key beside the whole ``row``, in which no column can clash with a working one."""
     return docs.select("doc_id", text_key().alias("text_key"), F.struct("*").alias("row"))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.llm.arrays import Batches, summed, text_batches
-from rollcall.llm.frames import ROW_KEY, keyed_texts, text_bytes
+from rollcall.llm.frames import ROW_KEY, keyed_texts, small_batches, text_bytes
 from rollcall.llm.words import Words
 from rollcall.session import materialize, on_all_cores
 
@@ -45,7 +45,8 @@ class UnigramModel:
         texts = on_all_cores(docs.select(text_bytes().alias("text")))
         seen = texts.mapInArrow(_count_words, "key binary, count long")
         totals = seen.groupBy(F.col("key").alias("word")).agg(F.sum("count").alias("count"))
-        counts = materialize(totals, "word-counts")
+        with small_batches(docs.sparkSession):
+            counts = materialize(totals, "word-counts")
         words, distinct = counts.agg(F.sum("count"), F.count("*")).first()
         ends = docs.count()
         return cls(counts, ends, (words or 0) + ends, distinct + (ends > 0))
@@ -58,8 +59,9 @@ class UnigramModel:
         is exact and does not depend on that number.
         """
         common = docs.sparkSession.sparkContext.broadcast(self._most_common(common_words))
-        texts = on_all_cores(keyed_texts(docs))
-        parts = materialize(texts.mapInArrow(partial(_score, common=common), _PARTS), "word-scores")
+        scored = on_all_cores(keyed_texts(docs)).mapInArrow(partial(_score, common=common), _PARTS)
+        with small_batches(docs.sparkSession):
+            parts = materialize(scored, "word-scores")
         count = F.coalesce("count", F.lit(0))
         rare = (
             parts.select(*ROW_KEY, F.explode("rare").alias("word"))
@@ -84,15 +86,14 @@ class UnigramModel:
             )
         )
 
-    def _most_common(self, limit: int) -> dict[bytes, int]:
+    def _most_common(self, limit: int) -> pa.Table:
         """The counts of the most frequent short words, at most ``limit`` of them."""
         short = self.counts.where(F.octet_length("word") <= _COMMON_WORD_BYTES)
         # N tokens have fewer than sqrt(2N) different counts.
         spectrum = short.groupBy("count").agg(F.count("*").alias("words")).toArrow()
         counts, words = (column.to_numpy() for column in spectrum.sort_by("count").columns)
         too_rare = counts[np.cumsum(words[::-1])[::-1] > limit].max(initial=0)
-        common = short.where(F.col("count") > int(too_rare)).toArrow()
-        return dict(zip(common["word"].to_pylist(), common["count"].to_pylist(), strict=True))
+        return short.where(F.col("count") > int(too_rare)).toArrow().combine_chunks()
 
 
 def _count_words(batches: Batches) -> Batches:
@@ -104,10 +105,9 @@ def _score(batches: Batches, common: Broadcast) -> Batches:
     """Each text's sums over its common words, and the list of its other words."""
     for batch in text_batches(batches):
         words = Words.split(batch["text"])
-        tokens, count_of = words.as_arrow(), common.value.get
-        encoded = tokens.dictionary_encode()
-        distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
-        counts = np.array([count_of(word, 0) for word in distinct])[encoded.indices.to_numpy()]
+        tokens = words.as_arrow()
+        places = pc.index_in(tokens, common.value["word"])
+        counts = common.value["count"].take(places).fill_null(0).to_numpy()
         known = counts > 0
         owners = words.owners()[known]
         n_known = np.bincount(owners, minlength=len(batch))
