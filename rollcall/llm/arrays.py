@@ -11,7 +11,6 @@ import pyarrow.compute as pc
 
 Batches = Iterator[pa.RecordBatch]
 
-_TEXT_BYTES_PER_BATCH = 1 << 21
 _ROWS_PER_SUM = 1 << 20
 
 
@@ -24,9 +23,9 @@ def recut(batches: Batches, cost: Callable[[pa.RecordBatch], np.ndarray], limit:
             yield batch.slice(start, stop - start)
 
 
-def text_batches(batches: Batches) -> Batches:
-    """Slices with about 2 MB of ``text`` each, so that arrays with a value per byte stay small."""
-    return recut(batches, lambda rows: pc.binary_length(rows["text"]), _TEXT_BYTES_PER_BATCH)
+def text_batches(batches: Batches, size: int = 2 << 20) -> Batches:
+    """Slices with about ``size`` bytes of ``text``, so that arrays over their bytes stay small."""
+    return recut(batches, lambda rows: pc.binary_length(rows["text"]), size)
 
 
 def summed(counts: Iterable[tuple[pa.Array, pa.Array]]) -> Batches:

@@ -32,9 +32,9 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     )
 
 
-def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+def small_batches(spark: SparkSession, size: int = 4 << 20) -> AbstractContextManager[None]:
     """Send texts to Python a few MB at a time. Both sides buffer several copies of a batch."""
-    return overriding(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20)})
+    return overriding(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(size)})
 
 
 def keyed_rows(docs: DataFrame) -> DataFrame:

@@ -22,7 +22,8 @@ from rollcall.llm.corpus import (
 from rollcall.llm.frames import ROW_KEY, join_on, text_bytes
 from rollcall.llm.quality import fit_quality_model
 from rollcall.llm.sharding import ShardTree
-from rollcall.llm.token_store import Encoding, TokenStore
+from rollcall.llm.token_ids import Encoding
+from rollcall.llm.token_store import TokenStore
 from rollcall.llm.top_k import ThresholdSearch, quantize
 from rollcall.llm.unigram import UnigramModel
 from rollcall.llm.url_filter import ALLOW, BLOCK, RuleMiner, judge_urls, listed_verdicts, url_part

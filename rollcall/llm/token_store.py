@@ -14,22 +14,18 @@ from __future__ import annotations
 
 import hashlib
 import math
-import os
 import struct
 from collections.abc import Iterator
 from contextlib import closing
-from dataclasses import dataclass
 from functools import partial
 from itertools import chain, groupby
 from operator import itemgetter
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from tokenizers import Tokenizer
 from zstandard import (
     ZstdCompressionDict,
     ZstdCompressor,
@@ -38,9 +34,10 @@ from zstandard import (
     train_dictionary,
 )
 
-from rollcall.llm.arrays import Batches, ranges
+from rollcall.llm.arrays import Batches, ranges, text_batches
 from rollcall.llm.files import DraftFile, RangeReader, each_row
-from rollcall.llm.frames import ROW_KEY, keyed_texts
+from rollcall.llm.frames import ROW_KEY, keyed_texts, small_batches
+from rollcall.llm.token_ids import Encoding, Packer
 from rollcall.session import on_all_cores
 from rollcall.sources.folder import Folder
 
@@ -58,60 +55,13 @@ _FILES = pa.schema(
 
 _NULL_ID = -(2**63)
 _SHORT_TEXT_BYTES = 8192
+_TEXT_BYTES_PER_BATCH = 8 << 20
 _TOKENS_PER_BATCH = 1 << 20
 _DOCUMENTS_PER_FILE = 1 << 19
-_CACHED_WORDS = 1 << 20
-_CACHED_WORD_BYTES = 32
 # A task's cache of words starts empty, and pays off better over several splits of the input.
 _SPLITS_PER_TASK = 4
 
 
-@dataclass(frozen=True)
-class Encoding:
-    """A ``tokenizers`` definition, and the id that ends each document.
-
-    ``by_word`` promises that no token spans or records white space. Each distinct word is then
-    encoded once and remembered, which is several times faster.
-    """
-
-    definition: str
-    end_id: int
-    id_bytes: int
-    by_word: bool
-
-    @classmethod
-    def load(
-        cls, name: str, end_id: int, by_word: bool = False, folder: str | None = None
-    ) -> Encoding:
-        """Read a tokenizer file from ``folder``, by default the one named by ``TOKENIZER_DIR``."""
-        definition = Path(folder or os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
-        highest = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
-        return cls(definition, end_id, 2 if highest < 2**16 else 4, by_word)
-
-
-class _Serializer(dict):
-    """Turns UTF-8 texts into packed ids. As a mapping it holds the ids of words seen so far."""
-
-    def __init__(self, encoding: Encoding):
-        self._encoding = encoding
-        self._tokenizer = Tokenizer.from_str(encoding.definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._format = "<%dH" if encoding.id_bytes == 2 else "<%dI"
-        self._end = struct.pack(self._format % 1, encoding.end_id)
-
-    def __call__(self, text: bytes) -> bytes:
-        pieces = text.split() if self._encoding.by_word else [text]
-        return b"".join(map(self.__getitem__, pieces)) + self._end
-
-    def __missing__(self, piece: bytes) -> bytes:
-        ids = self._tokenizer.encode(piece.decode(errors="replace"), add_special_tokens=False).ids
-        packed = struct.pack(self._format % len(ids), *ids)
-        if len(piece) <= _CACHED_WORD_BYTES and len(self) < _CACHED_WORDS:
-            self[piece] = packed
-        return packed
-
-
 class TokenStore:
     """The token files in one folder."""
 
@@ -157,7 +107,9 @@ class TokenStore:
         )
         # One row for each file passes through this window.
         so_far = F.sum("n_tokens").over(Window.orderBy("part", "number"))
-        files.withColumn("start", so_far - F.col("n_tokens")).write.parquet(self._manifest_path())
+        manifest = files.withColumn("start", so_far - F.col("n_tokens"))
+        with small_batches(self._spark, _TEXT_BYTES_PER_BATCH):
+            manifest.write.parquet(self._manifest_path())
 
     def manifest(self) -> DataFrame:
         """One row for each token file, with the number of ids before it as ``start``."""
@@ -200,8 +152,8 @@ def _sample(docs: DataFrame, encoding: Encoding, size: int, count: int) -> list[
     """The packed ids of the ``size`` short documents with the least hashes."""
 
     def serialize(batches: Batches) -> Batches:
-        packed = map(_Serializer(encoding), map(itemgetter("text"), each_row(batches)))
-        yield pa.record_batch({"ids": pa.array(packed, pa.binary())})
+        pack = Packer(encoding)
+        return (pa.record_batch({"ids": pack(batch["text"])}) for batch in text_batches(batches))
 
     draw = F.shiftrightunsigned(F.xxhash64(*ROW_KEY), 2)
     likely = draw <= math.ceil(2**62 * min(2 * size / max(count, 1), 1))
@@ -221,12 +173,12 @@ def _train(samples: list[bytes], size: int) -> bytes:
 def _compress(
     batches: Batches, encoding: Encoding, dictionary: bytes, bounds: np.ndarray
 ) -> Batches:
-    serialize = _Serializer(encoding)
+    pack = Packer(encoding)
     compressor = ZstdCompressor(
         dict_data=ZstdCompressionDict(dictionary), write_checksum=True, write_dict_id=False
     )
-    for batch in batches:
-        packed = [serialize(text.as_py()) for text in batch["text"]]
+    for batch in text_batches(batches, _TEXT_BYTES_PER_BATCH):
+        packed = pack(batch["text"])
         yield (
             batch.select(ROW_KEY)
             .append_column("part", pa.array(_parts(batch, bounds), pa.int32()))
