@@ -16,6 +16,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +24,10 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from zstandard import compress, decompress
 
 from rollcall.llm.arrays import Batches, octets, scramble, summed, text_batches
+from rollcall.llm.files import each_row
 from rollcall.llm.frames import ROW_KEY, keyed_texts, small_batches, text_bytes
 from rollcall.llm.words import SPACE, Words
 from rollcall.session import materialize, on_all_cores
@@ -77,7 +80,9 @@ class ContextMixer:
         with small_batches(docs.sparkSession):
             events = materialize(seen.groupBy("key").agg(F.sum("count").alias("count")), "events")
         learners = max(math.ceil(events.count() / _EVENTS_PER_LEARNER), 1)
-        table = docs.sparkSession.sparkContext.broadcast(_bit_counts(events, 2**table_bits))
+        context = docs.sparkSession.sparkContext
+        tasks = min(learners, context.defaultParallelism)
+        table = context.broadcast(_bit_counts(events, 2**table_bits, tasks))
         return cls(table, _learn_parameters(events, table, learners))
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -181,7 +186,7 @@ def _count_events(batches: Batches) -> Batches:
     )
 
 
-def _bit_counts(events: DataFrame, size: int) -> np.ndarray:
+def _bit_counts(events: DataFrame, size: int, tasks: int) -> np.ndarray:
     """The zeros and ones seen in each slot. Tasks tally them and then add them up page by page."""
 
     def tally(batches: Batches) -> Batches:
@@ -190,24 +195,18 @@ def _bit_counts(events: DataFrame, size: int) -> np.ndarray:
             slots, _, bits = _slots(step, size)
             np.add.at(cells, (2 * slots + bits).ravel(), np.tile(counts, 8 * len(ORDERS)))
         for number, page in enumerate(cells.reshape(-1, 2**_PAGE_BITS)):
-            used = np.flatnonzero(page)
-            yield pa.record_batch({"page": [number], "cells": [used], "counts": [page[used]]})
+            yield pa.record_batch({"page": [number], "cells": [compress(page.tobytes(), 1)]})
 
     def add_up(batches: Batches) -> Batches:
-        rows = (row for batch in batches for row in batch.to_struct_array())
-        for number, tallies in groupby(rows, lambda row: row["page"].as_py()):
-            page = np.zeros(2**_PAGE_BITS, np.int64)
-            for row in tallies:
-                page[row["cells"].values.to_numpy()] += row["counts"].values.to_numpy()
-            yield pa.record_batch({"page": [number], "sums": [page.astype(np.float32).tobytes()]})
-
-    tallies = events.coalesce(events.sparkSession.sparkContext.defaultParallelism).mapInArrow(
-        tally, "page long, cells array<long>, counts array<long>"
-    )
-    by_page = tallies.repartition("page").sortWithinPartitions("page")
+        for number, tallies in groupby(each_row(batches), itemgetter("page")):
+            page = sum(np.frombuffer(decompress(row["cells"]), np.int64) for row in tallies)
+            yield pa.record_batch({"page": [number], "cells": [page.astype(np.float32).tobytes()]})
+
+    schema = "page long, cells binary"
+    by_page = events.coalesce(tasks).mapInArrow(tally, schema).repartition("page")
     table = np.zeros((2 * size >> _PAGE_BITS, 2**_PAGE_BITS), np.float32)
-    for number, sums in by_page.mapInArrow(add_up, "page long, sums binary").collect():
-        table[number] = np.frombuffer(sums, np.float32)
+    for number, cells in by_page.sortWithinPartitions("page").mapInArrow(add_up, schema).collect():
+        table[number] = np.frombuffer(cells, np.float32)
     return table.reshape(size, 2)
 
 
