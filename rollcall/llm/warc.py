@@ -90,9 +90,11 @@ class WebArchive:
         """
         nearby = F.floor(F.col("offset") / _NEIGHBOURHOOD_BYTES)
         read = partial(_read_records, folder=f"{self._folder}/warc")
+        # Captures are tiny beside their records, so their size must not decide the number of tasks.
+        tasks = int(urls.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         return (
             self.index.lookup(urls)
-            .repartition("file", nearby)
+            .repartition(tasks, "file", nearby)
             .sortWithinPartitions("file", "offset")
             .mapInArrow(read, from_arrow_schema(_RECORDS))
         )
