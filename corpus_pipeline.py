@@ -7,6 +7,9 @@ storage before the next reads it, so losing an executor never repeats an earlier
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rollcall.llm.corpus import (
@@ -20,7 +23,7 @@ from rollcall.llm.corpus import (
 )
 from rollcall.llm.quality import fit_quality_model
 from rollcall.llm.sharding import ShardTree
-from rollcall.session import materialize
+from rollcall.session import build_session, materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,3 +70,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run the pipeline, and write a folder for each shard with its rows in the order of slots."""
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("--data", required=True, help="folder with documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="new Parquet folder")
+    options = parser.parse_args(arguments)
+    in_order = run(spark or build_session(), options.data).orderBy("shard", "slot")
+    in_order.write.partitionBy("shard").parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
