@@ -25,13 +25,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _least_root(links: DataFrame) -> DataFrame:
-    # An aggregate joined back, unlike a window, is combined map-side and can be split under skew.
+    # An aggregate joined back, unlike a window, is combined map-side.
     return links.groupBy("node").agg(F.min("root").alias("least"))
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours over to its least neighbour."""
-    onward = _least_root(links).withColumnRenamed("node", "root")
+    # The root of a giant component is a hot key, which Spark splits only if both sides are stored.
+    onward = materialize(_least_root(links), "least-roots").withColumnRenamed("node", "root")
     return links.join(onward, "root", "left").selectExpr("node", "coalesce(least, root) AS root")
 
 
