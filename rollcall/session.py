@@ -50,11 +50,14 @@ def work_folder(spark: SparkSession, label: str) -> str:
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Cut lineage by writing ``rows`` to shared storage and reading them back.
 
-    Unlike cached blocks the copy outlives executors, and the optimizer sees its true size.
+    Unlike cached blocks the copy outlives executors, and the optimizer sees its true size. It
+    lasts until the Spark application ends.
     """
     spark = rows.sparkSession
     path = work_folder(spark, label)
     rows.write.parquet(path)
+    made = spark._jvm.org.apache.hadoop.fs.Path(path)
+    made.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).deleteOnExit(made)
     return spark.read.schema(rows.schema).parquet(path)
 
 
