@@ -28,6 +28,13 @@ def text_batches(batches: Batches, size: int = 2 << 20) -> Batches:
     return recut(batches, lambda rows: pc.binary_length(rows["text"]), size)
 
 
+def each_row(batches: Batches) -> Iterator[dict]:
+    """The rows of a partition one by one, converting only a few at a time."""
+    for batch in batches:
+        for start in range(0, len(batch), 256):
+            yield from batch.slice(start, 256).to_pylist()
+
+
 def summed(counts: Iterable[tuple[pa.Array, pa.Array]]) -> Batches:
     """Add up pairs of keys and counts in bounded memory, so that fewer rows leave the task."""
     held: list[pa.RecordBatch] = []

@@ -19,8 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.llm.arrays import Batches
-from rollcall.llm.files import DraftFile, RangeReader, each_row
+from rollcall.llm.arrays import Batches, each_row
+from rollcall.llm.files import DraftFile, RangeReader
 from rollcall.sources.folder import Folder
 
 _URL = r"(?s)^(?:[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#]*@)?([^/?#:]*)(:[^/?#]*)?)?([^#]*)"

@@ -26,8 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from zstandard import compress, decompress
 
-from rollcall.llm.arrays import Batches, octets, scramble, summed, text_batches
-from rollcall.llm.files import each_row
+from rollcall.llm.arrays import Batches, each_row, octets, scramble, summed, text_batches
 from rollcall.llm.frames import ROW_KEY, keyed_texts, small_batches, text_bytes
 from rollcall.llm.words import SPACE, Words
 from rollcall.session import materialize, on_all_cores

@@ -8,7 +8,6 @@ find files only through tables that Spark has committed.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -76,10 +75,3 @@ class RangeReader:
         """Close all files."""
         while self._open:
             self._open.popitem()[1].close()
-
-
-def each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    """The rows of a partition one by one, converting only a few at a time."""
-    for batch in batches:
-        for start in range(0, len(batch), 256):
-            yield from batch.slice(start, 256).to_pylist()

@@ -34,8 +34,8 @@ from zstandard import (
     train_dictionary,
 )
 
-from rollcall.llm.arrays import Batches, ranges, text_batches
-from rollcall.llm.files import DraftFile, RangeReader, each_row
+from rollcall.llm.arrays import Batches, each_row, ranges, text_batches
+from rollcall.llm.files import DraftFile, RangeReader
 from rollcall.llm.frames import ROW_KEY, keyed_texts, small_batches
 from rollcall.llm.token_ids import Encoding, Packer
 from rollcall.session import on_all_cores

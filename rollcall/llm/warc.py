@@ -21,9 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from rollcall.llm.arrays import Batches, recut
+from rollcall.llm.arrays import Batches, each_row, recut
 from rollcall.llm.capture_index import CaptureIndex
-from rollcall.llm.files import DraftFile, RangeReader, each_row
+from rollcall.llm.files import DraftFile, RangeReader
 from rollcall.llm.frames import broadcast_if_small, text_bytes
 from rollcall.session import materialize
 from rollcall.sources.folder import Folder
