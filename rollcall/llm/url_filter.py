@@ -16,14 +16,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.llm.frames import broadcast_if_small
-from rollcall.session import literal_frame, materialize
+from rollcall.session import materialize
 
 ALLOW, BLOCK = "allow", "block"
-MINED_RULES = "key string, tokens array<string>, support long, confidence double"
 
 _URL = r"(?s)://([^/?#]*)([^?#]*)([^#]*)"
 _URL_PARTS = ("host", "path", "query")
 _TOKEN = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+_CHUNK_TOKENS = 3
 _ADDED = ("host", "path", "rule", "verdict", "mined_rule")
 
 
@@ -99,16 +99,15 @@ def judge_urls(pages: DataFrame, listed: DataFrame, mined: DataFrame) -> DataFra
 class RuleMiner:
     """Learns which combinations of URL tokens call for blocking.
 
-    A rule must fit ``min_support`` of the blocked examples, and at least ``min_urls`` of them. Of
-    all examples that it fits, ``min_confidence`` must be blocked. FP-growth lists every subset of a
-    frequent set, so each example proposes combinations of its ``proposed_tokens`` most suspect
-    tokens. Support and confidence are then counted over all tokens of all examples.
+    A rule combines up to ``rule_tokens`` tokens. It must fit ``min_support`` of the blocked
+    examples, and at least ``min_urls`` of them. Of all examples that it fits, ``min_confidence``
+    must be blocked. Every such rule is found, from all tokens of all examples.
     """
 
     min_support: float = 0.01
     min_urls: int = 5
     min_confidence: float = 0.9
-    proposed_tokens: int = 10
+    rule_tokens: int = 3
 
     def mine(self, examples: DataFrame) -> DataFrame:
         """The rules for ``(url, blocked)`` examples, without those that a shorter one covers.
@@ -119,31 +118,41 @@ class RuleMiner:
         labelled = examples.select("url", "blocked").dropna().distinct()
         labelled = materialize(labelled.withColumn("basket", url_tokens()), "url-examples")
         floor = max(math.ceil(self.min_support * labelled.where("blocked").count()), self.min_urls)
-        mentions = labelled.select(
-            F.sha2("url", 256).alias("example"), "blocked", F.explode("basket").alias("token")
-        )
+        example = F.sha2("url", 256).alias("example")
+        mentions = labelled.select(example, "blocked", F.explode("basket").alias("token"))
         counted = mentions.groupBy("token").agg(*_evidence(F.lit(1)))
         frequent = materialize(counted.where(F.col("support") >= floor), "frequent-tokens")
         frequent = broadcast_if_small(frequent)
         baskets = materialize(_baskets(mentions, frequent), "baskets")
-        transactions = baskets.where("blocked").count()
-        if transactions < floor:
-            return literal_frame(examples.sparkSession, [], MINED_RULES)
 
-        proposals = self._frequent_sets(baskets, share=(floor - 0.5) / transactions)
+        proposals = self._frequent_sets(baskets.where("blocked"), floor)
         proposals = materialize(_with_key(proposals, frequent), "proposed-rules")
-        measured = (
+        sound = (
             _matches(baskets.groupBy("basket", "blocked").count(), proposals)
             .groupBy("key", "tokens")
             .agg(*_evidence(F.col("count")))
+            .where((F.col("support") >= floor) & (F.col("confidence") >= self.min_confidence))
         )
-        confident = measured.where(F.col("confidence") >= self.min_confidence)
-        return materialize(_shortest(materialize(confident, "confident-rules")), "mined-rules")
+        return materialize(_shortest(materialize(sound, "sound-rules")), "mined-rules")
+
+    def _frequent_sets(self, baskets: DataFrame, floor: int) -> DataFrame:
+        """All combinations of ``tokens`` that are in ``floor`` baskets, and perhaps a few more.
 
-    def _frequent_sets(self, baskets: DataFrame, share: float) -> DataFrame:
-        suspects = F.slice("basket", 1, self.proposed_tokens).alias("items")
-        model = FPGrowth(minSupport=share).fit(baskets.where("blocked").select(suspects))
-        return model.freqItemsets.select(F.sort_array("items").alias("tokens"))
+        FP-growth lists every subset of a frequent set, which for a long basket would never end. So
+        a basket is cut into chunks, and each choice of ``rule_tokens`` chunks is one transaction.
+        """
+        chunks = F.greatest(F.ceil(F.size("basket") / _CHUNK_TOKENS), F.lit(self.rule_tokens))
+        chosen = baskets.selectExpr("basket", "slice(basket, 1, 0) AS items", "-1L AS chunk")
+        for still_to_choose in range(self.rule_tokens, 0, -1):
+            next_chunk = F.explode(F.sequence(F.col("chunk") + 1, chunks - still_to_choose))
+            tokens = F.slice("basket", F.col("chunk") * _CHUNK_TOKENS + 1, _CHUNK_TOKENS)
+            chosen = chosen.withColumn("chunk", next_chunk)
+            chosen = chosen.withColumn("items", F.concat("items", tokens))
+        transactions = chosen.select("items")
+        share = (floor - 0.5) / max(transactions.count(), floor)
+        found = FPGrowth(minSupport=share).fit(transactions).freqItemsets
+        short = found.where(F.size("items") <= self.rule_tokens)
+        return short.select(F.sort_array("items").alias("tokens"))
 
 
 def _lower_ascii(text: Column) -> Column:
@@ -160,10 +169,9 @@ def _evidence(urls: Column) -> list[Column]:
 
 
 def _baskets(mentions: DataFrame, frequent: DataFrame) -> DataFrame:
-    """Each example's frequent tokens, the most suspect first. No rule can hold any other."""
-    ranked = F.sort_array(F.collect_list(F.struct("confidence", "token")), asc=False)
+    """Each example's frequent tokens. No rule can hold any other."""
     by_example = mentions.join(frequent, "token").groupBy("example", "blocked")
-    return by_example.agg(ranked["token"].alias("basket")).drop("example")
+    return by_example.agg(F.sort_array(F.collect_list("token")).alias("basket")).drop("example")
 
 
 def _with_key(rules: DataFrame, frequent: DataFrame) -> DataFrame:
@@ -183,6 +191,8 @@ def _matches(baskets: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def _shortest(rules: DataFrame) -> DataFrame:
-    within = _matches(rules.select(F.col("tokens").alias("basket")), rules)
-    covered = within.where("size(tokens) < size(basket)").select(F.col("basket").alias("tokens"))
+    """The rules that hold no other rule."""
+    subsets = rules.selectExpr("*", "explode(sequence(0, shiftleft(1, size(tokens)) - 2)) mask")
+    parts = subsets.selectExpr("tokens", "filter(tokens, (_, i) -> getbit(mask, i) = 1) AS part")
+    covered = parts.join(rules.selectExpr("tokens AS part"), "part", "left_semi")
     return rules.join(covered, "tokens", "left_anti").select(rules.columns)

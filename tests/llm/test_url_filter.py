@@ -12,11 +12,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from rollcall.llm import queries
-from rollcall.llm.url_filter import MINED_RULES, RuleMiner, judge_urls, url_tokens
+from rollcall.llm.url_filter import RuleMiner, judge_urls, url_tokens
 from rollcall.session import literal_frame
 from tests.llm.samples import bag, with_clashing_columns
 
 LISTED = "host string, path string, verdict string"
+MINED_RULES = "key string, tokens array<string>, support long, confidence double"
 EXAMPLES = "url string, blocked boolean"
 
 # Each URL with its host, path, rule and verdict.
@@ -59,7 +60,7 @@ def test_mined_rules_are_the_shortest_with_enough_support_and_confidence(spark):
     labelled = literal_frame(spark, examples(0, 400), EXAMPLES)
     seen, blocked = Counter(), Counter()
     for tokens, is_blocked in labelled.select(F.sort_array(url_tokens()), "blocked").collect():
-        subsets = [some for size in range(1, 6) for some in combinations(tokens, size)]
+        subsets = [some for size in range(1, 4) for some in combinations(tokens, size)]
         seen.update(subsets)
         blocked.update(subsets * is_blocked)
     good = [rule for rule, count in blocked.items() if count >= 5 and count / seen[rule] >= 0.38]
@@ -85,7 +86,16 @@ def test_many_tokens_that_always_come_together_do_not_explode(spark):
     path = "/".join(f"w{n}" for n in range(60))
     blocked = [(f"http://{n}.example/{path}", True) for n in range(9)]
     labelled = literal_frame(spark, blocked, EXAMPLES)
-    assert [len(rule.tokens) for rule in RuleMiner().mine(labelled).collect()] == [1] * 10
+    assert [len(rule.tokens) for rule in RuleMiner().mine(labelled).collect()] == [1] * 61
+
+
+def test_a_rule_is_found_wherever_its_tokens_lie_in_a_long_url(spark):
+    def url(number, without):
+        return f"http://{number}.example/" + "/".join(f"w{n:02}" for n in range(30) if n != without)
+
+    rows = [(url(number, gap), gap is None) for gap in (None, 0, 14, 29) for number in range(5)]
+    mined = RuleMiner().mine(literal_frame(spark, rows, EXAMPLES)).collect()
+    assert [rule.tokens for rule in mined] == [["path:w00", "path:w14", "path:w29"]]
 
 
 def test_the_sample_pages_are_judged_without_python(spark, corpus, capsys):
