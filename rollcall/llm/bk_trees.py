@@ -1,4 +1,4 @@
-"""Links between 64-bit fingerprints within a Hamming radius, found with sharded BK-trees.
+"""Groups of 64-bit fingerprints that are linked within a Hamming radius, found with sharded BK-trees.
 
 A BK-tree (Burkhard and Keller, 1973) keys each child by its distance to the parent. A probe at
 distance d from a node can only have matches below the edges d - radius to d + radius.
@@ -22,35 +22,89 @@ from pyspark.sql import functions as F
 
 from rollcall.llm.arrays import Batches, ranges, recut, unnest
 from rollcall.llm.frames import broadcast_if_small
+from rollcall.operators.components import connected_components
 from rollcall.session import materialize
 
 BITS = 64
 _EDGE_KEYS = BITS + 1
 _USUAL_SHARD_SIZE = 64
 _MAX_AGREEING_BLOCKS = 4
+_FIRST_WAVE = 4
+_WAVE_GROWTH = 8
 _VISITS_PER_BATCH = 1 << 20
+_LINKS = "a long, b long"
 
 
-def near_links(fingerprints: DataFrame, radius: int, tree_size: int) -> DataFrame:
-    """Links ``(a, b)`` that connect exactly what chains of near ``fingerprint`` values connect.
+def near_groups(fingerprints: DataFrame, radius: int, tree_size: int) -> DataFrame:
+    """For distinct ``fingerprint`` values, each ``node`` with the least ``root`` that it leads to.
 
-    The fingerprints must be distinct, and are read several times. A shard that fits one tree is
-    searched where that tree is, since it holds all its own probes. A crowded shard is spread over
-    trees of about ``tree_size`` nodes, and these are broadcast to each other's members, or shuffled
-    to them if they measure too large. Each task reduces its matches to a spanning forest.
+    Roots get no row of their own. A shard that fits one tree is searched where that tree is, since
+    it holds all its own probes. A crowded shard is spread over trees of about ``tree_size`` nodes,
+    which are broadcast to its members in growing waves. Two members of one component need no link,
+    so those that have joined the shard's main component sit the later waves out. Every other member
+    probes every tree. That keeps a huge family of near copies from being compared pair by pair.
     """
     schema = "shard long, tree long, trees long, nodes array<long>, parents array<int>"
     members = _tree_members(fingerprints, radius, tree_size)
     trees = materialize(members.mapInArrow(_build, f"{schema}, edges array<byte>"), "trees")
-    own_probes = trees.select("nodes", "parents", "edges", F.col("nodes").alias("probes"))
-    visitors = trees.where("tree > 0").selectExpr(
-        "shard", "explode(sequence(0, tree - 1)) AS tree", "nodes AS probes"
+    search = partial(_search, radius=radius)
+
+    at_home = trees.withColumn("probes", F.col("nodes"))
+    away = _visits(at_home, trees, 0, _FIRST_WAVE, below="tree")
+    first_wave = away.union(at_home.select(away.columns))
+    roots = connected_components(first_wave.mapInArrow(search, _LINKS))
+
+    most_trees, start = trees.agg(F.max("trees")).first()[0] or 0, _FIRST_WAVE
+    if most_trees <= start:
+        return roots
+    waiting = at_home.where(F.col("tree") >= start)
+    anchors = materialize(_anchors(waiting, roots), "anchors")
+    while start < most_trees:
+        waiting = materialize(_outsiders(waiting, anchors, roots), "outsiders")
+        visits = _visits(waiting, trees, start, start * _WAVE_GROWTH, below="trees")
+        roots = connected_components(visits.mapInArrow(search, _LINKS).union(roots))
+        start *= _WAVE_GROWTH
+    return roots
+
+
+def _visits(visitors: DataFrame, trees: DataFrame, start: int, stop: int, below: str) -> DataFrame:
+    """Each list of ``probes`` with each tree of its shard that is in the wave and below a column.
+
+    The trees are broadcast, or shuffled to the probes if they measure too large.
+    """
+    end = F.least(F.lit(stop), below)
+    hosts = trees.where((F.col("trees") > 1) & F.col("tree").between(start, stop - 1))
+    # Lists of probes are small but slow to search, so their size must not decide the task count.
+    tasks = int(trees.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        visitors.where(end > start)
+        .select("shard", F.explode(F.sequence(F.lit(start), end - 1)).alias("tree"), "probes")
+        .repartition(tasks)
+        .join(broadcast_if_small(hosts), ["shard", "tree"])
+        .select("nodes", "parents", "edges", "probes")
+    )
+
+
+def _rooted(nodes: DataFrame, roots: DataFrame) -> DataFrame:
+    return nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+
+
+def _anchors(waiting: DataFrame, roots: DataFrame) -> DataFrame:
+    """For each shard, a ``node`` of the component that holds most of its members."""
+    members = _rooted(waiting.select("shard", F.explode("probes").alias("node")), roots)
+    sizes = members.groupBy("shard", "root").count()
+    return sizes.groupBy("shard").agg(F.max_by("root", "count").alias("node"))
+
+
+def _outsiders(waiting: DataFrame, anchors: DataFrame, roots: DataFrame) -> DataFrame:
+    """The lists of probes without those that are connected to their shard's anchor."""
+    main = materialize(_rooted(anchors, roots).select("shard", "root"), "main-components")
+    return (
+        _rooted(waiting.select("shard", "tree", "trees", F.explode("probes").alias("node")), roots)
+        .join(broadcast_if_small(main), ["shard", "root"], "left_anti")
+        .groupBy("shard", "tree", "trees")
+        .agg(F.collect_list("node").alias("probes"))
     )
-    hosts = broadcast_if_small(trees.where("tree < trees - 1"))
-    cores = fingerprints.sparkSession.sparkContext.defaultParallelism
-    other_probes = visitors.repartition(cores, "shard", "tree").join(hosts, ["shard", "tree"])
-    searches = own_probes.unionByName(other_probes.select(own_probes.columns))
-    return searches.mapInArrow(partial(_search, radius=radius), "a long, b long")
 
 
 def shard_masks(count: int, radius: int) -> list[int]:

@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from rollcall.llm.arrays import Batches, ranges, text_batches
-from rollcall.llm.bk_trees import BITS, near_links
+from rollcall.llm.bk_trees import BITS, near_groups
 from rollcall.llm.frames import ROW_KEY, join_on, keyed_rows, keyed_texts, without_rows
 from rollcall.llm.words import Words
-from rollcall.operators.components import connected_components
 from rollcall.session import materialize, on_all_cores
 
 _HASH_SEED = 42
@@ -57,9 +56,8 @@ class SimHash:
         rows = materialize(self.fingerprints(docs), "fingerprints")
         first_ids = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
         distinct = materialize(first_ids, "distinct-fingerprints")
-        links = near_links(distinct.select("fingerprint"), self.max_distance, self.tree_size)
-        roots = connected_components(links).withColumnRenamed("node", "fingerprint")
-        rooted = distinct.join(roots, "fingerprint", "left")
+        roots = near_groups(distinct.select("fingerprint"), self.max_distance, self.tree_size)
+        rooted = distinct.join(roots.toDF("fingerprint", "root"), "fingerprint", "left")
         members = materialize(rooted.withColumn("root", F.coalesce("root", "fingerprint")), "roots")
         names = members.groupBy("root").agg(F.min("first_id").alias("component_id"))
         return (

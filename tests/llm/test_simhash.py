@@ -11,7 +11,6 @@ from xxhash import xxh64_intdigest
 
 from rollcall.llm import bk_trees, queries
 from rollcall.llm.simhash import SimHash
-from rollcall.operators.components import connected_components
 from rollcall.session import literal_frame
 from tests.llm.samples import (
     LONG_ROWS,
@@ -78,7 +77,7 @@ def test_no_link_is_lost_between_the_trees_of_a_crowded_shard(spark):
         values.append(values[-1] ^ sum(1 << bit for bit in bits))
     values = set(np.array(values, np.uint64).view(np.int64).tolist())
     prints = literal_frame(spark, [(value,) for value in values], "fingerprint long")
-    roots = dict(connected_components(bk_trees.near_links(prints, 4, tree_size=16)).collect())
+    roots = dict(bk_trees.near_groups(prints, 4, tree_size=12).collect())
     assert {value: roots.get(value, value) for value in values} == least_reachable(values, 4)
 
 
