@@ -33,6 +33,7 @@ _QUERY = ("query_block", "place")
 _SCORES = "query_block long, place long, query_id long, vec_id long, score long"
 _NO_SCORE = -(2**62)
 _EXACT_IN_DOUBLES = 2**53
+_QUERIES_PER_TILE = 64
 
 
 def quantize(embeddings: DataFrame, scale: int = 256) -> DataFrame:
@@ -49,16 +50,15 @@ def quantize(embeddings: DataFrame, scale: int = 256) -> DataFrame:
 class ThresholdSearch:
     """Finds each query's ``k`` best candidates, a block of queries against a block at a time.
 
-    The slices and the block sizes bound a task's memory and do not change the result.
+    ``slices`` and ``block_rows`` decide a task's work and memory, and do not change the result.
     """
 
     k: int = 5
     slices: int = 2
-    query_block_rows: int = 256
-    candidate_block_rows: int = 4096
+    block_rows: int = 4096
 
     def __post_init__(self):
-        if min(self.k, self.slices, self.query_block_rows, self.candidate_block_rows) < 1:
+        if min(self.k, self.slices, self.block_rows) < 1:
             raise ValueError(f"need positive sizes: {self}")
 
     def search(self, queries: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -76,8 +76,8 @@ class ThresholdSearch:
         if self.slices * width * query_peak * candidate_peak >= -_NO_SCORE:
             raise OverflowError("the components are too large for exact 64-bit scores")
 
-        query_blocks = max(math.ceil(n_queries / self.query_block_rows), 1)
-        blocks = max(math.ceil(n_candidates / self.candidate_block_rows), 1)
+        query_blocks = max(math.ceil(n_queries / self.block_rows), 1)
+        blocks = max(math.ceil(n_candidates / self.block_rows), 1)
         asking = _pack(queries, query_blocks, width).toDF("query_block", "query_ids", "queries")
         asking, answering = materialize(asking, "query-blocks"), _pack(candidates, blocks, width)
 
@@ -133,9 +133,10 @@ def _collect_and_resolve(batches: Batches, k: int, slices: int) -> Batches:
 
 @dataclass(frozen=True)
 class _Tile:
-    """A block of queries against a block of candidates; ``lists[slice, query, candidate]``."""
+    """A few queries against a block of candidates: ``lists[slice, query, candidate]``."""
 
     query_block: int
+    first_place: int
     query_ids: np.ndarray
     ids: np.ndarray
     lists: np.ndarray
@@ -152,7 +153,7 @@ class _Tile:
         return pa.record_batch(
             {
                 "query_block": np.full(len(kept), self.query_block),
-                "place": places[kept],
+                "place": self.first_place + places[kept],
                 "query_id": self.query_ids[places[kept]],
                 "vec_id": self.ids[columns[kept]],
                 "score": scores[kept],
@@ -167,24 +168,27 @@ def _read_tiles(batches: Batches, slices: int) -> Iterator[_Tile]:
                 row[name].values.to_numpy() for name in ("query_ids", "queries", "ids", "vectors")
             )
             width = len(vectors) // len(ids)
-            lists = _score_lists(
-                queries.reshape(len(query_ids), width), vectors.reshape(len(ids), width), slices
-            )
+            queries = queries.reshape(len(query_ids), width)
+            all_lists = _score_lists(queries, vectors.reshape(len(ids), width), slices)
             cutoffs = np.full(len(query_ids), _NO_SCORE)
             if "cutoffs" in row and row["cutoffs"].is_valid:
                 places, scores = row["cutoffs"].values.flatten()
                 cutoffs[places.to_numpy()] = scores.to_numpy()
-            yield _Tile(row["query_block"].as_py(), query_ids, ids, lists, cutoffs)
+            block = row["query_block"].as_py()
+            for some, lists in all_lists:
+                yield _Tile(block, some.start, query_ids[some], ids, lists, cutoffs[some])
 
 
-def _score_lists(queries: np.ndarray, vectors: np.ndarray, slices: int) -> np.ndarray:
-    """The exact partial scores. Doubles are much faster, and serve while they lose no digit."""
+def _score_lists(
+    queries: np.ndarray, vectors: np.ndarray, slices: int
+) -> Iterator[tuple[slice, np.ndarray]]:
+    """Exact partial scores for a few queries at a time, in doubles while these lose no digit."""
     peak = int(np.abs(queries).max(initial=0)) * int(np.abs(vectors).max(initial=0))
     kind = np.float64 if peak * vectors.shape[1] < _EXACT_IN_DOUBLES else np.int64
-    lists = np.empty((slices, len(queries), len(vectors)), np.int64)
-    for number, part in enumerate(np.array_split(np.arange(vectors.shape[1]), slices)):
-        lists[number] = queries[:, part].astype(kind) @ vectors[:, part].astype(kind).T
-    return lists
+    sliced = [np.array_split(matrix.astype(kind), slices, axis=1) for matrix in (queries, vectors)]
+    for first in range(0, len(queries), _QUERIES_PER_TILE):
+        some = slice(first, first + _QUERIES_PER_TILE)
+        yield some, np.array([a[some] @ b.T for a, b in zip(*sliced, strict=True)], np.int64)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:

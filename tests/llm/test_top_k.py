@@ -33,14 +33,14 @@ def test_the_sample_embeddings_match_their_definition(spark, corpus):
 
 
 @pytest.mark.usefixtures("either_join")
-@pytest.mark.parametrize("slices", [2, 7])
-def test_ties_copies_and_odd_vectors_across_many_blocks(spark, slices):
+@pytest.mark.parametrize(("slices", "block_rows"), [(2, 30), (7, 100)])
+def test_ties_copies_and_odd_vectors_across_many_blocks(spark, slices, block_rows):
     chance = random.Random(slices)
     rows = [(n, [chance.randrange(-3, 3) for _ in range(5)]) for n in range(120)]
     rows += [(200 + n, [2, 2, 2, 2, 2]) for n in range(60)] + rows[:3]
     rows += [(300, [0] * 5), (301, [-9]), (302, []), (303, None), (304, [1, None]), (None, [9] * 5)]
     rows += [(0, [-9] * 5)]
-    search = ThresholdSearch(5, slices, query_block_rows=40, candidate_block_rows=30)
+    search = ThresholdSearch(5, slices, block_rows)
     vectors = vectors_of(spark, rows)
     assert bag(search.search(vectors, vectors)) == Counter(expected_neighbours(rows, 5))
 
