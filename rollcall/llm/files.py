@@ -52,11 +52,16 @@ class DraftFile:
 
 
 class RangeReader:
-    """Reads from the files of a folder, and keeps the last few open until it is closed."""
+    """Reads from the files of a folder, and keeps the last few open until it is closed.
 
-    def __init__(self, folder: str):
+    Each request takes at least ``read_ahead`` bytes, so that the ranges that follow cost none.
+    """
+
+    def __init__(self, folder: str, read_ahead: int = 0):
         self._files, self._folder = _locate(folder)
         self._open: dict[str, pa.NativeFile] = {}
+        self._read_ahead = read_ahead
+        self._held = "", 0, b""
 
     def read(self, name: str, offset: int = 0, length: int | None = None) -> bytes:
         """Exactly ``length`` bytes from ``offset`` on, or all of them."""
@@ -66,10 +71,13 @@ class RangeReader:
             self._open[name] = self._files.open_input_file(f"{self._folder}/{name}")
         file = self._open[name]
         length = file.size() - offset if length is None else length
-        data = file.read_at(length, offset)
-        if len(data) < length:
+        if offset + length > file.size():
             raise EOFError(f"{self._folder}/{name} ends before byte {offset + length}")
-        return data
+        held_name, start, data = self._held
+        if name != held_name or not start <= offset <= start + len(data) - length:
+            start, data = offset, file.read_at(max(length, self._read_ahead), offset)
+            self._held = name, start, data
+        return data[offset - start : offset - start + length]
 
     def close(self) -> None:
         """Close all files."""

@@ -190,7 +190,7 @@ def _target_uri(page: dict) -> str:
 
 
 def _read_records(batches: Batches, folder: str) -> Batches:
-    with closing(RangeReader(folder)) as reader:
+    with closing(RangeReader(folder, _NEIGHBOURHOOD_BYTES)) as reader:
         for batch in recut(batches, lambda rows: rows["payload_bytes"], _PAYLOAD_BYTES_PER_BATCH):
             records = [_read_capture(reader, capture) for capture in batch.to_pylist()]
             yield pa.RecordBatch.from_pylist(records, _RECORDS)
