@@ -58,6 +58,9 @@ _SHORT_TEXT_BYTES = 8192
 _TEXT_BYTES_PER_BATCH = 8 << 20
 _TOKENS_PER_BATCH = 1 << 20
 _DOCUMENTS_PER_FILE = 1 << 19
+_SCAN_BYTES = 4 << 20
+_MAX_PARTS = 1 << 16
+_IDS_PER_PART = 64
 # A task's cache of words starts empty, and pays off better over several splits of the input.
 _SPLITS_PER_TASK = 4
 
@@ -85,7 +88,8 @@ class TokenStore:
         """
         texts = on_all_cores(keyed_texts(docs))
         splits = texts.rdd.getNumPartitions()
-        count, bounds = _id_ranges(docs, max(splits, 1))
+        count = docs.count()
+        bounds = _id_bounds(docs, count, parts=min(max(splits, 1), _MAX_PARTS))
         dictionary = _train(_sample(docs, encoding, sample_documents, count), dictionary_bytes)
         stored = DraftFile(self._folder)
         stored.append(dictionary)
@@ -122,7 +126,7 @@ class TokenStore:
         ``ids`` is binary, in little-endian unsigned 32-bit integers, as trainers take them.
         """
         files = self.manifest()
-        return self._decode(files.repartition(max(files.count(), 1), "file"))
+        return self._decode(files.repartition(max(files.count(), 1), "file"), _SCAN_BYTES)
 
     def fetch(self, doc_ids: DataFrame) -> DataFrame:
         """Like ``read`` for the given ``doc_id`` values, reading no other document's frame."""
@@ -130,22 +134,25 @@ class TokenStore:
         wanted = doc_ids.select(F.col("doc_id").cast("long")).dropna().distinct()
         schema = from_arrow_schema(files.schema).add("wanted", "long")
         routed = wanted.mapInArrow(partial(_route, files=files), schema)
-        return self._decode(routed.repartition("file").sortWithinPartitions("file"))
+        return self._decode(routed.repartition("file").sortWithinPartitions("file"), read_ahead=0)
 
-    def _decode(self, requests: DataFrame) -> DataFrame:
-        schema = "doc_id long, start long, n_tokens long, ids binary"
-        return requests.mapInArrow(partial(_read_files, folder=self._folder), schema)
+    def _decode(self, requests: DataFrame, read_ahead: int) -> DataFrame:
+        read = partial(_read_files, folder=self._folder, read_ahead=read_ahead)
+        return requests.mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")
 
     def _manifest_path(self) -> str:
         return f"{self._folder}/manifest"
 
 
-def _id_ranges(docs: DataFrame, parts: int) -> tuple[int, np.ndarray]:
-    """The number of documents, and the ids that cut them into parts of about equal count."""
-    shares = [part / parts for part in range(parts)]
-    ids = F.coalesce(F.col("doc_id").cast("long"), F.lit(_NULL_ID))
-    count, cuts = docs.agg(F.count("*"), F.percentile_approx(ids, shares, 20 * parts)).first()
-    return count, np.array((cuts or [])[1:], np.int64)
+def _id_bounds(docs: DataFrame, count: int, parts: int) -> np.ndarray:
+    """The ids that cut the documents into parts of about equal count.
+
+    Spark's range partitioning would find them too, but would encode every text twice to do it.
+    """
+    ids = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_NULL_ID)))
+    drawn = ids.sample(min(_IDS_PER_PART * parts / max(count, 1), 1.0), seed=0).toArrow()
+    ordered = np.sort(drawn[0].to_numpy()) if len(drawn) else np.zeros(1, np.int64)
+    return ordered[np.arange(1, parts) * len(ordered) // parts]
 
 
 def _sample(docs: DataFrame, encoding: Encoding, size: int, count: int) -> list[bytes]:
@@ -236,8 +243,8 @@ def _route(batches: Batches, files: pa.Table) -> Batches:
         yield from files.take(found).append_column("wanted", pa.array(ids[asking])).to_batches()
 
 
-def _read_files(batches: Batches, folder: str) -> Batches:
-    with closing(RangeReader(folder)) as reader:
+def _read_files(batches: Batches, folder: str, read_ahead: int) -> Batches:
+    with closing(RangeReader(folder, read_ahead)) as reader:
         for _, requests in groupby(each_row(batches), itemgetter("file")):
             file = next(requests)
             wanted = [request.get("wanted") for request in chain([file], requests)]

@@ -1,6 +1,7 @@
 """Token files give back exactly what the tokenizer makes of each whole text."""
 
 from collections import Counter
+from contextlib import closing
 from itertools import accumulate
 from zlib import crc32
 
@@ -9,7 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from rollcall.llm import queries
-from rollcall.llm.files import DraftFile
+from rollcall.llm.files import DraftFile, RangeReader
 from rollcall.llm.token_ids import Encoding
 from rollcall.llm.token_store import TokenStore
 from rollcall.session import literal_frame
@@ -89,6 +90,16 @@ def test_a_task_that_is_lost_or_run_twice_leaves_one_whole_file(tmp_path):
     assert [file.read_bytes() for file in tmp_path.glob("[!_]*")] == [b"whole"]
 
 
+def test_reading_ahead_changes_no_range_and_a_short_file_is_noticed(tmp_path):
+    (tmp_path / "file").write_bytes(b"0123456789")
+    with closing(RangeReader(f"file:{tmp_path}", read_ahead=4)) as reader:
+        ranges = [(0, 2), (2, 2), (3, 2), (1, 1), (8, 2), (2, None)]
+        found = [reader.read("file", *one) for one in ranges]
+        assert found == [b"01", b"23", b"34", b"1", b"89", b"23456789"]
+        with pytest.raises(EOFError):
+            reader.read("file", 9, 2)
+
+
 def test_an_empty_store_holds_nothing(spark, encoding, tmp_path):
     store = TokenStore(spark, str(tmp_path))
     store.write(documents_of(spark, []), encoding)
