@@ -1,4 +1,4 @@
-"""Groups of 64-bit fingerprints that are linked within a Hamming radius, found with sharded BK-trees.
+"""Groups of 64-bit fingerprints linked within a Hamming radius, found with sharded BK-trees.
 
 A BK-tree (Burkhard and Keller, 1973) keys each child by its distance to the parent. A probe at
 distance d from a node can only have matches below the edges d - radius to d + radius.

@@ -87,7 +87,9 @@ class ContextMixer:
     def score(self, docs: DataFrame) -> DataFrame:
         """Every row's key, its modelled ``n_bytes``, their cost in ``bits``, and ``bits_per_byte``.
 
-        Scoring teaches the model nothing, so a score depends on the text alone and copies tie.
+        Scoring teaches the model nothing, so a score depends on the whole text alone and copies
+        tie. Rows are all returned even if they repeat or lack an id. Other columns are ignored, and
+        no rows give no rows.
         """
         score = partial(_score, table=self.table, parameters=self.parameters)
         costs = (

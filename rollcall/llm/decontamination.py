@@ -72,8 +72,9 @@ class Winnowing:
 
         ``spans`` lists the maximal ranges ``[start, stop)`` of words inside shared windows, and
         ``n_hit`` counts these words. ``items`` holds the distinct ids, as sorted strings. An item
-        without an id marks words but is not listed. Null texts have no words, and repeated rows are
-        all returned.
+        without an id marks words but is not listed. Null texts have no words, long ones are read
+        whole, and rows are all returned even if they repeat or lack an id. Other columns are
+        ignored. An empty benchmark hits nothing, and no documents give no rows.
         """
         items = benchmark.select(F.col("item_id").cast("string"), text_bytes().alias("text"))
         fingerprint = partial(_index_items, longest=self.window_words, gram=self.gram_words)

@@ -38,7 +38,9 @@ class SourceMix:
     No source's target exceeds ``max_epochs`` times its size; the excess goes to the others, by
     weight. A null source is a source like any other. One without a positive weight gets nothing,
     and several weights of one source add up. Texts without words are taken once for each whole
-    pass over their source. Rows equal in id, text and source are taken or left together.
+    pass over their source. Rows equal in id, text and source are taken or left together. A text
+    is never cut, so a source of a few long ones can miss its target. The seed decides among equal
+    lengths. Null ids and other columns make no difference, and no rows give no rows.
     """
 
     share: float = 1.0

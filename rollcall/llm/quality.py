@@ -90,7 +90,8 @@ class QualityModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """Every row with a ``score`` from 0 to 1, in place of any column of that name.
 
-        The score depends on the text alone, so copies tie and a null text scores as an empty one.
+        The score depends on the whole text, however long, and on nothing else. So copies tie, and a
+        null text scores as an empty one. Other columns are kept, and no rows give no rows.
         """
         return on_all_cores(docs).withColumn("score", self._probability())
 

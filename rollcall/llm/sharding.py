@@ -79,15 +79,15 @@ class ShardTree:
         """Add each row's ``region``, ``rack`` and ``shard``, without a shuffle.
 
         The key alone decides. Rows with equal keys, or with null ones, stay together. Columns with
-        the three names are replaced and all others kept.
+        the three names are replaced and all others kept, whatever they hold. No rows give no rows.
         """
         return self._descend(rows, key, LEVELS).select("row.*", *LEVELS)
 
     def lay_out(self, rows: DataFrame, key: str = "doc_id", bucket_bits: int = 10) -> DataFrame:
         """Like ``place``, and number each shard's rows from 0 in a seeded order, as ``slot``.
 
-        Every repeat of a row gets a slot of its own. A shard is numbered in ``2 ** bucket_bits``
-        independent pieces, which does not change the result.
+        Rows that share a key get neighbouring slots, one each, ordered by their hashes. A shard
+        is numbered in ``2 ** bucket_bits`` independent pieces, which does not change the result.
         """
         numbered = with_position(
             self._descend(rows, key, (*LEVELS, "slot")),

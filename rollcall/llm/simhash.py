@@ -29,6 +29,7 @@ class SimHash:
     Words are cut at ASCII white space and A-Z is lower-cased. A fingerprint bit is set if it is set
     in the XXH64 of more than half the shingles, repeats included. A text shorter than a shingle is
     one shingle. Null, empty and blank texts have the fingerprint zero, and link like any other.
+    Long texts are read whole, other columns play no part, and no rows give no groups.
     ``tree_size`` bounds the work of one search and does not change the result.
     """
 

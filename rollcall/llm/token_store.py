@@ -82,9 +82,9 @@ class TokenStore:
         """Encode every whole ``text`` into a new store, in ascending order of ``doc_id``.
 
         A null or empty text is just the end id. Null ids come first, rows that share an id follow
-        the hash of their text, and repeated rows are all stored. Other columns are ignored. The
-        dictionary is trained on at most ``sample_documents`` short documents, chosen by hash. Only
-        compressed frames are shuffled.
+        the hash of their text, and repeated rows are all stored. Other columns are ignored, and no
+        rows give an empty store. The dictionary is trained on at most ``sample_documents`` short
+        documents, chosen by hash. Only compressed frames are shuffled.
         """
         texts = on_all_cores(keyed_texts(docs))
         splits = texts.rdd.getNumPartitions()

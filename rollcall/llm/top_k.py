@@ -66,7 +66,8 @@ class ThresholdSearch:
 
         A query never finds its own id, gets all candidates if there are under ``k``, and ties go to
         the smaller id. Rows with a null id, vector or component take no part, and a repeated row
-        counts once. Shorter vectors end in zeros. Raises if a score could overflow 62 bits.
+        counts once. Shorter and empty vectors end in zeros. Other columns are ignored, and an empty
+        table on either side gives no rows. Raises if a score could overflow 62 bits.
         """
         queries = materialize(_usable(queries).distinct(), "queries")
         candidates = materialize(self._contenders(_usable(candidates)), "candidates")

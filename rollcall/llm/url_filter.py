@@ -79,8 +79,8 @@ def judge_urls(pages: DataFrame, listed: DataFrame, mined: DataFrame) -> DataFra
 
     The longest listed ``rule`` decides. Without one, a URL is blocked if it holds all tokens of a
     mined rule; ``mined_rule`` names the most confident that it holds. A null or malformed URL fits
-    nothing and is allowed. Repeated rows all stay, and so do other columns, unless they bear one of
-    these five names.
+    nothing and is allowed, and a long one is read whole. Repeated rows all stay, and so do other
+    columns, unless they bear one of these five names. No rules allow all; no pages give no rows.
     """
     baskets = pages.select("url", url_tokens().alias("basket"))
     best = F.max(F.struct("confidence", "support", F.array_join("tokens", " ").alias("name")))

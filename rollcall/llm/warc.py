@@ -69,7 +69,8 @@ class WebArchive:
         Of pages with equal payloads of at least ``min_revisit_bytes``, that with the smallest id is
         a response and the others revisit it. Rows that share this id are all responses, and a null
         id comes last. Null html is an empty payload. A record names a null or empty URL
-        ``about:blank``, but is looked up by the URL as it was given. Other columns are ignored.
+        ``about:blank``, but is looked up by the URL as it was given. Payloads are never cut, other
+        columns are ignored, and no pages give an archive in which nothing is found.
         """
         write = partial(
             _write_files,
