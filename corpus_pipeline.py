@@ -3,6 +3,9 @@
 Low-quality documents go first, then near duplicates, then whatever quotes the benchmark. The rest
 is mixed to the sources' target weights and laid out in shards. Each stage is written to shared
 storage before the next reads it, so losing an executor never repeats an earlier stage.
+
+Every stage reads texts whole, takes a null text as an empty one, accepts null and repeated ids, and
+gives no rows for no rows. Extra columns pass through, unless the last stage adds one of their name.
 """
 
 from __future__ import annotations
