@@ -59,7 +59,8 @@ def append_window(
 ) -> LoadSummary:
     """Append the window's rollup, even for days that are loaded.
 
-    The whole window is one job and one commit, so a failure cannot leave a gap behind the mark.
+    The whole window is one job and one commit, so a job that fails before it leaves no gap behind
+    the mark. One that is killed while Spark commits is mended by :func:`replace_window`.
     """
     rows = roll_up(reports, catalog, window, id_salt(table, window))
     return write_load(rows, partial(table.append, clustered=True), window)
