@@ -22,10 +22,11 @@ from pyspark.sql.types import ArrayType, DataType, StructType
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _BLANKS = " \t\n\r"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
 _TOKEN = re.compile(
     rf"""[{_BLANKS}]*+(?:
         (?P<mark>[][{{}}:,])
-        | (?P<scalar>"(?:[^"\\]++|\\.)*+" | true | false | null)
+        | (?P<scalar>{_STRING} | true | false | null)
         | (?P<number>-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)
         | (?P<stray>.))""",
     re.VERBOSE | re.DOTALL,
@@ -37,9 +38,10 @@ _OTHER_NUMBER = math.pi
 
 
 def looks_like_object(text: str) -> Column:
-    """Whether a text begins and ends with braces, which rules out nearly all broken lines."""
-    trimmed = F.btrim(text, F.lit(_BLANKS))
-    return trimmed.startswith("{") & trimmed.endswith("}")
+    """Whether a text is in braces and closes all that it opens, unlike nearly all broken lines."""
+    trimmed, structure = F.btrim(text, F.lit(_BLANKS)), F.regexp_replace(text, _STRING, "")
+    opened, closed = (F.regexp_count(structure, F.lit(f"[{brace}]")) for brace in "{}")
+    return trimmed.startswith("{") & trimmed.endswith("}") & (opened == closed)
 
 
 def declared_part(text: Column, declared: StructType) -> Column:

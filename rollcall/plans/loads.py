@@ -20,8 +20,7 @@ from rollcall.functions.platform_rules import PARSED_COLUMNS
 from rollcall.operators.enrichment import PARSE_STATUSES, enrich
 from rollcall.operators.handshakes import flatten_handshakes
 from rollcall.operators.rollup import daily_totals, roll_up
-from rollcall.session import cached
-from rollcall.sources.exports import decode_lines
+from rollcall.sources.exports import decoded_lines
 from rollcall.sources.table import Batch, Table
 
 log = logging.getLogger(__name__)
@@ -156,7 +155,7 @@ def load_exports(
     A line counts if it is an object with a real time; the others are appended to ``set_aside``.
     Only the days that the lines fall on are rewritten, and these are returned.
     """
-    with cached(decode_lines(lines)) as decoded:
+    with decoded_lines(lines) as decoded:
         set_aside.append(decoded.where("rt IS NULL"), delivery)
         changes = daily_totals(flatten_handshakes(decoded, catalog))
         return table.upsert(changes, partial(add_up_totals, catalog=catalog), delivery)

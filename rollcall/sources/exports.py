@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,29 +44,37 @@ def as_report_lines(text: DataFrame, file_name: str = OWN_FILE_NAME) -> DataFram
     return text.selectExpr("bigint(NULL) line_id", f"{file_name} file_name", "value json_text")
 
 
-def decode_lines(lines: DataFrame) -> DataFrame:
-    """Add each line's report fields, as far as they can be read, and its ``status``.
+@contextmanager
+def decoded_lines(lines: DataFrame) -> Iterator[DataFrame]:
+    """The lines with their report fields, as far as they can be read, and their ``status``.
 
     The status is the first that applies of ``not_json`` (not exactly one JSON object),
     ``bad_time`` (``rt`` holds no real time), ``bad_type`` (some declared field has another JSON
     type) and ``ok``. Extra fields never matter, and of a repeated key the last value counts.
+
+    Lines are parsed once for the whole block. Only those that Spark's parser refuses although they
+    look like an object, if there are any, are read again in Python.
     """
+    with cached(_decode(on_all_cores(lines), "json_text")) as decoded:
+        doubtful = F.when(F.col("status") == "not_json", looks_like_object("json_text"))
+        refused = decoded.where(doubtful).select(lines.columns)
+        if refused.count() == 0:
+            yield decoded
+            return
+        pruned = declared_part(F.col("json_text"), StructType.fromDDL(schemas.EXPORTED_REPORTS))
+        second_reading = _decode(refused.withColumn("pruned", pruned), "pruned").drop("pruned")
+        yield decoded.where(~doubtful.eqNullSafe(True)).union(second_reading)
+
+
+def _decode(lines: DataFrame, text: str) -> DataFrame:
     status = """CASE
         WHEN content IS NULL THEN 'not_json'
         WHEN NOT time.fits THEN 'bad_time'
         WHEN NOT content.fits THEN 'bad_type'
         ELSE 'ok' END AS status"""
     # Filters are not pushed through a generator, so a line is parsed once whatever follows.
-    first_try = F.expr(f"explode(array({_parse_report('json_text')}))")
-    refused = F.when(F.isnull("parsed") & looks_like_object("json_text"), F.col("json_text"))
-    second_try = f"if(pruned IS NULL, parsed, {_parse_report('pruned')})"
-    return (
-        on_all_cores(lines)
-        .withColumn("parsed", first_try)
-        .withColumn("pruned", declared_part(refused, StructType.fromDDL(schemas.EXPORTED_REPORTS)))
-        .selectExpr(*lines.columns, f"inline(array({second_try}))")
-        .selectExpr(*lines.columns, status, "time.value AS rt", "content.value.*")
-    )
+    parsed = lines.selectExpr("*", f"inline(array({_parse_report(text)}))")
+    return parsed.selectExpr(*lines.columns, status, "time.value AS rt", "content.value.*")
 
 
 def valid_reports(lines: DataFrame, quarantine: Table | None = None) -> DataFrame:
@@ -74,7 +84,8 @@ def valid_reports(lines: DataFrame, quarantine: Table | None = None) -> DataFram
     a load never replaces a day with what is left of a broken export.
     """
     only_if_rejected = F.when(F.col("status") != "ok", F.col("json_text"))
-    decoded = materialize(decode_lines(lines).withColumn("json_text", only_if_rejected), "decoded")
+    with decoded_lines(lines) as parsed:
+        decoded = materialize(parsed.withColumn("json_text", only_if_rejected), "decoded")
     rejected = decoded.where("status != 'ok'")
     if counts := dict(sorted(rejected.groupBy("status").count().collect())):
         if quarantine is None:
@@ -140,5 +151,5 @@ class IngestTables:
 
 def ingest_lines(lines: DataFrame, tables: IngestTables, batch: Batch | None = None) -> None:
     """Store the lines that fit the schema and quarantine the others, so no count is lost unseen."""
-    with cached(decode_lines(lines)) as decoded:
+    with decoded_lines(lines) as decoded:
         tables.store(decoded, batch)

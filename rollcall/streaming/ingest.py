@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from rollcall.functions.measures import sums, total
-from rollcall.session import cached
 from rollcall.sources.exports import (
     OWN_FILE_NAME,
     IngestTables,
     as_report_lines,
-    decode_lines,
+    decoded_lines,
     with_entry_totals,
 )
 from rollcall.sources.table import Batch
@@ -44,7 +43,7 @@ class ExportIngest(StreamJob):
         return as_report_lines(reader.text(inbox), self.file_name)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        with cached(decode_lines(rows)) as decoded:
+        with decoded_lines(rows) as decoded:
             self.tables.store(decoded, batch)
             self.ledger.upsert(_file_contents(decoded), _add_up_files, batch)
 

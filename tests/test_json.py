@@ -1,6 +1,7 @@
 """Reading raw JSON lines, and writing and reading daily documents."""
 
 import json
+from collections import Counter
 from datetime import datetime
 
 import pytest
@@ -13,7 +14,12 @@ from rollcall.plans.loads import keyed_daily_table, load_exports
 from rollcall.quality.fields import field_census
 from rollcall.sources import documents
 from rollcall.sources.dataset import Dataset
-from rollcall.sources.exports import decode_lines, quarantine_table, read_export_lines
+from rollcall.sources.exports import (
+    decoded_lines,
+    quarantine_table,
+    read_export_lines,
+    with_entry_totals,
+)
 from rollcall.sources.table import Batch
 from tests.builders import at, lines_of
 from tests.comparison import assert_same_rows, records, tuples
@@ -67,15 +73,20 @@ LINES = {
 }
 
 
+def decode(spark, texts, *columns):
+    with decoded_lines(lines_of(spark, *texts)) as decoded:
+        return tuples(with_entry_totals(decoded), *columns)
+
+
 @pytest.mark.parametrize("status", LINES)
 def test_line_status(spark, status):
-    decoded = decode_lines(lines_of(spark, *LINES[status]))
-    assert dict(tuples(decoded, "json_text", "status")) == dict.fromkeys(LINES[status], status)
+    statuses = decode(spark, LINES[status], "json_text", "status")
+    assert Counter(statuses) == Counter((text, status) for text in LINES[status])
 
 
 # Extra fields that are valid JSON but beyond what Spark's parser takes.
 REFUSED_EXTRAS = [
-    '"x": 1, "x": {"y": 1, "y": 2}',
+    r'"x": "\"{", "x": {"y": 1, "y": 2}',
     '"deep": ' + "[" * 1500 + "]" * 1500,
     f'"{"k" * 60_000}": null',
     f'"number": {"9" * 5000}',
@@ -84,13 +95,12 @@ REFUSED_EXTRAS = [
 
 def test_no_valid_extra_field_costs_a_line_its_connections(spark):
     lines = [f'{{"gid": "g", {extra}, "entries": [{{"count": 3}}]}}' for extra in REFUSED_EXTRAS]
-    decoded = decode_lines(lines_of(spark, *lines)).selectExpr("*", "entries[0].count AS count")
-    assert tuples(decoded, "status", "gid", "count") == [("ok", "g", 3)] * len(lines)
+    assert decode(spark, lines, "status", "gid", "connections") == [("ok", "g", 3)] * len(lines)
 
 
 def test_the_last_value_of_a_repeated_key_decides(spark):
     lines = ['{"gid": 1, "gid": "a"}', '{"gid": "a", "gid": [1]}', '{"gid": 1, "gid": "a"} {}']
-    assert tuples(decode_lines(lines_of(spark, *lines)), "line_id", "status", "gid") == [
+    assert decode(spark, lines, "line_id", "status", "gid") == [
         (0, "ok", "a"),
         (1, "bad_type", None),
         (2, "not_json", None),

@@ -13,7 +13,7 @@ from rollcall.operators.rollup import roll_up
 from rollcall.operators.timeline import driver_calendar
 from rollcall.quality import coverage, duplicates, feed
 from rollcall.sources.dataset import FULL_DAYS, TODAY, Dataset, read_reports
-from rollcall.sources.exports import decode_lines
+from rollcall.sources.exports import decoded_lines
 from tests.builders import report, reports_of
 from tests.comparison import assert_same_rows, records
 
@@ -68,9 +68,12 @@ def test_a_filter_on_a_parsed_column_does_not_multiply_the_catalog(data, catalog
 
 
 def test_a_line_is_parsed_once_whatever_is_filtered(data, plan_of):
-    plan = plan_of(decode_lines(data.report_lines()).where("status = 'ok' AND gid > '5'"))
-    assert len(re.findall(r"parseJson\(concat\(\[, json_text", plan)) == 1
-    assert steps(plan, "Python") == 1
+    with decoded_lines(data.report_lines()) as decoded:
+        plan = plan_of(decoded.where("status = 'ok' AND gid > '5'"))
+    assert (steps(plan, "InMemoryTableScan"), steps(plan, "Python")) == (1, 0)
+    assert "Generate" not in plan.partition("InMemoryTableScan")[0]
+    parsing_steps = re.findall(r"^Arguments: inline.*", plan, re.MULTILINE)
+    assert {step.count("parseJson") for step in parsing_steps} == {1}
 
 
 def test_whole_reports_are_shuffled_once_to_remove_copies(data, plan_of):
