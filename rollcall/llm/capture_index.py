@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from rollcall.llm.arrays import Batches, each_row
 from rollcall.llm.files import DraftFile, RangeReader
-from rollcall.sources.folder import Folder
+from rollcall.sources.folder import Folder, literal_path
 
 _URL = r"(?s)^(?:[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#]*@)?([^/?#:]*)(:[^/?#]*)?)?([^#]*)"
 _MAX_KEY_CHARS = 256
@@ -73,8 +73,8 @@ class CaptureIndex:
     def blocks_to_read(self, urls: DataFrame) -> DataFrame:
         """For each distinct ``key``, the byte ranges of the blocks that can hold it."""
         # Two short keys for each task that wrote the index.
-        listed = self._spark.read.schema(_PARTS).parquet(f"{self._folder}/parts").collect()
-        parts = sorted((bytes(first), bytes(last), *files) for first, last, *files in listed)
+        listed = self._spark.read.schema(_PARTS).parquet(literal_path(f"{self._folder}/parts"))
+        parts = sorted(map(tuple, listed.collect()))
         keys = urls.select(url_key(F.col("url")).alias("key")).distinct()
         return keys.orderBy("key").mapInArrow(
             partial(_find_blocks, folder=self._folder, parts=parts),

@@ -39,7 +39,7 @@ from rollcall.llm.files import DraftFile, RangeReader
 from rollcall.llm.frames import ROW_KEY, keyed_texts, small_batches
 from rollcall.llm.token_ids import Encoding, Packer
 from rollcall.session import on_all_cores
-from rollcall.sources.folder import Folder
+from rollcall.sources.folder import Folder, literal_path
 
 _MAGIC = b"TOKZST01"
 # Documents, bytes per id, the dictionary's SHA-256 and the magic.
@@ -118,7 +118,7 @@ class TokenStore:
     def manifest(self) -> DataFrame:
         """One row for each token file, with the number of ids before it as ``start``."""
         schema = from_arrow_schema(_FILES).add("start", "long")
-        return self._spark.read.schema(schema).parquet(self._manifest_path())
+        return self._spark.read.schema(schema).parquet(literal_path(self._manifest_path()))
 
     def read(self) -> DataFrame:
         """Every document's ``doc_id``, ``n_tokens`` and ``ids``, and the ``start`` of these.

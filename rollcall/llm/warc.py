@@ -26,7 +26,7 @@ from rollcall.llm.capture_index import CaptureIndex
 from rollcall.llm.files import DraftFile, RangeReader
 from rollcall.llm.frames import broadcast_if_small, text_bytes
 from rollcall.session import materialize
-from rollcall.sources.folder import Folder
+from rollcall.sources.folder import Folder, literal_path
 
 # The standard's name for a revisit of an identical payload.
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -80,7 +80,7 @@ class WebArchive:
         )
         schema, listing = from_arrow_schema(_WRITTEN), f"{self._folder}/captures"
         _with_originals(pages, min_revisit_bytes).mapInArrow(write, schema).write.parquet(listing)
-        written = pages.sparkSession.read.schema(schema).parquet(listing)
+        written = pages.sparkSession.read.schema(schema).parquet(literal_path(listing))
         self.index.write(_resolve_revisits(written), block_lines)
 
     def fetch(self, urls: DataFrame) -> DataFrame:

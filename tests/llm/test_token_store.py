@@ -41,7 +41,7 @@ def test_the_sample_corpus_comes_back_in_order(spark, corpus, encoding):
 def test_odd_rows_and_a_hot_id_come_back_from_many_files(spark, encoding, tmp_path):
     tricky = [(8, "ΟΔΟΣ it's\u2003we 'll<|endoftext|>x 12\x85.", "a")]
     rows = ODD_ROWS + LONG_ROWS + tricky + [(min(n, 50), prose(n, 9), "a") for n in range(10, 99)]
-    store = TokenStore(spark, str(tmp_path / "a store"))
+    store = TokenStore(spark, str(tmp_path / "a store[1]"))
     store.write(with_clashing_columns(documents_of(spark, rows)), encoding, file_bytes=300)
 
     stored = store.read().orderBy("start").collect()

@@ -42,7 +42,7 @@ def urls_of(spark, *urls):
 
 @pytest.fixture(scope="module")
 def folder(spark, tmp_path_factory):
-    path = tmp_path_factory.mktemp("web") / "an archive"
+    path = tmp_path_factory.mktemp("web") / "an archive[1]"
     pages = with_clashing_columns(literal_frame(spark, [case[:3] for case in CASES], PAGES))
     with overriding(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         WebArchive(spark, str(path)).write(pages, NOON, file_bytes=2000, block_lines=4)
