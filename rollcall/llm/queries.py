@@ -28,7 +28,7 @@ from rollcall.llm.top_k import ThresholdSearch, quantize
 from rollcall.llm.unigram import UnigramModel
 from rollcall.llm.url_filter import ALLOW, BLOCK, RuleMiner, judge_urls, listed_verdicts, url_part
 from rollcall.llm.warc import WebArchive
-from rollcall.session import literal_frame, work_folder
+from rollcall.session import work_folder
 
 RECORD_OVERHEAD_BYTES = 16
 LISTED_URL_RULES = (
@@ -111,7 +111,8 @@ def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     corpus = Corpus(spark, sf_dir)
     pages = corpus.table("pages").select("page_id", "url")
-    listed = literal_frame(spark, LISTED_URL_RULES, "host string, path string, verdict string")
+    rules = F.array(*(F.struct(*map(F.lit, rule)) for rule in LISTED_URL_RULES))
+    listed = spark.tvf.inline(rules).toDF("host", "path", "verdict")
     doc_id = F.regexp_extract(url_part("path"), r"/(\d+)\D*$", 1).try_cast("long")
     labels = corpus.table("labels").selectExpr("doc_id", "quality = 0 OR toxic = 1 AS blocked")
     by_label = pages.withColumn("doc_id", doc_id).join(labels, "doc_id")
