@@ -47,9 +47,10 @@ def _daily(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _existing(table: Table) -> Table:
     """A mistyped input must not pass for an empty one, least of all in a replacing backfill."""
-    if not table.exists():
+    reader = table.for_reading()
+    if not reader.exists():
         raise SystemExit(f"there is no table at {table.path}")
-    return table
+    return reader
 
 
 def _inputs(job: Callable, spark: SparkSession, options: Namespace) -> dict[str, object]:
@@ -105,7 +106,7 @@ def _reparse(spark: SparkSession, options: Namespace) -> None:
 
 def _status(spark: SparkSession, options: Namespace) -> None:
     """Show the high-water mark and what the next load would do."""
-    table = loads.daily_table(spark, options.table)
+    table = loads.daily_table(spark, options.table).for_reading()
     loads.describe_next_load(table.read(table.days()[-1:]), options.today).show(truncate=False)
 
 
@@ -123,7 +124,7 @@ def _archive(spark: SparkSession, options: Namespace) -> None:
 
 def _expire(spark: SparkSession, options: Namespace) -> None:
     """Take old days out of the archive, if the daily table holds them."""
-    lake = _existing(archive.report_archive(spark, options.archive))
+    lake = archive.report_archive(spark, options.archive)
     days = archive.expire_loaded_days(lake, _daily(spark, options), options.before)
     print(f"expired {len(days)} days")
 

@@ -10,6 +10,7 @@ Nothing is deleted: replaced rows stay under ``_changes``. One job writes at a t
 
 from __future__ import annotations
 
+import copy
 import hashlib
 import re
 import uuid
@@ -62,7 +63,8 @@ class Table:
 
     Each write returns the partitions to which it added rows, as ISO dates. It does nothing if it
     names a ``batch`` that the table holds already. Rows are shuffled by day so that a day gets few
-    files, unless the caller says that they are ``clustered`` well enough.
+    files, unless the caller says that they are ``clustered`` well enough. Even a read completes an
+    unfinished swap, so any job but the writing one goes through :meth:`for_reading`.
     """
 
     def __init__(
@@ -73,6 +75,13 @@ class Table:
         self.partition_by = partition_by
         self._folder = Folder(spark, path)
         self.path = self._folder.path
+        self._owns_swaps = True
+
+    def for_reading(self) -> Table:
+        """The same table for a job that only reads. It refuses a swap in progress, untouched."""
+        reader = copy.copy(self)
+        reader._owns_swaps = False
+        return reader
 
     def exists(self) -> bool:
         """Whether anything was ever written, if only a batch without rows."""
@@ -216,6 +225,8 @@ class Table:
         folder = self._folder
         if not folder.exists(_PENDING):
             return
+        if not self._owns_swaps:
+            raise RuntimeError(f"{self.path} is being changed; retry, or rerun the job that died")
         record, *replaced = folder.read_text(f"{_PENDING}/plan").split("\n")
         for name in sorted(set(replaced) - set(folder.names(f"{_PENDING}/old"))):
             folder.move(name, f"{_PENDING}/old/{name}")

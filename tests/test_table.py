@@ -109,6 +109,17 @@ def test_a_swap_that_dies_at_any_step_is_applied_once(spark, table, rows, moves)
     assert content(table) == after
 
 
+def test_a_reader_neither_sees_nor_touches_a_swap_in_progress(table, rows, tmp_path):
+    table.append(rows((1, 1)))
+    with dying_before_commit_to("a table[1]", after_moves=2):
+        table.replace(rows((1, 2)))
+    files = set(tmp_path.rglob("*"))
+    with pytest.raises(RuntimeError, match="being changed"):
+        table.for_reading().read()
+    assert set(tmp_path.rglob("*")) == files
+    assert content(table) == content(table.for_reading()) == [(1, 2)]
+
+
 def test_what_a_killed_append_left_behind_is_not_published(table, rows, tmp_path):
     task = tmp_path / "a table[1]/_temporary/0/task_202401010000000000_0001_m_000000"
     rows((9, 9)).write.partitionBy("dt").parquet(str(task))
