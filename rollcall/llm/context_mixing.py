@@ -7,6 +7,11 @@ map learn online, by gradient steps on the coding cost.
 
 A byte and all the history that the predictors see pack into one 64-bit *event*. Spark counts the
 events of the whole corpus, and the model learns from each distinct one with its count as weight.
+
+Short contexts are few, and share one broadcast table. Long ones keep coming as the corpus grows, so
+their counts stay in the table of events. Events that agree in their last five bytes of history form
+a *family*, which holds all that is known about their long contexts. Spark shuffles by family, and a
+task prices a few families at a time. A family cannot have over 2^24 events, however hot it is.
 """
 
 from __future__ import annotations
@@ -19,6 +24,7 @@ from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
@@ -27,15 +33,17 @@ from pyspark.sql import functions as F
 from zstandard import compress, decompress
 
 from rollcall.llm.arrays import Batches, each_row, octets, scramble, summed, text_batches
-from rollcall.llm.frames import ROW_KEY, keyed_texts, small_batches, text_bytes
+from rollcall.llm.frames import ROW_KEY, among_most_frequent, keyed_texts, small_batches, text_bytes
 from rollcall.llm.words import SPACE, Words
 from rollcall.session import materialize, on_all_cores
 
-# The bytes of history that each predictor sees. Beyond the third, history ends at the word's start.
-ORDERS = (1, 2, 3, 5, 7)
+# The bytes of history that each predictor sees. Beyond the fifth, history ends at the word's start.
+SHORT_ORDERS = (1, 2, 3)
+LONG_ORDERS = (5, 7)
+ORDERS = SHORT_ORDERS + LONG_ORDERS
 END = ord("\n")
 
-_CROSS_WORD_ORDER = 3
+_CROSS_WORD_ORDER = 5
 _HISTORY = max(ORDERS)
 _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 _PRIOR_COUNT = 0.2
@@ -46,11 +54,14 @@ _MAP_KNOTS = 2 * _MAP_LIMIT + 2
 _MIXER_WEIGHTS = len(ORDERS) * _GATES
 _PARAMETERS = _MIXER_WEIGHTS + 256 * _MAP_KNOTS
 _LEARNING_RATE = 0.1
+# Costs are whole numbers, so that their sums do not depend on the order of addition.
+_UNITS_PER_BIT = 1 << 20
 
 _BYTES_PER_CHUNK = 1 << 22
 _EVENTS_PER_STEP = 1 << 11
 _EVENTS_PER_LEARNER = 1 << 19
 _PAGE_BITS = 16
+_PARTS = "doc_id long, text_key long, n_bytes long, cost long, rare array<long>"
 
 
 @dataclass(frozen=True)
@@ -61,6 +72,7 @@ class ContextMixer:
     followed by a space, and then an end byte. A null or blank text is just that end byte.
     """
 
+    events: DataFrame
     table: Broadcast
     parameters: np.ndarray
 
@@ -68,8 +80,8 @@ class ContextMixer:
     def fit(cls, docs: DataFrame, table_bits: int = 22) -> ContextMixer:
         """Learn from every byte of every row. With no rows, each bit gets even odds.
 
-        The contexts are hashed into ``2 ** table_bits`` slots of 8 bytes, which are broadcast.
-        Parallel learners each take a hashed share of the events, and their parameters are averaged.
+        Short contexts are hashed into ``2 ** table_bits`` slots of 8 bytes, which are broadcast.
+        Parallel learners each take a hashed share of the families; their parameters are averaged.
         The model does not depend on the order or the partitioning of the rows.
         """
         if not _PAGE_BITS <= table_bits <= 27:
@@ -82,34 +94,80 @@ class ContextMixer:
         context = docs.sparkSession.sparkContext
         tasks = min(learners, context.defaultParallelism)
         table = context.broadcast(_bit_counts(events, 2**table_bits, tasks))
-        return cls(table, _learn_parameters(events, table, learners))
+        return cls(events, table, _learn_parameters(events, table, learners))
 
-    def score(self, docs: DataFrame) -> DataFrame:
+    def score(self, docs: DataFrame, common_events: int = 3 << 19) -> DataFrame:
         """Every row's key, its modelled ``n_bytes``, their cost in ``bits``, and ``bits_per_byte``.
 
         Scoring teaches the model nothing, so a score depends on the whole text alone and copies
         tie. Rows are all returned even if they repeat or lack an id. Other columns are ignored, and
-        no rows give no rows.
+        no rows give no rows. The costs of at most ``common_events`` events are broadcast, and all
+        others are joined, so that number does not change the result.
         """
-        score = partial(_score, table=self.table, parameters=self.parameters)
-        costs = (
-            on_all_cores(keyed_texts(docs))
-            .mapInArrow(score, "doc_id long, text_key long, n_bytes long, bits double")
-            .withColumn("bits_per_byte", F.col("bits") / F.col("n_bytes"))
+        spark = docs.sparkSession
+        frequent = among_most_frequent(self.events, common_events)
+        known = self._price(self.events.withColumn("wanted", frequent)).toArrow()
+        by_event = pd.Series(known["cost"].to_numpy(), known["key"].to_numpy())
+        score = partial(_score, common=spark.sparkContext.broadcast(by_event))
+        with small_batches(spark):
+            parts = materialize(on_all_cores(keyed_texts(docs)).mapInArrow(score, _PARTS), "costs")
+        rare = parts.select(*ROW_KEY, F.explode("rare").alias("key"))
+        priced = rare.join(materialize(self._costs_of(rare), "rare-costs"), "key")
+        return (
+            parts.drop("rare")
+            .unionByName(priced.drop("key"), allowMissingColumns=True)
+            .groupBy(*ROW_KEY)
+            .agg(
+                F.max("n_bytes").alias("n_bytes"),
+                (F.sum("cost") / F.count("n_bytes") / _UNITS_PER_BIT).alias("bits"),
+                F.count("n_bytes").alias("repeats"),
+            )
+            .withColumn("repeats", F.explode(F.sequence(F.lit(1), "repeats")))
+            .selectExpr(*ROW_KEY, "n_bytes", "bits", "bits / n_bytes AS bits_per_byte")
         )
-        with small_batches(docs.sparkSession):
-            return materialize(costs, "coding-costs")
+
+    def byte_costs(self, events: DataFrame) -> DataFrame:
+        """Each distinct ``key`` with the ``bits`` of its lowest byte after its higher ones."""
+        return self._costs_of(events).select("key", (F.col("cost") / _UNITS_PER_BIT).alias("bits"))
+
+    def _costs_of(self, events: DataFrame) -> DataFrame:
+        asked = events.select("key").distinct().selectExpr("key", "0L AS count", "true AS wanted")
+        return self._price(self.events.withColumn("wanted", F.lit(False)).unionByName(asked))
+
+    def _price(self, events: DataFrame) -> DataFrame:
+        """The ``cost`` of each ``wanted`` event, given the counts of all."""
+        price = partial(_price_families, table=self.table, parameters=self.parameters)
+        return _by_family(events).mapInArrow(price, "key long, cost int")
+
+
+class _Predictors:
+    """The bit counts of all short contexts, and of the long contexts of some whole families."""
+
+    def __init__(self, table: np.ndarray, events: np.ndarray, counts: np.ndarray):
+        keys = _long_keys(events).ravel()
+        order = keys.argsort()
+        self._table, self._keys = table, keys[order]
+        self._counts_below = np.append(0, np.tile(counts, len(LONG_ORDERS))[order].cumsum())
+
+    def counts(self, events: np.ndarray) -> np.ndarray:
+        """For each predictor and each bit of the events, the zeros and ones seen in its place."""
+        short = self._table.take(_slots(events, len(self._table)), axis=0)
+        # The bytes that begin with the same bits are one run of keys, with the zeros first.
+        halves = 1 << np.arange(7, -1, -1)[:, None, None]
+        starts = _long_keys(events)[:, None, :, None] & -2 * halves
+        long = np.diff(self._counts_below[self._keys.searchsorted(starts + halves * np.arange(3))])
+        return np.concatenate([short, long.reshape(len(LONG_ORDERS), -1, 2)], dtype=np.float32)
 
 
 class _Prediction:
     """The model's view of the bits of some events. Arrays run over these bits, last axis."""
 
     def __init__(
-        self, events: np.ndarray, table: np.ndarray, parameters: np.ndarray, leave_out: bool
+        self, events: np.ndarray, predictors: _Predictors, parameters: np.ndarray, leave_out: bool
     ):
         """With ``leave_out`` each bit is first taken from the counts, as if it were new."""
-        slots, nodes, self.bits = _slots(events, len(table))
-        counts = table.take(slots, axis=0)
+        nodes, self.bits = _bits(events)
+        counts = predictors.counts(events)
         zeros, ones = counts[..., 0], counts[..., 1]
         if leave_out:
             zeros, ones = zeros - ~self.bits, ones - self.bits
@@ -141,13 +199,25 @@ class _Prediction:
         return np.bincount(used.ravel(), slopes.ravel(), _PARAMETERS)
 
 
-def _slots(events: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each bit's slot for each predictor, its byte so far after a leading 1, and its value."""
+def _bits(events: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each bit of the events' bytes: its byte so far after a leading 1, and its value."""
     marked = (events & 255 | 256).astype(np.intp) >> np.arange(8, -1, -1)[:, None]
-    nodes, bits = marked[:-1], marked[1:] & 1 == 1
-    contexts = np.stack([(events >> 8) & _LOW_BYTES[order] | order << 56 for order in ORDERS])
-    bases = (scramble(contexts) % (size - 255)).astype(np.intp)
-    return (bases[:, None] + nodes).reshape(len(ORDERS), -1), nodes.ravel(), bits.ravel()
+    return marked[:-1].ravel(), marked[1:].ravel() & 1 == 1
+
+
+def _context_hashes(events: np.ndarray, orders: tuple[int, ...]) -> np.ndarray:
+    return scramble(np.stack([(events >> 8) & _LOW_BYTES[order] | order << 56 for order in orders]))
+
+
+def _slots(events: np.ndarray, size: int) -> np.ndarray:
+    """Each bit's slot in the table, for each short context."""
+    bases = (_context_hashes(events, SHORT_ORDERS) % (size - 255)).astype(np.intp)
+    return np.tile(bases, 8) + _bits(events)[0]
+
+
+def _long_keys(events: np.ndarray) -> np.ndarray:
+    """Each event's byte below a 54-bit hash, for each long context."""
+    return (_context_hashes(events, LONG_ORDERS) >> 10 << 8 | events & 255).view(np.int64)
 
 
 def _events(words: Words) -> Iterator[np.ndarray]:
@@ -173,10 +243,29 @@ def _steps(values: np.ndarray) -> Iterator[np.ndarray]:
         yield values[begin : begin + _EVENTS_PER_STEP]
 
 
-def _counted_steps(batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    for batch in batches:
-        events, counts = batch["key"].to_numpy().view(np.uint64), batch["count"].to_numpy()
-        yield from zip(_steps(events), _steps(counts), strict=True)
+def _counted(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    return batch["key"].to_numpy().view(np.uint64), batch["count"].to_numpy()
+
+
+def _by_family(events: DataFrame, *partitions: int) -> DataFrame:
+    """The events with their ``family``, whose members lie together, in hashed order."""
+    history = F.shiftright("key", 8).bitwiseAND(int(_LOW_BYTES[min(LONG_ORDERS)]))
+    spread = events.repartition(*partitions, history).withColumn("family", F.xxhash64(history))
+    return spread.sortWithinPartitions("family", "key")
+
+
+def _whole_families(batches: Batches) -> Batches:
+    """Recut sorted batches so that no family is split."""
+    held: list[pa.RecordBatch] = []
+    for batch in filter(len, batches):
+        families = batch["family"].to_numpy()
+        last_start = families.searchsorted(families[-1])
+        if last_start:
+            yield pa.concat_batches([*held, batch.slice(0, last_start)])
+            held = []
+        held.append(batch.slice(last_start))
+    if held:
+        yield pa.concat_batches(held)
 
 
 def _count_events(batches: Batches) -> Batches:
@@ -192,9 +281,9 @@ def _bit_counts(events: DataFrame, size: int, tasks: int) -> np.ndarray:
 
     def tally(batches: Batches) -> Batches:
         cells = np.zeros(2 * size, np.int64)
-        for step, counts in _counted_steps(batches):
-            slots, _, bits = _slots(step, size)
-            np.add.at(cells, (2 * slots + bits).ravel(), np.tile(counts, 8 * len(ORDERS)))
+        for keys, counts in map(_counted, batches):
+            places = 2 * _slots(keys, size) + _bits(keys)[1]
+            np.add.at(cells, places.ravel(), np.tile(counts, 8 * len(SHORT_ORDERS)))
         for number, page in enumerate(cells.reshape(-1, 2**_PAGE_BITS)):
             yield pa.record_batch({"page": [number], "cells": [compress(page.tobytes(), 1)]})
 
@@ -218,17 +307,18 @@ def _learn_parameters(events: DataFrame, table: Broadcast, learners: int) -> np.
 
     def learn(batches: Batches) -> Batches:
         parameters, squares, seen = initial.copy(), np.ones(_PARAMETERS), 0
-        for step, counts in _counted_steps(batches):
-            descent = _Prediction(step, table.value, parameters, leave_out=True).descent(counts)
-            squares += descent**2
-            parameters += _LEARNING_RATE * descent / np.sqrt(squares)
-            seen += len(step)
+        for keys, counts in map(_counted, _whole_families(batches)):
+            predictors = _Predictors(table.value, keys, counts)
+            for step, weights in zip(_steps(keys), _steps(counts), strict=True):
+                descent = _Prediction(step, predictors, parameters, leave_out=True).descent(weights)
+                squares += descent**2
+                parameters += _LEARNING_RATE * descent / np.sqrt(squares)
+            seen += len(keys)
         if seen:
             yield pa.record_batch({"events": [seen], "parameters": [parameters]})
 
     averaged = (
-        events.repartition(learners, "key")
-        .sortWithinPartitions(F.xxhash64("key"))
+        _by_family(events, learners)
         .mapInArrow(learn, "events long, parameters array<float>")
         .select("events", F.posexplode("parameters").alias("index", "value"))
         .groupBy("index")
@@ -240,22 +330,36 @@ def _learn_parameters(events: DataFrame, table: Broadcast, learners: int) -> np.
     return parameters
 
 
-def byte_costs(events: np.ndarray, table: np.ndarray, parameters: np.ndarray) -> np.ndarray:
-    """The cost in bits of each event's lowest byte, after the history in its higher ones."""
-    predictions = (_Prediction(step, table, parameters, leave_out=False) for step in _steps(events))
-    return np.concatenate([prediction.costs() for prediction in predictions])
+def _price_families(batches: Batches, table: Broadcast, parameters: np.ndarray) -> Batches:
+    for batch in _whole_families(batches):
+        keys, counts = _counted(batch)
+        predictors = _Predictors(table.value, keys, counts)
+        for step in _steps(keys[batch["wanted"].to_numpy(zero_copy_only=False)]):
+            bits = _Prediction(step, predictors, parameters, leave_out=False).costs()
+            costs = pa.array(np.rint(bits * _UNITS_PER_BIT), pa.int32())
+            yield pa.record_batch({"key": step.view(np.int64), "cost": costs})
 
 
-def _score(batches: Batches, table: Broadcast, parameters: np.ndarray) -> Batches:
+def _score(batches: Batches, common: Broadcast) -> Batches:
+    """Each text's cost over its common events, and the list of its other events."""
+    # An event that the index lacks has the place -1, which is this last, free one.
+    costs = np.append(common.value.to_numpy(), np.int32(0))
     for batch in text_batches(batches):
         words = Words.split(batch["text"])
-        n_bytes = np.diff(words.starts[words.first]) + 1
-        owners, bits = np.repeat(np.arange(len(batch), dtype=np.int32), n_bytes), 0
+        bounds = words.starts[words.first] + np.arange(len(batch) + 1)
+        spent, n_rare, rare, begin = 0, 0, [], 0
         for events in _events(words):
-            encoded = pa.array(events).dictionary_encode()
-            distinct = encoded.dictionary.to_numpy().view(np.uint64)
-            costs = byte_costs(distinct, table.value, parameters)
-            texts, owners = np.split(owners, [len(events)])
-            bits += np.bincount(texts, costs[encoded.indices.to_numpy()], len(batch))
-        keys = batch.select(ROW_KEY)
-        yield keys.append_column("n_bytes", pa.array(n_bytes)).append_column("bits", pa.array(bits))
+            places = common.value.index.get_indexer(events)
+            missing = np.flatnonzero(places < 0)
+            within = np.clip(bounds - begin, 0, len(events))
+            spent += np.append(0, costs.take(places).cumsum(dtype=np.int64))[within]
+            n_rare += missing.searchsorted(within)
+            rare.append(events[missing])
+            begin += len(events)
+        lists = pa.ListArray.from_arrays(pa.array(n_rare, pa.int32()), np.concatenate(rare))
+        yield (
+            batch.select(ROW_KEY)
+            .append_column("n_bytes", pa.array(np.diff(bounds)))
+            .append_column("cost", pa.array(np.diff(spent)))
+            .append_column("rare", lists)
+        )

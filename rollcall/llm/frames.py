@@ -83,6 +83,14 @@ def _bytes_of(value: Column, kind: DataType) -> Column:
     return F.coalesce(extra, F.lit(0)).cast("long") + 8
 
 
+def among_most_frequent(counted: DataFrame, limit: int) -> Column:
+    """A test of ``count`` that the most frequent rows pass, and at most ``limit`` of them."""
+    # N occurrences have fewer than sqrt(2N) different counts.
+    spectrum = counted.groupBy("count").agg(F.count("*").alias("rows")).toArrow()
+    counts, rows = (column.to_numpy() for column in spectrum.sort_by("count").columns)
+    return F.col("count") > int(counts[rows[::-1].cumsum()[::-1] > limit].max(initial=0))
+
+
 def with_position(
     rows: DataFrame, group: Sequence[str], draw: Column, ties: Sequence[Column], bucket_bits: int
 ) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.llm.arrays import Batches, summed, text_batches
-from rollcall.llm.frames import ROW_KEY, keyed_texts, small_batches, text_bytes
+from rollcall.llm.frames import ROW_KEY, among_most_frequent, keyed_texts, small_batches, text_bytes
 from rollcall.llm.words import Words
 from rollcall.session import materialize, on_all_cores
 
@@ -89,11 +89,7 @@ class UnigramModel:
     def _most_common(self, limit: int) -> pa.Table:
         """The counts of the most frequent short words, at most ``limit`` of them."""
         short = self.counts.where(F.octet_length("word") <= _COMMON_WORD_BYTES)
-        # N tokens have fewer than sqrt(2N) different counts.
-        spectrum = short.groupBy("count").agg(F.count("*").alias("words")).toArrow()
-        counts, words = (column.to_numpy() for column in spectrum.sort_by("count").columns)
-        too_rare = counts[np.cumsum(words[::-1])[::-1] > limit].max(initial=0)
-        return short.where(F.col("count") > int(too_rare)).toArrow().combine_chunks()
+        return short.where(among_most_frequent(short, limit)).toArrow().combine_chunks()
 
 
 def _count_words(batches: Batches) -> Batches:

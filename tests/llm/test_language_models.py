@@ -1,7 +1,10 @@
 """Word frequencies against plain counting, and context mixing on text that it has not seen."""
 
 import math
+import random
+import string
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -10,6 +13,7 @@ from pyspark.sql import functions as F
 from rollcall.llm import context_mixing, queries
 from rollcall.llm.context_mixing import ContextMixer
 from rollcall.llm.unigram import UnigramModel
+from rollcall.session import literal_frame, overriding
 from tests.llm.samples import (
     LONG_ROWS,
     ODD_ROWS,
@@ -66,11 +70,38 @@ def test_held_out_documents_score_about_as_well_as_under_word_frequencies(spark,
     assert 0.9 < mixed / base < 1.1
 
 
-def test_the_probabilities_of_the_next_byte_add_up_to_one(mixer):
-    for history in (b"\n", b"ka ", b" tralo", b"qqqqqqq"):
-        events = np.array([int.from_bytes(history + bytes([n])) for n in range(256)], np.uint64)
-        costs = context_mixing.byte_costs(events, mixer.table.value, mixer.parameters)
-        assert (2.0**-costs).sum() == pytest.approx(1, abs=1e-4)
+def test_with_more_text_the_mixer_beats_word_frequencies(spark, sample_data):
+    scores = queries.language_model_scores(spark, sample_data("0.1"))
+    mixed, base = scores.where("held_out").agg(F.sum("score"), F.sum("base_score")).first()
+    assert mixed / base < 0.96
+
+
+def test_the_probabilities_of_the_next_byte_add_up_to_one(spark, mixer):
+    histories = (b"\n", b"ka ", b" tralo", b"qqqqqqq")
+    events = [(int.from_bytes(history + bytes([n])),) for history in histories for n in range(256)]
+    costs = mixer.byte_costs(literal_frame(spark, events, "key long"))
+    totals = costs.groupBy(F.shiftright("key", 8)).agg(F.sum(F.pow(0.5, "bits"))).collect()
+    assert [total for _, total in totals] == pytest.approx([1] * len(histories), abs=1e-4)
+
+
+def test_scores_are_the_same_however_few_costs_are_broadcast(spark, mixer):
+    docs = documents_of(spark, ODD_ROWS + TRAINING[:3] + [(500, prose(500, 80), "a")])
+    expected = bag(mixer.score(docs))
+    assert bag(mixer.score(docs, common_events=300)) == expected
+    with overriding(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        assert bag(mixer.score(docs, common_events=0)) == expected
+    assert mixer.score(documents_of(spark, [])).isEmpty()
+
+
+def test_a_vocabulary_far_larger_than_the_broadcast_table_is_learned(spark):
+    chance = random.Random(0)
+    words = ["".join(chance.choices(string.ascii_lowercase, k=20)) for _ in range(10_200)]
+    known, unknown = words[:10_000], words[10_000:]
+    training = documents_of(spark, [(n, " ".join(known), "a") for n in range(3)])
+    model = ContextMixer.fit(training, table_bits=16)
+    seen, unseen = bits_of(model, spark, " ".join(known[:200]), " ".join(unknown))
+    by_chance = 200 * 20 * math.log2(26)
+    assert seen < 0.4 * by_chance and unseen > by_chance
 
 
 def test_unseen_prose_costs_far_less_than_its_letters_reversed(spark, mixer):
@@ -82,7 +113,7 @@ def test_unseen_prose_costs_far_less_than_its_letters_reversed(spark, mixer):
 def test_online_learning_beats_the_plain_mean_of_the_predictors(spark, mixer):
     untrained = ContextMixer.fit(documents_of(spark, []), table_bits=16)
     assert bits_of(untrained, spark, None, "ab") == pytest.approx([8, 32])
-    unmixed = ContextMixer(mixer.table, untrained.parameters)
+    unmixed = replace(mixer, parameters=untrained.parameters)
     assert bits_of(mixer, spark, prose(999, 900)) < bits_of(unmixed, spark, prose(999, 900))
 
 
