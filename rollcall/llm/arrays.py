@@ -46,6 +46,8 @@ def summed(counts: Iterable[tuple[pa.Array, pa.Array]]) -> Batches:
             pa.default_memory_pool().release_unused()
     if held:
         yield from _sum_by_key(held)
+        held.clear()
+    pa.default_memory_pool().release_unused()
 
 
 def _sum_by_key(batches: list[pa.RecordBatch]) -> list[pa.RecordBatch]:

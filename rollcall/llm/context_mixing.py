@@ -17,7 +17,7 @@ task prices a few families at a time. A family cannot have over 2^24 events, how
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
@@ -26,13 +26,12 @@ from operator import itemgetter
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from zstandard import compress, decompress
 
-from rollcall.llm.arrays import Batches, each_row, octets, scramble, summed, text_batches
+from rollcall.llm.arrays import Batches, each_row, octets, scramble, text_batches, unnest
 from rollcall.llm.frames import ROW_KEY, among_most_frequent, keyed_texts, small_batches, text_bytes
 from rollcall.llm.words import SPACE, Words
 from rollcall.session import materialize, on_all_cores
@@ -57,12 +56,18 @@ _LEARNING_RATE = 0.1
 # Costs are whole numbers, so that their sums do not depend on the order of addition.
 _UNITS_PER_BIT = 1 << 20
 
-_BYTES_PER_CHUNK = 1 << 22
+_BYTES_PER_CHUNK = 1 << 21
+_BYTES_PER_LOOKUP = 1 << 18
+_EVENTS_PER_SUM = 1 << 20
+_BUCKETS = 1 << 12
+_BUCKETS_PER_BATCH = 1 << 7
 _EVENTS_PER_STEP = 1 << 11
 _EVENTS_PER_LEARNER = 1 << 19
 _PAGE_BITS = 16
 _PARTS = "doc_id long, text_key long, n_bytes long, cost long, rare array<long>"
 
+_Counts = tuple[np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class ContextMixer:
@@ -86,10 +91,8 @@ class ContextMixer:
         """
         if not _PAGE_BITS <= table_bits <= 27:
             raise ValueError(f"table_bits must be from {_PAGE_BITS} to 27")
-        texts = on_all_cores(docs.select(text_bytes().alias("text")))
-        seen = texts.mapInArrow(_count_events, "key long, count long")
         with small_batches(docs.sparkSession):
-            events = materialize(seen.groupBy("key").agg(F.sum("count").alias("count")), "events")
+            events = materialize(_event_counts(docs), "events")
         learners = max(math.ceil(events.count() / _EVENTS_PER_LEARNER), 1)
         context = docs.sparkSession.sparkContext
         tasks = min(learners, context.defaultParallelism)
@@ -107,6 +110,8 @@ class ContextMixer:
         spark = docs.sparkSession
         frequent = among_most_frequent(self.events, common_events)
         known = self._price(self.events.withColumn("wanted", frequent)).toArrow()
+        # The events that enter a hash table first are found fastest.
+        known = known.sort_by([("count", "descending")])
         by_event = pd.Series(known["cost"].to_numpy(), known["key"].to_numpy())
         score = partial(_score, common=spark.sparkContext.broadcast(by_event))
         with small_batches(spark):
@@ -131,13 +136,14 @@ class ContextMixer:
         return self._costs_of(events).select("key", (F.col("cost") / _UNITS_PER_BIT).alias("bits"))
 
     def _costs_of(self, events: DataFrame) -> DataFrame:
-        asked = events.select("key").distinct().selectExpr("key", "0L AS count", "true AS wanted")
-        return self._price(self.events.withColumn("wanted", F.lit(False)).unionByName(asked))
+        asked = events.selectExpr("key", "0L AS count", "true AS wanted").distinct()
+        seen = self.events.withColumn("wanted", F.lit(False))
+        return self._price(seen.unionByName(asked)).drop("count")
 
     def _price(self, events: DataFrame) -> DataFrame:
         """The ``cost`` of each ``wanted`` event, given the counts of all."""
         price = partial(_price_families, table=self.table, parameters=self.parameters)
-        return _by_family(events).mapInArrow(price, "key long, cost int")
+        return _by_family(events).mapInArrow(price, "key long, count long, cost int")
 
 
 class _Predictors:
@@ -243,7 +249,7 @@ def _steps(values: np.ndarray) -> Iterator[np.ndarray]:
         yield values[begin : begin + _EVENTS_PER_STEP]
 
 
-def _counted(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+def _counted(batch: pa.RecordBatch) -> _Counts:
     return batch["key"].to_numpy().view(np.uint64), batch["count"].to_numpy()
 
 
@@ -268,14 +274,59 @@ def _whole_families(batches: Batches) -> Batches:
         yield pa.concat_batches(held)
 
 
-def _count_events(batches: Batches) -> Batches:
-    return summed(
-        pc.value_counts(events).flatten()
-        for batch in text_batches(batches)
-        for events in _events(Words.split(batch["text"]))
+def _event_counts(docs: DataFrame) -> DataFrame:
+    """Each event's ``key`` and ``count``. Tasks exchange theirs as a list for each hash bucket."""
+    texts = on_all_cores(docs.select(text_bytes().alias("text")))
+    tasks = min(max(texts.rdd.getNumPartitions(), 1), _BUCKETS)
+    return (
+        texts.mapInArrow(_count_into_buckets, "bucket long, keys array<long>, counts array<long>")
+        .repartition(tasks, "bucket")
+        .sortWithinPartitions("bucket")
+        .mapInArrow(_add_up_buckets, "key long, count long")
+        .groupBy("key")
+        .agg(F.sum("count").alias("count"))
     )
 
 
+def _count_into_buckets(batches: Batches) -> Batches:
+    words = (Words.split(batch["text"]) for batch in text_batches(batches))
+    seen = (np.unique(events, return_counts=True) for some in words for events in _events(some))
+    for keys, counts in _merged(seen):
+        buckets = scramble(keys.view(np.uint64)).astype(np.uint16) % _BUCKETS
+        order, sizes = buckets.argsort(kind="stable"), np.bincount(buckets)
+        offsets = pa.array(np.append(0, sizes[sizes > 0].cumsum()), pa.int32())
+        lists = (pa.ListArray.from_arrays(offsets, values[order]) for values in (keys, counts))
+        packed = pa.record_batch([np.flatnonzero(sizes), *lists], ["bucket", "keys", "counts"])
+        # The JVM keeps buffers as large as the largest batch that it was sent.
+        yield from pa.Table.from_batches([packed]).to_batches(_BUCKETS_PER_BATCH)
+
+
+def _add_up_buckets(batches: Batches) -> Batches:
+    seen = ((unnest(batch["keys"])[0], unnest(batch["counts"])[0]) for batch in batches)
+    return (pa.record_batch({"key": keys, "count": counts}) for keys, counts in _merged(seen))
+
+
+def _merged(runs: Iterable[_Counts]) -> Iterator[_Counts]:
+    """Add up the counts of sorted runs of events, a bounded number of them at a time."""
+    held: list[_Counts] = []
+
+    def merge() -> _Counts:
+        keys, counts = map(np.concatenate, zip(*held, strict=True))
+        held.clear()
+        order = keys.argsort(kind="stable")
+        keys = keys[order]
+        counts = counts[order]
+        firsts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+        return keys[firsts], np.add.reduceat(counts, firsts)
+
+    for run in runs:
+        held.append(run)
+        if sum(len(keys) for keys, _ in held) >= _EVENTS_PER_SUM:
+            yield merge()
+    if held:
+        yield merge()
+
+
 def _bit_counts(events: DataFrame, size: int, tasks: int) -> np.ndarray:
     """The zeros and ones seen in each slot. Tasks tally them and then add them up page by page."""
 
@@ -334,17 +385,17 @@ def _price_families(batches: Batches, table: Broadcast, parameters: np.ndarray)
     for batch in _whole_families(batches):
         keys, counts = _counted(batch)
         predictors = _Predictors(table.value, keys, counts)
-        for step in _steps(keys[batch["wanted"].to_numpy(zero_copy_only=False)]):
-            bits = _Prediction(step, predictors, parameters, leave_out=False).costs()
+        for step in _steps(np.flatnonzero(batch["wanted"].to_numpy(zero_copy_only=False))):
+            bits = _Prediction(keys[step], predictors, parameters, leave_out=False).costs()
             costs = pa.array(np.rint(bits * _UNITS_PER_BIT), pa.int32())
-            yield pa.record_batch({"key": step.view(np.int64), "cost": costs})
+            yield batch.select(["key", "count"]).take(step).append_column("cost", costs)
 
 
 def _score(batches: Batches, common: Broadcast) -> Batches:
     """Each text's cost over its common events, and the list of its other events."""
     # An event that the index lacks has the place -1, which is this last, free one.
     costs = np.append(common.value.to_numpy(), np.int32(0))
-    for batch in text_batches(batches):
+    for batch in text_batches(batches, _BYTES_PER_LOOKUP):
         words = Words.split(batch["text"])
         bounds = words.starts[words.first] + np.arange(len(batch) + 1)
         spent, n_rare, rare, begin = 0, 0, [], 0
