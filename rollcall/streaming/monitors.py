@@ -82,7 +82,8 @@ class ConnectionAlerts(StreamJob):
     """Keeps an alert for each day on which a group passes ``factor`` times its stored peak.
 
     Groups with fewer than ``min_days`` stored days are not watched. An alert is written by the
-    batch that passes the limit, and withdrawn if negative counts undo it.
+    batch that passes the limit, and withdrawn if negative counts undo it. A batch appends its own
+    totals, and judges only the groups and days that it has reports for.
     """
 
     reads = """
@@ -132,19 +133,24 @@ class ConnectionAlerts(StreamJob):
         )
         with cached(changes):
             days = self.totals.partitions_of(changes)
-            merged = self.totals.read(days).unionByName(changes).groupBy("gid", "dt", "stored_peak")
-            self.totals.replace(merged.agg(*sums("connections")), days, batch)
-        standing = (
-            self.totals.read(days)
-            .where(F.col("connections") > self.factor * F.col("stored_peak"))
-            .withColumn("ratio", F.col("connections") / F.col("stored_peak"))
-        )
-        self.alerts.replace(standing, days, batch)
+            self.totals.accumulate(changes, batch, _sum_group_days)
+            changed = self.totals.read(days).join(changes, ["gid", "dt"], "left_semi")
+            raised = (
+                _sum_group_days(changed)
+                .where(F.col("connections") > self.factor * F.col("stored_peak"))
+                .withColumn("ratio", F.col("connections") / F.col("stored_peak"))
+            )
+            others = self.alerts.read(days).join(changes, ["gid", "dt"], "left_anti")
+            self.alerts.replace(others.unionByName(raised), days, batch)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
 
 
+def _sum_group_days(totals: DataFrame) -> DataFrame:
+    return totals.groupBy("gid", "dt", "stored_peak").agg(*sums("connections"))
+
+
 class ParseErrorRate(StreamJob):
     """Keeps the share of platform texts that fail their rule, per family and sliding day.
 

@@ -204,6 +204,18 @@ def test_an_alert_is_raised_at_once_and_can_be_withdrawn(spark, feed_of, catalog
     assert tuples(feed.run(report("2024-01-08", entry(count=-1))).result(), "dt") == []
 
 
+def test_a_late_report_writes_one_total_and_keeps_other_alerts(spark, feed_of, catalog, tmp_path):
+    groups = [str(number) for number in range(20)]
+    week = (stored(str(jan(day)), gid=gid, c=5) for day in range(1, 8) for gid in groups)
+    feed = feed_of(ConnectionAlerts, catalog, history_of(spark, *week))
+    at_the_limit = [report("2024-01-08", entry(count=10), gid=gid) for gid in groups]
+    feed.run(*at_the_limit, report("2024-01-08", gid="3"))
+    before = rows_in(tmp_path / "job/totals")
+    job = feed.run(report("2024-01-08", entry(count=2), gid="7"))
+    assert tuples(job.result(), "gid", "connections") == [("3", 11), ("7", 12)]
+    assert rows_in(tmp_path / "job/totals") == before + 1
+
+
 def test_error_rates_survive_a_failure_and_take_in_old_reports(feed_of, catalog):
     feed = feed_of(ParseErrorRate, catalog)
     good, bad = (entry("mongo-java-driver", p=text) for text in ("Java/Acme/17", "Java"))
