@@ -6,11 +6,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall import schemas
-from rollcall.session import materialize
+from rollcall.session import materialize, task_count
 from rollcall.sources.table import Table
 
 DISTINCT_REPORTS = f"{schemas.REPORTS}, n_rows BIGINT, n_ids BIGINT"
 
+_CONTENT = ("rt", "gid", "mv", "entries")
+_REPORTS_PER_TASK = 200_000
+
+# The Bloom filter has at most 2^20 words of 64 bits. The low bits of a hash choose its word, and
+# four further groups of six bits choose what it sets there.
+_WORD = "moment & 1048575"
+_BITS = " | ".join(f"shiftleft(1L, int(shiftright(moment, {n}) & 63))" for n in (20, 26, 32, 38))
+
 
 def distinct_reports_table(spark: SparkSession, path: str) -> Table:
     """Reports without copies. The loads read it like the raw feed."""
@@ -20,25 +28,49 @@ def distinct_reports_table(spark: SparkSession, path: str) -> Table:
 def distinct_reports(reports: DataFrame, max_ids: int = 100_000) -> DataFrame:
     """One row per distinct content, with its least id, first landing, and numbers of rows and ids.
 
-    Contents are compared in full, and shuffled once: copies collapse before that, and carry their
-    few ids with them. A narrow pass first finds the times and groups with over ``max_ids`` rows.
-    Only their reports take a second shuffle, which counts ids without gathering them, so that a
-    report that was resent a billion times is no hot key.
+    Copies share their moment: the hash of time, group and server version. A narrow pass finds the
+    moments that repeat, and the reports of the others need no shuffle. The rest are shuffled once,
+    and compared in full. Only the moments with over ``max_ids`` rows take a second shuffle, which
+    counts ids without gathering them, so that a report that was resent a billion times is no hot
+    key. An input of at most ``max_ids`` rows is not worth the narrow pass and is shuffled whole.
     """
-    moment = F.xxhash64("rt", "gid", "mv").alias("moment")
-    crowded = reports.groupBy(moment).count().where(F.col("count") > max_ids).select("moment")
-    crowded = materialize(crowded, "crowded-moments")
     gathered = F.size(F.collect_set("report_id")).cast("long")
-    if crowded.isEmpty():
+    n_reports = reports.count()
+    if n_reports <= max_ids:
         return _collapse(reports, gathered)
-    usual, flooded = (
-        reports.select("*", moment).join(crowded, "moment", how) for how in ("anti", "semi")
+
+    reports = reports.withColumn("moment", F.xxhash64("rt", "gid", "mv"))
+    repeated = materialize(reports.groupBy("moment").count().where("count > 1"), "repeated-moments")
+    lone, suspects = _sift(reports, repeated)
+    kept = lone.selectExpr(
+        *_CONTENT, "report_id", "landed_at", "1L AS n_rows", "nvl2(report_id, 1L, 0L) AS n_ids"
     )
-    return _collapse(usual, gathered).union(_collapse(flooded, F.count_distinct("report_id")))
+    crowded = repeated.where(F.col("count") > max_ids).select("moment")
+    if not crowded.isEmpty():
+        crowded = materialize(crowded, "crowded-moments")
+        suspects, flooded = (suspects.join(crowded, "moment", how) for how in ("anti", "semi"))
+        kept = kept.union(_collapse(flooded, F.count_distinct("report_id")))
+    # Gathering ids ahead of the shuffle would sort, and spill, all that a task reads.
+    tasks = task_count(reports.sparkSession, n_reports, _REPORTS_PER_TASK)
+    compared = _collapse(suspects.repartition(tasks, "moment"), gathered, "moment")
+    return kept.union(compared.drop("moment"))
+
+
+def _sift(reports: DataFrame, moments: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The reports that surely have none of the moments, and those that may have one.
+
+    A join with the moments themselves would shuffle every report once they outgrow a broadcast.
+    Their Bloom filter has a bounded size, and a full one only puts more reports in the second part.
+    """
+    words = moments.groupBy(F.expr(f"{_WORD} AS word")).agg(F.expr(f"bit_or({_BITS}) AS bits"))
+    words = F.broadcast(materialize(words, "moment-filter"))
+    is_set = F.expr(f"word = ({_WORD}) AND (bits | {_BITS}) = bits")
+    reports = reports.select("moment", *_CONTENT, "report_id", "landed_at")
+    return reports.join(words, is_set, "anti"), reports.join(words, is_set, "semi")
 
 
-def _collapse(reports: DataFrame, n_ids: Column) -> DataFrame:
-    return reports.groupBy("rt", "gid", "mv", "entries").agg(
+def _collapse(reports: DataFrame, n_ids: Column, *keys: str) -> DataFrame:
+    return reports.groupBy(*keys, *_CONTENT).agg(
         F.min("report_id").alias("report_id"),
         F.min("landed_at").alias("landed_at"),
         F.count("*").alias("n_rows"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
@@ -69,6 +70,11 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores)
 
 
+def task_count(spark: SparkSession, n_rows: int, rows_per_task: int) -> int:
+    """Enough tasks to use every core, and to give each at most ``rows_per_task`` on average."""
+    return max(spark.sparkContext.defaultParallelism, math.ceil(n_rows / rows_per_task))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for the actions in the block. Lost blocks are recomputed from lineage."""
