@@ -17,9 +17,9 @@ from rollcall.catalog import DriverCatalog
 from rollcall.day_range import DayRange
 from rollcall.functions.dates import utc_day
 from rollcall.operators.enrichment import enrich
-from rollcall.operators.rollup import published_rows, window_totals
+from rollcall.operators.rollup import ROLLUP_KEYS, published_rows, window_totals
 from rollcall.plans.loads import first_unloaded_day, id_salt
-from rollcall.session import cached, literal_frame
+from rollcall.session import cached, literal_frame, task_count
 from rollcall.sources.table import Batch, Table
 
 OUTCOMES = """
@@ -29,6 +29,8 @@ OUTCOMES = """
 
 REQUESTS_PER_PASS = 100
 
+_WRITTEN_ROWS_PER_TASK = 500_000
+
 
 class Outcome(NamedTuple):
     """What a request came to: ``rejected``, ``empty`` or ``loaded``."""
@@ -88,8 +90,9 @@ def run_queue(
     if last_pass and not table.holds(Batch(log.path, last_pass)):
         logged = log.read().where(F.col("pass_no") == last_pass).select(*Outcome._fields)
         outcomes = [Outcome(*row) for row in logged.collect()]
-        totals = _totals_within({outcome.window for outcome in outcomes}, reports, catalog)
-        _append(outcomes, totals, catalog, table, Batch(log.path, last_pass))
+        windows = {outcome.window for outcome in outcomes}
+        with cached(_totals_within(windows, reports, catalog)) as totals:
+            _append(outcomes, totals, _days_of(totals), catalog, table, Batch(log.path, last_pass))
 
     ordered = (
         queue.join(log.read(), "request_id", "left_anti")
@@ -117,11 +120,17 @@ def _run_pass(
     # The resume point only moves forward, so these windows hold every day that can be loaded.
     windows = {request.window(resume_from) for request in requests}
     with cached(_totals_within(windows, reports, catalog)) as totals:
-        days = totals.groupBy("dt").agg(F.count("*").alias("n"), F.sum("c").alias("c")).collect()
+        days = _days_of(totals)
         outcomes, batch = list(_settle(requests, resume_from, days)), Batch(log.path, pass_no)
         entries = literal_frame(table.spark, outcomes, OUTCOMES).coalesce(1)
         log.append(entries.withColumn("pass_no", F.lit(pass_no)), batch)
-        _append(outcomes, totals, catalog, table, batch)
+        _append(outcomes, totals, days, catalog, table, batch)
+
+
+def _days_of(totals: DataFrame) -> list[Row]:
+    """Each day ``dt`` with its numbers of rows ``n`` and connections ``c``, oldest first."""
+    days = totals.groupBy("dt").agg(F.count("*").alias("n"), F.sum("c").alias("c"))
+    return sorted(days.collect())
 
 
 def _span(windows: Collection[DayRange]) -> DayRange:
@@ -140,6 +149,7 @@ def _totals_within(
 def _append(
     outcomes: Sequence[Outcome],
     totals: DataFrame,
+    days: list[Row],
     catalog: DriverCatalog,
     table: Table,
     batch: Batch,
@@ -147,13 +157,34 @@ def _append(
     """Append each of the totals once for every request whose window holds its day."""
     loads = {outcome.request_id: outcome.window for outcome in outcomes if outcome.rows_loaded}
     loaded_by = [F.when(window.covers_day("dt"), number) for number, window in loads.items()]
-    copies = enrich(totals.hint("rebalance", "dt"), catalog).withColumn(
+    copies = enrich(_spread_for_writing(totals, days, loads.values()), catalog).withColumn(
         "request_id", F.explode(F.array_compact(F.array(loaded_by).cast("array<bigint>")))
     )
     rows = published_rows(copies, id_salt(table, _span(loads.values())), "request_id")
     table.append(rows, batch, clustered=True)
 
 
+def _spread_for_writing(
+    totals: DataFrame, days: list[Row], windows: Collection[DayRange]
+) -> DataFrame:
+    """Deal the totals out so that each task writes an equal, bounded stretch of the calendar.
+
+    A task sorts all that it writes, and the copies are made only after this shuffle, where Spark's
+    own sizing cannot see them. So each day gets room for its rows times the windows that hold it.
+    """
+    places, n_rows = [], 0
+    for day in days:
+        if room := day.n * sum(day.dt in window for window in windows):
+            places.append(f"WHEN DATE '{day.dt}' THEN {n_rows} + pmod(key_hash, {room})")
+            n_rows += room
+    if not places:
+        return totals
+    tasks = task_count(totals.sparkSession, n_rows, _WRITTEN_ROWS_PER_TASK)
+    task = F.expr(f"int(CASE dt {' '.join(places)} ELSE 0 END * {tasks} DIV {n_rows})")
+    hashed = totals.withColumn("key_hash", F.xxhash64(*ROLLUP_KEYS))
+    return hashed.repartitionById(tasks, task).drop("key_hash")
+
+
 def _settle(
     requests: Sequence[LoadRequest], resume_from: date | None, days: list[Row]
 ) -> Iterator[Outcome]:

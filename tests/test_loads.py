@@ -1,5 +1,7 @@
 """Resuming, backfilling, restarting and repairing the daily table."""
 
+from collections import Counter
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -164,6 +166,23 @@ def test_a_stopped_queue_is_run_exactly_once(spark, catalog, table, on_days, tmp
     assert tuples(outcomes.read(), "status", "rows_loaded") == [("loaded", 1)]
 
 
+def test_the_copies_of_a_much_requested_day_are_shared_among_tasks(
+    spark, catalog, table, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(requests, "_WRITTEN_ROWS_PER_TASK", 1000, raising=False)
+    feed = [report(f"{jan(day)}T12:00", gid=f"g{n}") for day in (2, 3) for n in range(1000)]
+    ends = ["20240104", *["20240103"] * 18]
+    calls = [(n, at("2024-01-09"), False, "20240102", end) for n, end in enumerate(ends)]
+    queue = literal_frame(spark, calls, schemas.LOAD_REQUESTS)
+    outcomes = requests.outcome_log(spark, str(tmp_path / "outcomes"))
+    requests.run_queue(queue, reports_of(spark, *feed), catalog, table, outcomes)
+    written = Counter()
+    for file in tmp_path.glob("daily/dt=*/part-*.parquet"):
+        written[file.name.split("-")[1]] += pq.read_metadata(file).num_rows
+    assert max(written.values()) < 1500
+    assert Counter(counts(table)) == {(2, 1): 19_000, (3, 1): 1000}
+
+
 def test_a_dataset_without_history_has_no_mark(spark, tmp_path):
     plan = loads.describe_next_load(Dataset(spark, str(tmp_path)).history(), jan(15))
     assert tuples(plan, *plan.columns) == [(None, None, jan(15), None, None)]
