@@ -14,7 +14,7 @@ from rollcall.functions.measures import total
 from rollcall.functions.platform_rules import platform_template
 from rollcall.operators.handshakes import explode_entries, reports_in
 from rollcall.operators.timeline import last_day
-from rollcall.session import materialize
+from rollcall.session import materialize, small_splits, task_count
 
 _BLOCK_HOURS = 4
 
@@ -30,6 +30,11 @@ _FACETS = {
 # How many days of the whole population's behaviour a group's own habits start out from.
 _PRIOR_DAYS = 1.0
 
+# The priors of a facet add up to 1, so at most 10,000 of its values are this common.
+_COMMON_PRIOR = 1e-4
+
+_MIX_ROWS_PER_TASK = 250_000
+
 
 def score_days(
     reports: DataFrame, daily: DataFrame, today: date | None = None, min_known_days: int = 7
@@ -44,6 +49,8 @@ def score_days(
     """
     # A day in progress has only its early hours, which would pass for a change of habit.
     finished = reports_in(reports, DayRange(None, today or utc_today()))
+    with small_splits(finished, daily):
+        mixes = materialize(_daily_mixes(finished, daily), "mixes")
     of_group = Window.partitionBy("gid")
     known_surprise = F.when(F.col("known_days") >= min_known_days, F.col("surprise"))
     rank = F.row_number().over(of_group.orderBy(F.desc("score"), "dt"))
@@ -52,7 +59,7 @@ def score_days(
     spread = F.median(F.abs("excess")).over(of_group) + 1 / F.sqrt("n_entries")
     facets = {f"{name}_surprise": total("surprise", f"facet = '{name}'") for name in _FACETS}
     return (
-        _surprises(materialize(_daily_mixes(finished, daily), "mixes"))
+        _surprises(mixes)
         .where("is_new")
         .groupBy("gid", "dt")
         .agg(
@@ -96,10 +103,11 @@ def _daily_mixes(reports: DataFrame, daily: DataFrame) -> DataFrame:
     )
 
 
-def _surprises(mixes: DataFrame) -> DataFrame:
-    """Each value's term in the divergence of its day from the group's earlier days.
+def _with_priors(mixes: DataFrame) -> DataFrame:
+    """Add ``prior``, the value's share of its facet's rows in the whole population.
 
-    A group has one row per day and value by now, so one shuffle by group serves all that follows.
+    Some values occur on nearly every day of every group, and a shuffle by value would send all
+    their rows to one task. So the common values are broadcast, and only rare ones may be shuffled.
     """
     population = (
         mixes.groupBy("facet", "value")
@@ -107,12 +115,25 @@ def _surprises(mixes: DataFrame) -> DataFrame:
         .join(mixes.groupBy("facet").agg(F.count("*").alias("all_days")), "facet")
         .selectExpr("facet", "value", "group_days / all_days AS prior")
     )
+    population, keys = materialize(population, "priors"), ["facet", "value"]
+    is_common = F.col("prior") >= _COMMON_PRIOR
+    common, rare = F.broadcast(population.where(is_common)), population.where(~is_common)
+    return mixes.join(common, keys).unionByName(mixes.join(common, keys, "anti").join(rare, keys))
+
+
+def _surprises(mixes: DataFrame) -> DataFrame:
+    """Each value's term in the divergence of its day from the group's earlier days.
+
+    A group has one row per day and value by now, so one shuffle by group serves all that follows.
+    Its tasks are sized by rows, which compress to a few bytes each but are sorted several times.
+    """
+    tasks = task_count(mixes.sparkSession, mixes.count(), _MIX_ROWS_PER_TASK)
     facet_days = Window.partitionBy("gid", "facet").orderBy("dt")
     value_days = Window.partitionBy("gid", "facet", "value").orderBy("dt")
     usual = (F.col("earlier") + _PRIOR_DAYS * F.col("prior")) / (F.col("known_days") + _PRIOR_DAYS)
     return (
-        mixes.join(population, ["facet", "value"])
-        .repartition("gid")
+        _with_priors(mixes)
+        .repartition(tasks, "gid")
         .withColumn("share", F.col("count") / F.sum("count").over(facet_days.rangeBetween(0, 0)))
         .withColumn("known_days", F.dense_rank().over(facet_days) - 1)
         .withColumn("earlier", F.sum("share").over(value_days) - F.col("share"))

@@ -97,6 +97,22 @@ def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
         _configure(spark, before)
 
 
+@contextmanager
+def small_splits(*inputs: DataFrame, max_bytes: int = 16 << 20) -> Iterator[None]:
+    """Read files in small splits in the block, with a shuffle partition for each of the inputs'.
+
+    This is for groupings that keep most rows: their tasks hold many times the bytes that they read.
+    """
+    spark = inputs[0].sparkSession
+    split_bytes = min(max_bytes, spark._jconf.filesMaxPartitionBytes())
+    with overriding(spark, {"spark.sql.files.maxPartitionBytes": str(split_bytes)}):
+        # A frame keeps the splits of its first plan, so a new one is asked.
+        splits = sum(rows.select("*").rdd.getNumPartitions() for rows in inputs)
+        partitions = max(splits, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        with overriding(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+            yield
+
+
 def _configure(spark: SparkSession, settings: Mapping[str, str | None]) -> None:
     for key, value in settings.items():
         if value is None:

@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from rollcall.day_range import DayRange
 from rollcall.definitions import expand
-from rollcall.models import queries
+from rollcall.models import anomalies, queries
 from rollcall.models.anomalies import score_days
 from rollcall.models.churn import predict_churn
 from rollcall.models.families import classify_platforms
 from rollcall.models.forecast import forecast_active_groups
 from rollcall.models.rule_induction import apply_rules, induce_rules
 from rollcall.models.segments import segment_groups
+from rollcall.session import overriding, small_splits
 from rollcall.sources.dataset import Dataset
 from tests.builders import at, entry, history_of, jan, report, reports_of, stored
 from tests.comparison import assert_same_rows, records, run_sql, tuples
@@ -230,3 +231,46 @@ def test_planted_departures_rank_first_with_their_reason(spark):
     assert tuples(scores.where("score IS NULL"), "gid", "group_rank", "reason") == [
         ("newcomer", None, "unscored: fewer than 7 earlier days")
     ]
+
+
+@pytest.fixture
+def mixes(spark):
+    """Ten days of 400 groups, with one value on nine days in ten and 100 others on the rest."""
+    return spark.range(4000).selectExpr(
+        "string(id DIV 10) AS gid",
+        "DATE '2024-01-01' + int(id % 10) AS dt",
+        "'driver' AS facet",
+        "if(id % 10 = 9, string(id % 1000), 'nodejs') AS value",
+        "1L AS count",
+    )
+
+
+def test_more_groups_are_scored_by_more_tasks_of_the_same_size(mixes, monkeypatch):
+    monkeypatch.setattr(anomalies, "_MIX_ROWS_PER_TASK", 200, raising=False)
+    rows = records(anomalies._surprises(mixes).withColumn("task", F.spark_partition_id()))
+    assert len(rows) == 4000
+    assert np.bincount([row["task"] for row in rows]).max() < 400
+
+
+@pytest.mark.parametrize("common_from", [0.001, 0.5, 1.0])
+def test_common_and_rare_values_get_their_exact_priors(spark, mixes, monkeypatch, common_from):
+    monkeypatch.setattr(anomalies, "_COMMON_PRIOR", common_from)
+    with overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        priors = anomalies._with_priors(mixes).groupBy("prior").count()
+        assert tuples(priors, "prior", "count") == [(0.001, 400), (0.9, 3600)]
+
+
+def test_the_rows_of_a_common_value_are_not_gathered_in_one_task(spark, mixes):
+    with overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        priors = anomalies._with_priors(mixes.repartition(4, "gid"))
+        rows = records(priors.withColumn("task", F.spark_partition_id()))
+    assert len({row["task"] for row in rows if row["value"] == "nodejs"}) == 4
+
+
+def test_small_splits_bring_as_many_shuffle_partitions_for_a_while(spark, tmp_path):
+    spark.range(100_000, numPartitions=1).write.parquet(str(tmp_path / "rows"))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    with small_splits(spark.read.parquet(str(tmp_path / "rows")), max_bytes=10_000):
+        splits = spark.read.parquet(str(tmp_path / "rows")).rdd.getNumPartitions()
+        assert int(spark.conf.get("spark.sql.shuffle.partitions")) == splits > 20
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
