Sum a delivery of exports once in lake_daily_rollup

Symptom: load_exports summed a delivery, cached the totals, scanned them for their days and then grouped them by the same nine keys again.
Evidence: On 150,000 lines the query ran 13 stages, its plans held 6 cache scans, 10 hash aggregates and 5 exchanges, and the second grouping was its largest task at 36 MB.
Fix: Hand the handshakes straight to the merge, so that one grouping sums them with the stored rows, with no second cache, and look for touched days only if the table stores any.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 468 -> 476 s, shuffle 0.47 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 6.62 -> 2.81 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 113 -> 75 MB; at 6 GB of input CPU 1671 -> 1426 s, shuffle 2.82 -> 2.83 GB, spill 0.00 -> 0.00 GB, read 40.01 -> 16.98 GB, longest task 25 -> 22 s, peak JVM execution memory of a task 319 -> 201 MB; with hot keys, at 1 GB of input CPU 524 -> 451 s, shuffle 0.47 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 6.62 -> 2.81 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 113 -> 75 MB.

@@ -19,7 +19,7 @@ from rollcall.functions.measures import total
 from rollcall.functions.platform_rules import PARSED_COLUMNS
 from rollcall.operators.enrichment import PARSE_STATUSES, enrich
 from rollcall.operators.handshakes import flatten_handshakes
-from rollcall.operators.rollup import daily_totals, roll_up
+from rollcall.operators.rollup import ROLLUP_KEYS, daily_totals, roll_up
 from rollcall.sources.exports import decoded_lines
 from rollcall.sources.table import Batch, Table
 
@@ -157,8 +157,10 @@ def load_exports(
     """
     with decoded_lines(lines) as decoded:
         set_aside.append(decoded.where("rt IS NULL"), delivery)
-        changes = daily_totals(flatten_handshakes(decoded, catalog))
-        return table.upsert(changes, partial(add_up_totals, catalog=catalog), delivery)
+        # A handshake is a partial total, so one grouping both sums the delivery and merges it in.
+        changes = flatten_handshakes(decoded, catalog).selectExpr(*ROLLUP_KEYS, "ts", "count AS c")
+        add_up = partial(add_up_totals, catalog=catalog)
+        return table.upsert(changes, add_up, delivery, from_cache=True)
 
 
 def add_up_totals(totals: DataFrame, catalog: DriverCatalog) -> DataFrame:

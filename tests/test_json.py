@@ -21,7 +21,7 @@ from rollcall.sources.exports import (
     with_entry_totals,
 )
 from rollcall.sources.table import Batch
-from tests.builders import at, lines_of
+from tests.builders import at, jan, lines_of
 from tests.comparison import assert_same_rows, records, tuples
 
 # Lines made up for the test, most of them corrupted on purpose, by the status they must get.
@@ -156,6 +156,37 @@ def test_a_delivery_of_exports_is_loaded_once_despite_loose_types(spark, catalog
     ]
 
 
+def test_deliveries_add_up_by_null_keys_and_rewrite_only_their_days(spark, catalog, tmp_path):
+    def line(day, count, driver="mgo", hour=10, **fields):
+        entries = [{"count": count, "raw": {"driver": {"name": driver}}}, None]
+        return json.dumps({"rt": f"{jan(day)}T{hour}:00:00Z", "entries": entries} | fields)
+
+    table = keyed_daily_table(spark, str(tmp_path / "daily"))
+    set_aside = quarantine_table(spark, str(tmp_path / "aside"))
+
+    def load_each_twice(name, *texts):
+        lines = lines_of(spark, *texts)
+        return load_exports(lines.union(lines), catalog, table, set_aside, Batch(name))
+
+    # Lines made up for the test, the null, blank and timeless ones on purpose.
+    assert load_each_twice("nothing yet") == []
+    first = line(1, 1), line(2, 2, hour=12), line(2, None, gid="g"), None, ""
+    assert load_each_twice("first", *first) == ["2024-01-01", "2024-01-02"]
+    untouched = table.read([jan(1)]).inputFiles()
+    second = line(1, 9, "unknown"), line(2, 3), line(2, None, gid="g"), line(3, -1), "{}"
+    assert load_each_twice("second", *second) == ["2024-01-02", "2024-01-03"]
+    assert load_each_twice("nothing more") == []
+
+    assert tuples(table.read(), "ts", "gid", "c") == [
+        (datetime(2024, 1, 1, 10), None, 2),
+        (datetime(2024, 1, 2, 10), "g", 0),
+        (datetime(2024, 1, 2, 12), None, 10),
+        (datetime(2024, 1, 3, 10), None, -2),
+    ]
+    assert table.read([jan(1)]).inputFiles() == untouched
+    assert Counter(tuples(set_aside.read(), "json_text")) == {(None,): 2, ("",): 2, ("{}",): 2}
+
+
 def test_census_is_not_misled_by_text_that_looks_like_json(spark):
     text = r'{"k1\"-2" : "\":{[1e5", "a": [-1.5E+3, 2, "\\", false], "a.b": null}'
     census = field_census(lines_of(spark, text, text, "[1]"))

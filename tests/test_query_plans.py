@@ -11,9 +11,11 @@ from rollcall.functions.dates import utc_day
 from rollcall.operators.enrichment import enrich
 from rollcall.operators.rollup import roll_up
 from rollcall.operators.timeline import driver_calendar
+from rollcall.plans.loads import keyed_daily_table, load_exports
 from rollcall.quality import coverage, duplicates, feed
 from rollcall.sources.dataset import FULL_DAYS, TODAY, Dataset, read_reports
-from rollcall.sources.exports import decoded_lines
+from rollcall.sources.exports import decoded_lines, quarantine_table
+from rollcall.sources.table import Batch, Table
 from tests.builders import report, reports_of
 from tests.comparison import assert_same_rows, records
 
@@ -32,6 +34,19 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture
+def written_plans(monkeypatch, plan_of):
+    """The plan of the batch that was last written to each table, by the table's name."""
+    plans, replace = {}, Table.replace
+
+    def explain_and_replace(table, rows, *arguments, **options):
+        plans[table.path.rpartition("/")[2]] = plan_of(rows)
+        return replace(table, rows, *arguments, **options)
+
+    monkeypatch.setattr(Table, "replace", explain_and_replace)
+    return plans
+
+
 def steps(plan, name):
     return len(re.findall(rf"^\(\d+\) \w*{name}", plan, re.MULTILINE))
 
@@ -76,6 +91,15 @@ def test_a_line_is_parsed_once_whatever_is_filtered(data, plan_of):
     assert {step.count("parseJson") for step in parsing_steps} == {1}
 
 
+def test_a_delivery_of_exports_is_summed_once(spark, data, catalog, written_plans, tmp_path):
+    table = keyed_daily_table(spark, str(tmp_path / "daily"))
+    set_aside = quarantine_table(spark, str(tmp_path / "aside"))
+    for delivery in ("into an empty table", "into stored days"):
+        load_exports(data.report_lines(), catalog, table, set_aside, Batch(delivery))
+        plan = written_plans.pop("daily")
+        assert (steps(plan, "HashAggregate"), steps(plan, "InMemoryTableScan")) == (2, 1)
+
+
 def test_whole_reports_are_shuffled_once_to_remove_copies(data, plan_of):
     plan = plan_of(duplicates.distinct_reports(data.reports()))
     assert (steps(plan, "Scan"), steps(plan, "Exchange")) == (1, 1)
