Decode each batch of stream_ingest_lines in one pass

Symptom: After parsing a batch the job scanned it again only to count the lines that Spark's parser refused, and each of its three tables then sent those lines through Python anew.
Evidence: On 150,000 lines in three batches that count took 6 of 31 stages, 3 of 12 exchanges and 174 MB of cache reads.
Fix: Count the refused lines in the stage that parses, and keep their second reading for the length of the batch.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 561 -> 550 s, shuffle 0.65 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 8.04 -> 3.58 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 105 -> 105 MB; at 6 GB of input CPU 1868 -> 1673 s, shuffle 3.91 -> 3.91 GB, spill 0.00 -> 0.00 GB, read 48.19 -> 21.47 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 243 -> 243 MB; with hot keys, at 1 GB of input CPU 656 -> 536 s, shuffle 0.65 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 8.04 -> 3.58 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 105 -> 105 MB.

@@ -7,7 +7,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
@@ -53,17 +53,21 @@ def decoded_lines(lines: DataFrame) -> Iterator[DataFrame]:
     type) and ``ok``. Extra fields never matter, and of a repeated key the last value counts.
 
     Lines are parsed once for the whole block. Only those that Spark's parser refuses although they
-    look like an object, if there are any, are read again in Python.
+    look like an object, if there are any, are read again in Python, and that once too.
     """
     with cached(_decode(on_all_cores(lines), "json_text")) as decoded:
         doubtful = F.when(F.col("status") == "not_json", looks_like_object("json_text"))
         refused = decoded.where(doubtful).select(lines.columns)
-        if refused.count() == 0:
+        # count() would fill the cache and then scan it. This counts in the stage that fills it.
+        counter = Observation()
+        refused.observe(counter, F.count("*").alias("n")).write.format("noop").mode("append").save()
+        if counter.get["n"] == 0:
             yield decoded
             return
         pruned = declared_part(F.col("json_text"), StructType.fromDDL(schemas.EXPORTED_REPORTS))
         second_reading = _decode(refused.withColumn("pruned", pruned), "pruned").drop("pruned")
-        yield decoded.where(~doubtful.eqNullSafe(True)).union(second_reading)
+        with cached(second_reading):
+            yield decoded.where(~doubtful.eqNullSafe(True)).union(second_reading)
 
 
 def _decode(lines: DataFrame, text: str) -> DataFrame:

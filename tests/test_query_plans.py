@@ -91,6 +91,17 @@ def test_a_line_is_parsed_once_whatever_is_filtered(data, plan_of):
     assert {step.count("parseJson") for step in parsing_steps} == {1}
 
 
+def test_refused_lines_are_counted_in_the_stage_that_parses(spark):
+    context, tag = spark.sparkContext, "parsing lines"
+    lines = spark.range(100).selectExpr("id line_id", "'f' file_name", "string(id) json_text")
+    context.addJobTag(tag)
+    with decoded_lines(lines):
+        context.removeJobTag(tag)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs = context._jsc.sc().statusTracker().getJobIdsForTag(tag)
+    assert [len(context.statusTracker().getJobInfo(job).stageIds) for job in jobs] == [1]
+
+
 def test_a_delivery_of_exports_is_summed_once(spark, data, catalog, written_plans, tmp_path):
     table = keyed_daily_table(spark, str(tmp_path / "daily"))
     set_aside = quarantine_table(spark, str(tmp_path / "aside"))

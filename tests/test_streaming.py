@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from rollcall import schemas
+from rollcall.functions import json_fallback
 from rollcall.sources.table import Table
 from rollcall.streaming.groups import GroupSessions, ServerVersions
 from rollcall.streaming.ingest import ExportIngest
@@ -240,3 +241,36 @@ def test_each_export_file_is_ingested_once(feed_of):
     ]
     assert job.tables.reports.read().count() == 2
     assert tuples(job.tables.quarantine.read(), "status") == [("bad_type",), ("not_json",)]
+
+
+def test_a_refused_line_is_read_in_python_once_for_all_three_tables(spark, feed_of, monkeypatch):
+    readings, parse = spark.sparkContext.accumulator(0), json_fallback.parse_object
+    monkeypatch.setattr(json_fallback, "parse_object", lambda text: readings.add(1) or parse(text))
+    feed = feed_of(ExportIngest)
+    # Lines made up for the test. Two repeat a key, which Spark's parser refuses.
+    lines = ['{"x": 1, "x": 2, "entries": [{"count": 3}]}', '{"mv": "7", "mv": 7}', "{}"]
+    (feed.inbox / "a.jsonl").write_text("\n".join(lines))
+    job = feed.run()
+    assert tuples(job.result(), "ok_lines", "bad_type_lines", "connections") == [(2, 1, 3)]
+    assert (job.tables.reports.read().count(), job.tables.quarantine.read().count()) == (2, 1)
+    assert readings.value == 2
+
+
+def test_the_ledger_adds_up_empty_blank_and_repeated_parts_of_an_export(feed_of):
+    feed = feed_of(ExportIngest, "nullif(left(_metadata.file_name, 1), 'n')")
+    (feed.inbox / "empty").write_text("")
+    assert feed.run().result().isEmpty()
+
+    # Lines made up for the test, three of them broken on purpose.
+    good = '{"rt": "2024-01-02T00:00:00Z", "entries": [{"count": 3}, null, {"count": null}]}'
+    bad_type = '{"rt": "2024-01-01T00:00:00Z", "mv": 7, "entries": [{"count": 50}]}'
+    (feed.inbox / "a1").write_text("\n".join([good, "", good, bad_type, "{}"]))
+    (feed.inbox / "nameless").write_text('{"rt": "soon", "entries": [{"count": 50}]}')
+    feed.run()
+    (feed.inbox / "a2").write_text(good.replace("01-02", "01-03"))
+    (feed.inbox / "nameless too").write_text("\n")
+    ledger = feed.run().result()
+    assert tuples(ledger, *ledger.columns) == [
+        (None, 2, 0, 1, 1, 0, 0, None, None),
+        ("a", 6, 4, 1, 0, 1, 9, datetime(2024, 1, 2), datetime(2024, 1, 3)),
+    ]
