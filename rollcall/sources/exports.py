Keep good lines' raw text out of the cache of stream_ingest_lines

Symptom: The reports, the quarantine and the ledger each loaded a cached batch that held every line twice, parsed and raw, though only quarantined lines need their text.
Evidence: 95 MB of lines became 174 MB of cache, read three times, for 8,856 quarantined lines of 150,000.
Fix: Let a caller of decoded_lines drop the text of lines that are ok and have a time before they are cached, and do so in the stream.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 561 -> 550 s, shuffle 0.65 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 8.04 -> 3.58 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 105 -> 105 MB; at 6 GB of input CPU 1868 -> 1673 s, shuffle 3.91 -> 3.91 GB, spill 0.00 -> 0.00 GB, read 48.19 -> 21.47 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 243 -> 243 MB; with hot keys, at 1 GB of input CPU 656 -> 536 s, shuffle 0.65 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 8.04 -> 3.58 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 105 -> 105 MB.

@@ -45,7 +45,7 @@ def as_report_lines(text: DataFrame, file_name: str = OWN_FILE_NAME) -> DataFram
 
 
 @contextmanager
-def decoded_lines(lines: DataFrame) -> Iterator[DataFrame]:
+def decoded_lines(lines: DataFrame, *, all_texts: bool = True) -> Iterator[DataFrame]:
     """The lines with their report fields, as far as they can be read, and their ``status``.
 
     The status is the first that applies of ``not_json`` (not exactly one JSON object),
@@ -54,8 +54,11 @@ def decoded_lines(lines: DataFrame) -> Iterator[DataFrame]:
 
     Lines are parsed once for the whole block. Only those that Spark's parser refuses although they
     look like an object, if there are any, are read again in Python, and that once too.
+
+    The raw text would double what is cached. Without ``all_texts`` it is null on the lines that
+    are ``ok`` and have a time, which no load sets aside.
     """
-    with cached(_decode(on_all_cores(lines), "json_text")) as decoded:
+    with cached(_decode(on_all_cores(lines), "json_text", all_texts)) as decoded:
         doubtful = F.when(F.col("status") == "not_json", looks_like_object("json_text"))
         refused = decoded.where(doubtful).select(lines.columns)
         # count() would fill the cache and then scan it. This counts in the stage that fills it.
@@ -65,12 +68,12 @@ def decoded_lines(lines: DataFrame) -> Iterator[DataFrame]:
             yield decoded
             return
         pruned = declared_part(F.col("json_text"), StructType.fromDDL(schemas.EXPORTED_REPORTS))
-        second_reading = _decode(refused.withColumn("pruned", pruned), "pruned").drop("pruned")
-        with cached(second_reading):
+        reread = _decode(refused.withColumn("pruned", pruned), "pruned", all_texts)
+        with cached(reread.drop("pruned")) as second_reading:
             yield decoded.where(~doubtful.eqNullSafe(True)).union(second_reading)
 
 
-def _decode(lines: DataFrame, text: str) -> DataFrame:
+def _decode(lines: DataFrame, text: str, all_texts: bool) -> DataFrame:
     status = """CASE
         WHEN content IS NULL THEN 'not_json'
         WHEN NOT time.fits THEN 'bad_time'
@@ -78,7 +81,9 @@ def _decode(lines: DataFrame, text: str) -> DataFrame:
         ELSE 'ok' END AS status"""
     # Filters are not pushed through a generator, so a line is parsed once whatever follows.
     parsed = lines.selectExpr("*", f"inline(array({_parse_report(text)}))")
-    return parsed.selectExpr(*lines.columns, status, "time.value AS rt", "content.value.*")
+    decoded = parsed.selectExpr(*lines.columns, status, "time.value AS rt", "content.value.*")
+    only_if_unusable = F.expr("if(status != 'ok' OR rt IS NULL, json_text, NULL)")
+    return decoded if all_texts else decoded.withColumn("json_text", only_if_unusable)
 
 
 def valid_reports(lines: DataFrame, quarantine: Table | None = None) -> DataFrame:

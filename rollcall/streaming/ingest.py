@@ -43,7 +43,7 @@ class ExportIngest(StreamJob):
         return as_report_lines(reader.text(inbox), self.file_name)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        with decoded_lines(rows) as decoded:
+        with decoded_lines(rows, all_texts=False) as decoded:
             self.tables.store(decoded, batch)
             self.ledger.upsert(_file_contents(decoded), _add_up_files, batch)
 

@@ -12,6 +12,7 @@ import pytest
 
 from rollcall import schemas
 from rollcall.functions import json_fallback
+from rollcall.sources.exports import IngestTables
 from rollcall.sources.table import Table
 from rollcall.streaming.groups import GroupSessions, ServerVersions
 from rollcall.streaming.ingest import ExportIngest
@@ -274,3 +275,24 @@ def test_the_ledger_adds_up_empty_blank_and_repeated_parts_of_an_export(feed_of)
         (None, 2, 0, 1, 1, 0, 0, None, None),
         ("a", 6, 4, 1, 0, 1, 9, datetime(2024, 1, 2), datetime(2024, 1, 3)),
     ]
+
+
+def test_a_batch_holds_raw_text_only_for_lines_that_may_be_set_aside(feed_of, monkeypatch):
+    held, store = set(), IngestTables.store
+
+    def look_and_store(tables, decoded, batch):
+        held.update(text for (text,) in tuples(decoded, "json_text"))
+        store(tables, decoded, batch)
+
+    monkeypatch.setattr(IngestTables, "store", look_and_store)
+    feed = feed_of(ExportIngest)
+    # Lines made up for the test, the bad ones broken on purpose.
+    start = '{"rt": "2024-01-01T00:00:00Z"'
+    good = [start + "}", start + ', "mv": 7, "mv": "7"}']
+    bad = ["", start, start + ', "mv": 7}', start + ', "mv": "7", "mv": 7}', '{"rt": "soon"}']
+    (feed.inbox / "a.jsonl").write_text("\n".join([*good, *bad]))
+    job = feed.run()
+    quarantined = tuples(job.tables.quarantine.read(), "json_text")
+    assert sorted(text for (text,) in quarantined) == sorted(bad)
+    assert tuples(job.tables.reports.read(), "dt", "mv") == [(jan(1), None), (jan(1), "7")]
+    assert held == {None, *bad}
