Keep good lines' raw text out of the cache of lake_daily_rollup

Symptom: The set-aside table and the daily table each loaded a cached delivery that held every line twice, parsed and raw, though only lines without a time need their text.
Evidence: 96 MB of lines became 174 MB of cache, for 4,728 lines set aside of 149,791.
Fix: Have load_exports drop the text of lines that are ok and have a time before they are cached.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 468 -> 476 s, shuffle 0.47 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 6.62 -> 2.81 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 113 -> 75 MB; at 6 GB of input CPU 1671 -> 1426 s, shuffle 2.82 -> 2.83 GB, spill 0.00 -> 0.00 GB, read 40.01 -> 16.98 GB, longest task 25 -> 22 s, peak JVM execution memory of a task 319 -> 201 MB; with hot keys, at 1 GB of input CPU 524 -> 451 s, shuffle 0.47 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 6.62 -> 2.81 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 113 -> 75 MB.

@@ -155,7 +155,7 @@ def load_exports(
     A line counts if it is an object with a real time; the others are appended to ``set_aside``.
     Only the days that the lines fall on are rewritten, and these are returned.
     """
-    with decoded_lines(lines) as decoded:
+    with decoded_lines(lines, all_texts=False) as decoded:
         set_aside.append(decoded.where("rt IS NULL"), delivery)
         # A handshake is a partial total, so one grouping both sums the delivery and merges it in.
         changes = flatten_handshakes(decoded, catalog).selectExpr(*ROLLUP_KEYS, "ts", "count AS c")

@@ -187,6 +187,28 @@ def test_deliveries_add_up_by_null_keys_and_rewrite_only_their_days(spark, catal
     assert Counter(tuples(set_aside.read(), "json_text")) == {(None,): 2, ("",): 2, ("{}",): 2}
 
 
+def test_a_load_does_not_cache_the_text_of_good_lines(spark, catalog, tmp_path, monkeypatch):
+    def cached_bytes():
+        held = spark.sparkContext._jsc.sc().getRDDStorageInfo()
+        return sum(blocks.memSize() + blocks.diskSize() for blocks in held)
+
+    table = keyed_daily_table(spark, str(tmp_path / "daily"))
+    set_aside = quarantine_table(spark, str(tmp_path / "aside"))
+    upsert, sizes = table.upsert, [cached_bytes()]
+
+    def measure_and_upsert(*arguments, **options):
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        sizes.append(cached_bytes())
+        return upsert(*arguments, **options)
+
+    monkeypatch.setattr(table, "upsert", measure_and_upsert)
+    entries = [{"count": 2, "raw": {"driver": {"name": "mgo"}}}]
+    line = json.dumps({"rt": "2024-01-01T00:00:00Z", "entries": entries, "extra": "x" * 1_000_000})
+    load_exports(lines_of(spark, line), catalog, table, set_aside, Batch("monday"))
+    assert tuples(table.read(), "c") == [(2,)]
+    assert sizes[1] - sizes[0] < len(line) / 10
+
+
 def test_census_is_not_misled_by_text_that_looks_like_json(spark):
     text = r'{"k1\"-2" : "\":{[1e5", "a": [-1.5E+3, 2, "\\", false], "a.b": null}'
     census = field_census(lines_of(spark, text, text, "[1]"))
