Group each batch once for the ledger of stream_ingest_lines

Symptom: Each batch was grouped by file name and then grouped by it again to be merged with the stored ledger.
Evidence: On 150,000 lines in three batches the ledger took 12 hash aggregates and 5 of the 9 exchanges, and a task that held both groupings took 34 MB.
Fix: Let each line state what it adds to its file's row, so that the merge's own grouping does the sum; tasks still add up their lines before the shuffle.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 561 -> 550 s, shuffle 0.65 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 8.04 -> 3.58 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 105 -> 105 MB; at 6 GB of input CPU 1868 -> 1673 s, shuffle 3.91 -> 3.91 GB, spill 0.00 -> 0.00 GB, read 48.19 -> 21.47 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 243 -> 243 MB; with hot keys, at 1 GB of input CPU 656 -> 536 s, shuffle 0.65 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 8.04 -> 3.58 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 105 -> 105 MB.

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from rollcall.functions.measures import sums, total
+from rollcall.functions.measures import sums
 from rollcall.sources.exports import (
     OWN_FILE_NAME,
     IngestTables,
@@ -52,16 +52,14 @@ class ExportIngest(StreamJob):
 
 
 def _file_contents(decoded: DataFrame) -> DataFrame:
-    return (
-        with_entry_totals(decoded)
-        .groupBy("file_name")
-        .agg(
-            F.count("*").alias("n_lines"),
-            *(F.count_if(F.col("status") == name).alias(f"{name}_lines") for name in _STATUSES),
-            total("connections", where="status = 'ok'").alias("connections"),
-            F.expr("min(rt) FILTER (WHERE status = 'ok') AS min_rt"),
-            F.expr("max(rt) FILTER (WHERE status = 'ok') AS max_rt"),
-        )
+    """What each line adds to its file's row, so that one grouping sums a batch and merges it in."""
+    return with_entry_totals(decoded).selectExpr(
+        "file_name",
+        "1 AS n_lines",
+        *(f"int(status = '{name}') AS {name}_lines" for name in _STATUSES),
+        "if(status = 'ok', connections, NULL) AS connections",
+        "if(status = 'ok', rt, NULL) AS min_rt",
+        "if(status = 'ok', rt, NULL) AS max_rt",
     )
 
 

@@ -16,6 +16,7 @@ from rollcall.quality import coverage, duplicates, feed
 from rollcall.sources.dataset import FULL_DAYS, TODAY, Dataset, read_reports
 from rollcall.sources.exports import decoded_lines, quarantine_table
 from rollcall.sources.table import Batch, Table
+from rollcall.streaming.ingest import ExportIngest
 from tests.builders import report, reports_of
 from tests.comparison import assert_same_rows, records
 
@@ -111,6 +112,13 @@ def test_a_delivery_of_exports_is_summed_once(spark, data, catalog, written_plan
         assert (steps(plan, "HashAggregate"), steps(plan, "InMemoryTableScan")) == (2, 1)
 
 
+def test_a_batch_is_grouped_once_for_the_ledger(spark, data, written_plans, tmp_path):
+    job = ExportIngest(spark, str(tmp_path))
+    for number in range(2):
+        job.apply(data.report_lines(), Batch("stream", number))
+        assert steps(written_plans.pop("ledger"), "HashAggregate") == 2
+
+
 def test_whole_reports_are_shuffled_once_to_remove_copies(data, plan_of):
     plan = plan_of(duplicates.distinct_reports(data.reports()))
     assert (steps(plan, "Scan"), steps(plan, "Exchange")) == (1, 1)
